@@ -1,0 +1,51 @@
+"""Comparison of Spark results with SQL run by DuckDB over the same Parquet tables."""
+
+from __future__ import annotations
+
+import decimal
+import glob
+import math
+import os
+
+import duckdb
+
+
+def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for path in glob.glob(os.path.join(folder, "*.parquet")):
+        name = os.path.basename(path)[: -len(".parquet")]
+        con.execute(f"CREATE VIEW \"{name}\" AS SELECT * FROM read_parquet('{path}')")
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return cols, cur.fetchall()
+
+
+def _norm(v):
+    if isinstance(v, float):
+        if math.isnan(v):
+            return "nan"
+        return round(v, 9)
+    if isinstance(v, decimal.Decimal):
+        return v.normalize() if v == v.to_integral_value() else v
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    return v
+
+
+def _key(row):
+    return tuple((x is not None, str(x)) for x in row)
+
+
+def normalized(rows) -> list[tuple]:
+    return sorted((tuple(_norm(x) for x in r) for r in rows), key=_key)
+
+
+def assert_matches(df, folder: str, sql: str) -> None:
+    cols, expected = duckdb_rows(folder, sql)
+    assert df.columns == cols, (df.columns, cols)
+    got = normalized(tuple(r) for r in df.collect())
+    want = normalized(expected)
+    assert len(got) == len(want), (len(got), len(want))
+    for g, w in zip(got, want):
+        assert g == w, (g, w)
