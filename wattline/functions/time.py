@@ -28,7 +28,7 @@ def month_label(index: Column | str) -> Column:
     index = _col(index)
     year = F.floor(index / 12).cast("int")
     month = (index - year * 12 + 1).cast("int")
-    return F.format_string("%04d-%02d", year, month)
+    return F.when(index.isNotNull(), F.format_string("%04d-%02d", year, month))
 
 
 def hour_start(ts: Column | str) -> Column:

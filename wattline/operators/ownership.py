@@ -70,6 +70,6 @@ def device_energy(events: DataFrame, *grain: Column, extra: dict[str, Column] |
             .agg(*aggs))
 
 
-def resum(c: str, precision: int = 20) -> Column:
+def resum(c: "str | Column", precision: int = 20) -> Column:
     """Sum of partial energy sums, kept at the declared DECIMAL(precision, 0)."""
     return F.sum(c).cast(f"decimal({precision},0)")
