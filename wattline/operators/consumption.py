@@ -58,12 +58,7 @@ def energy_share(t: Tables, cid: int | None = None) -> DataFrame:
     counting 0; 0 when that sum is 0 or the row's total is NULL.  A customer has
     at most one row per catalogued model, so the window per cid is small.
     """
-    base = energy_by_model(t, cid)
-    magnitude = F.abs(F.coalesce("total_energy", F.lit(0)))
-    whole = F.sum(magnitude).over(Window.partitionBy("cid"))
-    share = F.when((whole == 0) | F.col("total_energy").isNull(), F.lit(0.0)).otherwise(
-        F.abs("total_energy").cast("double") / whole.cast("double"))
-    return base.withColumn("share", share)
+    return energy_share_from(energy_by_model(t, cid))
 
 
 def _monthly(t: Tables, keys: list[str], cid=None, lid=None, dev_id=None) -> DataFrame:
@@ -135,3 +130,46 @@ def customer_summary(t: Tables) -> DataFrame:
                     F.coalesce("n_locations", F.lit(0)).cast("bigint").alias("n_locations"),
                     F.coalesce("n_devices", F.lit(0)).cast("bigint").alias("n_devices"),
                     F.coalesce("energy", F.lit(0)).cast("decimal(20,0)").alias("total_energy")))
+
+
+def device_month_base(t: Tables) -> DataFrame:
+    """Energy per owned device and month: (cid, lid, dev_id, mid, month_idx, energy).
+
+    The common base of every consumption output: summing it over months gives
+    all-time totals, over devices location totals, so one pass over events
+    feeds them all.
+    """
+    per_device = device_energy(t.device_events, month_index("created_at").alias("month_idx"))
+    return per_device.join(owners(t), "dev_id").select(
+        "cid", "lid", "dev_id", "mid", "month_idx", "energy")
+
+
+def energy_by_model_from(base: DataFrame, t: Tables) -> DataFrame:
+    """energy_by_model from a ``device_month_base``."""
+    return (base.where(F.col("mid").isNotNull())
+            .join(models_for_join(t), "mid")
+            .groupBy("cid", "mid", "model_name")
+            .agg(resum("energy").alias("total_energy"))
+            .select("cid", "mid", "model_name", "total_energy"))
+
+
+def energy_share_from(by_model: DataFrame) -> DataFrame:
+    """energy_share from an energy_by_model result."""
+    magnitude = F.abs(F.coalesce("total_energy", F.lit(0)))
+    whole = F.sum(magnitude).over(Window.partitionBy("cid"))
+    share = F.when((whole == 0) | F.col("total_energy").isNull(), F.lit(0.0)).otherwise(
+        F.abs("total_energy").cast("double") / whole.cast("double"))
+    return by_model.withColumn("share", share)
+
+
+def location_monthly_from(base: DataFrame) -> DataFrame:
+    """location_monthly from a ``device_month_base``."""
+    return (base.groupBy("cid", "lid", "month_idx")
+            .agg(resum("energy").alias("monthly_energy"))
+            .select("cid", "lid", month_label("month_idx").alias("month_year"), "monthly_energy"))
+
+
+def device_monthly_from(base: DataFrame) -> DataFrame:
+    """device_monthly from a ``device_month_base``."""
+    return base.select("cid", "lid", "dev_id", month_label("month_idx").alias("month_year"),
+                       F.col("energy").cast("decimal(20,0)").alias("monthly_energy"))
