@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-_FOLDERS = ("operators", "plans")
+_FOLDERS = ("operators", "plans", "sources")
 
 
 def reference_sql() -> dict[str, str]:
