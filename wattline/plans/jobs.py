@@ -137,9 +137,6 @@ def price_key_conflicts(spark: SparkSession, root: str) -> DataFrame:
     return prices.price_key_conflicts(load_tables(spark, root))
 
 
-def bulk_load_prices(spark: SparkSession, root: str) -> DataFrame:
-    return prices.bulk_load_prices(load_tables(spark, root))[0]
-
 
 def hourly_load_profile(spark: SparkSession, root: str) -> DataFrame:
     return analytics.hourly_load_profile(load_tables(spark, root))
@@ -213,9 +210,6 @@ def orphan_rows(spark: SparkSession, root: str) -> DataFrame:
     return quality.orphan_rows(load_tables(spark, root))
 
 
-def dedupe_events(spark: SparkSession, root: str) -> DataFrame:
-    return quality.dedupe_events(load_tables(spark, root))[0]
-
 
 def label_variants(spark: SparkSession, root: str) -> DataFrame:
     return quality.label_variants(load_tables(spark, root))
@@ -250,9 +244,6 @@ def validate_signups(spark: SparkSession, root: str) -> DataFrame:
     return accounts.validate_signups(load_tables(spark, root))
 
 
-def register_customers(spark: SparkSession, root: str) -> DataFrame:
-    return accounts.register_customers(load_tables(spark, root))[0]
-
 
 def match_accounts(spark: SparkSession, root: str) -> DataFrame:
     return accounts.match_accounts(load_tables(spark, root))
@@ -266,37 +257,12 @@ def validate_locations(spark: SparkSession, root: str) -> DataFrame:
     return requests.validate_locations(load_tables(spark, root))
 
 
-def add_locations(spark: SparkSession, root: str, today: dt.date = LOAD_DATE) -> DataFrame:
-    return requests.add_locations(load_tables(spark, root), today)[0]
-
 
 def validate_devices(spark: SparkSession, root: str) -> DataFrame:
     return requests.validate_devices(load_tables(spark, root))
 
 
-def add_devices(spark: SparkSession, root: str) -> DataFrame:
-    return requests.add_devices(load_tables(spark, root))[0]
-
-
-def bulk_load_events(spark: SparkSession, root: str) -> DataFrame:
-    return uploads.bulk_load_events(load_tables(spark, root))[0]
 
 
 def meter_upload_rejects(spark: SparkSession, root: str) -> DataFrame:
     return uploads.meter_upload_rejects(load_tables(spark, root))
-
-
-def delete_locations(spark: SparkSession, root: str) -> DataFrame:
-    return removal.delete_locations(load_tables(spark, root))[0]
-
-
-def delete_devices(spark: SparkSession, root: str) -> DataFrame:
-    return removal.delete_devices(load_tables(spark, root))[0]
-
-
-def removal_cascade_counts(spark: SparkSession, root: str) -> DataFrame:
-    return removal.removal_cascade_counts(load_tables(spark, root))
-
-
-def integrity_report(spark: SparkSession, root: str) -> DataFrame:
-    return quality.integrity_report(load_tables(spark, root))
