@@ -16,6 +16,7 @@ from wattline.operators import (
     analytics,
     consumption,
     inventory,
+    learning,
     prices,
     quality,
     removal,
@@ -266,3 +267,16 @@ def validate_devices(spark: SparkSession, root: str) -> DataFrame:
 
 def meter_upload_rejects(spark: SparkSession, root: str) -> DataFrame:
     return uploads.meter_upload_rejects(load_tables(spark, root))
+
+
+def location_load_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return learning.location_load_clusters(load_tables(spark, root))
+
+
+def forecast_location_monthly(spark: SparkSession, root: str, as_of: dt.datetime = PERIOD_END
+                              ) -> DataFrame:
+    return learning.forecast_location_monthly(load_tables(spark, root), as_of)
+
+
+def classify_device_type(spark: SparkSession, root: str) -> DataFrame:
+    return learning.classify_device_type(load_tables(spark, root))
