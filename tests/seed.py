@@ -94,6 +94,11 @@ def seed_tables(spark: SparkSession, **overrides) -> Tables:
     return Tables.of(spark, **{name: frame(spark, name, r) for name, r in rows.items()})
 
 
+def _order(row: tuple) -> tuple:
+    return tuple((value is not None, value if value is not None else 0) for value in row)
+
+
 def rows_of(df, *cols) -> list[tuple]:
+    """The rows of ``df`` as tuples of ``cols``, sorted with NULLs first."""
     cols = cols or df.columns
-    return sorted(tuple(r[c] for c in cols) for r in df.collect())
+    return sorted((tuple(r[c] for c in cols) for r in df.collect()), key=_order)
