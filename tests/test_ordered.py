@@ -7,7 +7,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from wattline.operators.sequences import next_row, running_max_before
+from wattline.operators.sequences import next_row, running_max_before, with_bucket
 
 
 def random_rows(seed: int, n: int = 600):
@@ -24,7 +24,9 @@ def test_next_row_matches_brute_force(spark):
     # Order (pos, id) is unique per key, as (created_at, eid) is for distinct events.
     rows = [(k, p, v, i) for i, (k, p, v) in enumerate(rows)]
     df = spark.createDataFrame(rows, "k long, pos long, v long, id long")
-    got = next_row(df, "k", ["pos", "id"], F.floor(F.col("pos") / 97), ["v", "pos"])
+    # A tiny bucket target makes the busy key span many buckets, some of them empty.
+    got = next_row(with_bucket(df, "k", F.col("pos"), target_rows=20), "k", ["pos", "id"],
+                   ["v", "pos"])
     got = {r["id"]: (r["next_v"], r["next_pos"]) for r in got.collect()}
     expected = {}
     for key in {r[0] for r in rows}:
@@ -34,10 +36,28 @@ def test_next_row_matches_brute_force(spark):
     assert got == expected
 
 
+def test_next_row_drops_exact_repeats(spark):
+    rows = [(1, 5, 1, 10), (1, 5, 1, 10), (1, 7, 2, 11), (2, 1, 3, 12)]
+    df = spark.createDataFrame(rows, "k long, pos long, v long, id long")
+    got = next_row(with_bucket(df, "k", F.col("pos"), target_rows=1), "k", ["pos", "id"], ["v"],
+                   dedupe=True)
+    assert sorted((r["id"], r["next_v"]) for r in got.collect()) == [(10, 2), (11, None), (12, None)]
+
+
+def test_buckets_narrow_only_for_busy_keys(spark):
+    rows = [(1, p) for p in range(1000)] + [(2, p) for p in range(0, 1000, 100)]
+    df = spark.createDataFrame(rows, "k long, pos long")
+    buckets = with_bucket(df, "k", F.col("pos"), target_rows=100).groupBy("k").agg(
+        F.countDistinct("_bucket").alias("n"), F.max(F.col("_bucket")).alias("top"))
+    got = {r["k"]: r["n"] for r in buckets.collect()}
+    assert got[2] == 1 and 8 <= got[1] <= 12
+
+
 def test_running_max_matches_brute_force(spark):
     rows = random_rows(2)
     df = spark.createDataFrame(rows, "k long, pos long, v long")
-    got = running_max_before(df, "k", "pos", "v", F.floor(F.col("pos") / 113), "m")
+    got = running_max_before(with_bucket(df, "k", F.col("pos"), target_rows=25),
+                             "k", "pos", "v", "m")
     got = sorted((r["k"], r["pos"], r["v"], r["m"]) for r in got.collect())
     expected = []
     for k, p, v in rows:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from wattline.functions.labels import canonical_label
 from wattline.functions.text import error_list
 from wattline.functions.time import month_year, ntz, whole_seconds_between
-from wattline.operators.sequences import running_max_before
+from wattline.operators.sequences import running_max_before, with_bucket
 from wattline.sources.parquet import Tables
 from wattline.sources.schemas import (
     FOREIGN_KEYS,
@@ -158,10 +158,6 @@ def clock_outliers(t: Tables, as_of: dt.datetime | str, low: dt.datetime | str =
             .select("eid", "dev_id", "created_at").distinct())
 
 
-# Events whose eid differs by less than this share a bucket in the running maximum.
-EID_BUCKET = 1 << 16
-
-
 def late_arrivals(t: Tables, as_of: dt.datetime | str, tolerance_seconds: int = 3600
                   ) -> DataFrame:
     """Events that arrived after later-stamped events of the same device.
@@ -170,15 +166,18 @@ def late_arrivals(t: Tables, as_of: dt.datetime | str, tolerance_seconds: int =
     timestamp (not after ``as_of``) among the device's rows with smaller eid;
     the row is late when stamped more than ``tolerance_seconds`` before it.
     (eid, dev_id, created_at, lateness_seconds, month_year).  The running
-    maximum is computed per eid bucket and stitched across buckets, so a
-    device with a large share of the events is still split over many tasks.
+    maximum is computed per eid bucket and stitched across buckets, and
+    buckets narrow for a device with many events, so such a device is still
+    split over many tasks.  Exact repeats share their high-water mark, so
+    they are removed only from the (small) set of late rows.
     """
     rows = (t.device_events.where(F.col("dev_id").isNotNull() & F.col("created_at").isNotNull())
-            .select("eid", "dev_id", "created_at").distinct()
+            .select("eid", "dev_id", "created_at")
             .withColumn("_capped", F.when(F.col("created_at") <= ntz(as_of), F.col("created_at"))))
-    marked = running_max_before(rows, "dev_id", "eid", "_capped",
-                                F.floor(F.col("eid") / EID_BUCKET), "_hwm")
+    marked = running_max_before(with_bucket(rows, "dev_id", F.col("eid")),
+                                "dev_id", "eid", "_capped", "_hwm")
     lateness = whole_seconds_between("_hwm", "created_at")
     return (marked.where(lateness > tolerance_seconds)
             .select("eid", "dev_id", "created_at", lateness.alias("lateness_seconds"),
-                    month_year("created_at").alias("month_year")))
+                    month_year("created_at").alias("month_year"))
+            .distinct())

@@ -12,16 +12,48 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Rows a key may put into one (key, bucket) task before its buckets narrow.
+BUCKET_ROWS = 1_000_000
 
-def next_row(df: DataFrame, key: str, order: list[str], bucket: Column,
-             carry: list[str]) -> DataFrame:
+
+def with_bucket(df: DataFrame, key: str, position: Column,
+                target_rows: int | None = None) -> DataFrame:
+    """Add ``_bucket`` = floor(position / width) with a width chosen per key.
+
+    A key with at most ``target_rows`` rows keeps all of them in one bucket.
+    A key with more gets buckets narrow enough to hold about ``target_rows``
+    rows each, so no task receives a large share of it.  Only such hot keys
+    need a width, and there are at most (rows / ``target_rows``) of them, so
+    their widths are broadcast and the rows themselves are not shuffled for it.
+    """
+    target_rows = target_rows or BUCKET_ROWS
+    df = df.withColumn("_pos", position.cast("long"))
+    hot = (df.groupBy(key)
+           .agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_lo"),
+                F.max("_pos").alias("_hi"))
+           .where(F.col("_n") > target_rows))
+    width = F.greatest(F.lit(1), F.floor(
+        (F.col("_hi") - F.col("_lo") + 1) * F.lit(target_rows) / F.col("_n"))).cast("long")
+    widths = F.broadcast(hot.select(key, width.alias("_width")))
+    return (df.join(widths, key, "left")
+            .withColumn("_bucket", F.when(F.col("_width").isNull(), F.lit(0))
+                        .otherwise(F.floor(F.col("_pos") / F.col("_width"))))
+            .drop("_pos", "_width"))
+
+
+def next_row(df: DataFrame, key: str, order: list[str], carry: list[str],
+             dedupe: bool = False) -> DataFrame:
     """Add ``next_<c>`` for each ``c`` in ``carry``: the values of the key's next
     row in ``order`` (NULL for the key's last row).
 
-    ``bucket`` must be non-decreasing along ``order`` within a key (for example
-    the day of a timestamp when ordering by that timestamp first).
+    ``df`` carries a ``_bucket`` column (see ``with_bucket``) that is
+    non-decreasing along ``order`` within a key.  With ``dedupe`` exact repeats
+    are dropped first; that happens inside the same (key, bucket) partitions,
+    so it costs no extra shuffle.
     """
-    b = df.withColumn("_bucket", bucket)
+    b = df.repartition(key, "_bucket")
+    if dedupe:
+        b = b.dropDuplicates()
     inner = Window.partitionBy(key, "_bucket").orderBy(*order)
     b = b.withColumn("_pos", F.row_number().over(inner))
     for c in carry:
@@ -44,15 +76,14 @@ def next_row(df: DataFrame, key: str, order: list[str], bucket: Column,
     return inner_rows.select(*cols).unionByName(last_rows.select(*cols))
 
 
-def running_max_before(df: DataFrame, key: str, order: str, value: str, bucket: Column,
-                       out: str) -> DataFrame:
+def running_max_before(df: DataFrame, key: str, order: str, value: str, out: str) -> DataFrame:
     """Add ``out``: the largest ``value`` among the key's rows whose ``order`` is
     strictly smaller.  NULL values are skipped; NULL when there is none.
 
-    ``bucket`` must be non-decreasing in ``order`` and equal ``order`` values
-    must share a bucket.
+    ``df`` carries a ``_bucket`` column (see ``with_bucket``) that is
+    non-decreasing in ``order``, equal ``order`` values sharing a bucket.
     """
-    b = df.withColumn("_bucket", bucket)
+    b = df
     inner = (Window.partitionBy(key, "_bucket").orderBy(order)
              .rangeBetween(Window.unboundedPreceding, -1))
     b = b.withColumn("_within", F.max(value).over(inner))

@@ -1,11 +1,11 @@
 """Periods between paired device messages: on/off runs and door openings.
 
-A device's switch (or door) messages are put in (created_at, eid) order; each
-'on' message opens a period that the very next message closes if it is the
-matching 'off'.  The next message is found per (device, day) with a window and
-stitched across days with one summary row per device-day (see
-``sequences.next_row``), so a device that sends a large share of all messages
-is still processed in many tasks.
+A device's distinct switch (or door) messages are put in (created_at, eid)
+order; each 'on' message opens a period that the very next message closes if
+it is the matching 'off'.  The next message is found per (device, time bucket)
+with a window and stitched across buckets with one summary row per bucket (see
+``sequences.next_row``); buckets narrow for a device with many messages, so
+such a device is still processed in many tasks.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from wattline.functions.labels import (
     is_label,
 )
 from wattline.functions.time import month_year, ntz, whole_seconds_between
-from wattline.operators.sequences import next_row
+from wattline.operators.sequences import next_row, with_bucket
 from wattline.sources.parquet import Tables
 
 
@@ -34,10 +34,10 @@ def _periods(t: Tables, opening: str, closing: str) -> DataFrame:
             .withColumn("_open", is_label("label", opening))
             .withColumn("_close", is_label("label", closing))
             .where(F.col("_open") | F.col("_close"))
-            .select("eid", "dev_id", "label", "created_at", "_open")
-            .distinct())
-    stitched = next_row(rows, "dev_id", ["created_at", "eid"], F.to_date("created_at"),
-                        ["_open", "created_at"])
+            .select("eid", "dev_id", "label", "created_at", "_open"))
+    bucketed = with_bucket(rows, "dev_id", F.unix_timestamp(F.col("created_at").cast("timestamp")))
+    stitched = next_row(bucketed, "dev_id", ["created_at", "eid"], ["_open", "created_at"],
+                        dedupe=True)
     closed = F.col("next__open").isNotNull() & ~F.col("next__open")
     end_at = F.when(closed, F.col("next_created_at"))
     return (stitched.where(F.col("_open"))
