@@ -64,3 +64,20 @@ def test_running_max_matches_brute_force(spark):
         earlier = [w for kk, pp, w in rows if kk == k and pp < p and w is not None]
         expected.append((k, p, v, max(earlier) if earlier else None))
     assert got == sorted(expected)
+
+
+def test_rank_within_matches_brute_force(spark):
+    import random as _random
+
+    from wattline.operators.sequences import rank_within
+    rng = _random.Random(4)
+    rows = [(1 if rng.random() < 0.7 else rng.randint(2, 6), rng.randint(0, 40), i)
+            for i in range(400)]
+    df = spark.createDataFrame(rows, "g long, v long, id long")
+    for descending in (False, True):
+        got = rank_within(df, "g", "v", descending=descending, size_out="n", partitions=6)
+        got = {r["id"]: (r["rank"], r["n"]) for r in got.collect()}
+        for g, v, i in rows:
+            peers = [w for gg, w, _ in rows if gg == g]
+            beaten = sum(1 for w in peers if (w > v if descending else w < v))
+            assert got[i] == (1 + beaten, len(peers))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from wattline.functions.time import month_index, month_label
 from wattline.operators.consumption import energy_by_model, models_for_join
 from wattline.operators.ownership import device_energy, owners, resum
+from wattline.operators.sequences import rank_within
 from wattline.sources.parquet import Tables
 
 
@@ -87,14 +88,12 @@ def peer_rank_by_zip(t: Tables) -> DataFrame:
     """Rank homes within their zip code by energy per square foot (1 = most frugal).
 
     (zcode, lid, kwh_per_sqft, rank, n_peers, percentile); ties share a rank.
-    The window is per zip code, whose homes are a bounded neighbourhood.
+    The ranking is range partitioned (see ``rank_within``), so a zip code
+    holding a large share of all homes is still ranked by many tasks.
     """
     rows = energy_intensity(t).where(
         F.col("zcode").isNotNull() & F.col("kwh_per_sqft").isNotNull())
-    by_zip = Window.partitionBy("zcode")
-    ranked = (rows
-              .withColumn("rank", F.rank().over(by_zip.orderBy("kwh_per_sqft")))
-              .withColumn("n_peers", F.count(F.lit(1)).over(by_zip)))
+    ranked = rank_within(rows, "zcode", "kwh_per_sqft", size_out="n_peers")
     return ranked.select(
         "zcode", "lid", "kwh_per_sqft", F.col("rank").cast("int").alias("rank"),
         F.col("n_peers").cast("bigint").alias("n_peers"),
@@ -128,10 +127,13 @@ def device_totals(t: Tables) -> DataFrame:
 
 
 def top_devices_per_customer(t: Tables, k: int = 3) -> DataFrame:
-    """Each customer's ``k`` largest energy users, ties kept: (cid, dev_id, total_energy, rank)."""
+    """Each customer's ``k`` largest energy users, ties kept: (cid, dev_id, total_energy, rank).
+
+    Ranked with ``rank_within``, so a customer with a large share of all
+    devices does not land in one task.
+    """
     totals = device_totals(t).where(F.col("total_energy").isNotNull())
-    ranked = totals.withColumn(
-        "rank", F.rank().over(Window.partitionBy("cid").orderBy(F.col("total_energy").desc())))
+    ranked = rank_within(totals, "cid", "total_energy", descending=True)
     return ranked.where(F.col("rank") <= k).select(
         "cid", "dev_id", "total_energy", F.col("rank").cast("int").alias("rank"))
 

@@ -124,3 +124,38 @@ def dense_sequence(df: DataFrame, order: str, start: DataFrame, out: str,
     return (local.join(F.broadcast(offsets), "_pid")
             .withColumn(out, (F.col("_base") + F.col("_rn")).cast("bigint"))
             .drop("_pid", "_rn", "_base"))
+
+
+def rank_within(df: DataFrame, group: str, order: str, descending: bool = False,
+                out: str = "rank", size_out: str | None = None,
+                partitions: int | None = None) -> DataFrame:
+    """Add ``out`` = 1 + the number of rows of the same ``group`` whose ``order``
+    is strictly smaller (strictly larger when ``descending``); ties share a rank.
+    ``size_out`` optionally names a column with the group's row count.
+
+    Rows are range partitioned on (group, order), so a large group spans many
+    partitions instead of one task; each partition ranks its own rows and adds
+    the count of the group's rows in earlier partitions.  Equal keys always
+    share a partition, so ties never straddle a boundary.  ``order`` must not
+    be NULL.
+    """
+    spark = df.sparkSession
+    n = partitions or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    direction = F.col(order).desc() if descending else F.col(order).asc()
+    ranged = (df.repartitionByRange(n, F.col(group), direction)
+              .withColumn("_pid", F.spark_partition_id())
+              .checkpoint(eager=True))
+    local = ranged.withColumn(
+        "_local", F.rank().over(Window.partitionBy("_pid", group).orderBy(direction)))
+    counts = ranged.groupBy(group, "_pid").agg(F.count(F.lit(1)).alias("_c"))
+    earlier = Window.partitionBy(group).orderBy("_pid").rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = counts.select(
+        group, "_pid",
+        F.coalesce(F.sum("_c").over(earlier), F.lit(0)).alias("_before"),
+        F.sum("_c").over(Window.partitionBy(group)).alias("_size"))
+    ranked = (local.join(offsets, [group, "_pid"])
+              .withColumn(out, (F.col("_before") + F.col("_local")).cast("int")))
+    if size_out:
+        ranked = ranked.withColumn(size_out, F.col("_size").cast("bigint"))
+    return ranked.drop("_pid", "_local", "_before", "_size")
