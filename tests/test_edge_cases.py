@@ -253,3 +253,11 @@ def test_match_accounts(spark):
     got = {r["request_id"]: (r["cid"], r["matched"]) for r in accounts.match_accounts(t, attempts).collect()}
     assert got == {1: (1, True), 2: (3, True), 3: (None, False), 4: (None, False),
                    5: (None, False), 6: (None, False)}
+
+
+def test_number_text_rounds_once(spark):
+    from wattline.functions.parsing import parse_decimal, round_half_away
+    values = ["0.49999999999", "2.5", "-2.5", "1e3", "\t12\t", "1e30", "12,000", "NaN", ""]
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    got = [r["r"] for r in df.select(round_half_away(parse_decimal("v"), 0).alias("r")).collect()]
+    assert got == [D(0), D(3), D(-3), D(1000), D(12), None, None, None, None]
