@@ -12,7 +12,7 @@ from importlib import resources
 _FOLDERS = ("operators", "plans", "sources")
 
 
-def reference_sql() -> dict[str, str]:
+def expected_sql() -> dict[str, str]:
     """Report name -> SQL text for every ``.sql`` file shipped with the package."""
     found: dict[str, str] = {}
     for folder in _FOLDERS:
