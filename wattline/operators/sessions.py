@@ -63,6 +63,14 @@ def door_open_sessions(t: Tables) -> DataFrame:
         F.col("end_at").alias("closed_at"), "duration_seconds")
 
 
+def open_door_alerts(t: Tables, minutes: int = 30) -> DataFrame:
+    """Door openings that lasted at least ``minutes`` or were never followed by
+    a closing: (dev_id, open_eid, opened_at, closed_at, duration_seconds)."""
+    sessions = door_open_sessions(t)
+    return sessions.where(F.col("closed_at").isNull()
+                          | (F.col("duration_seconds") >= minutes * 60))
+
+
 def device_runtime_monthly(t: Tables) -> DataFrame:
     """Monthly running time per device from its on-periods, each counted in its start month.
 

@@ -126,6 +126,18 @@ def customer_monthly_bill(spark: SparkSession, root: str) -> DataFrame:
     return prices.customer_monthly_bill(load_tables(spark, root))
 
 
+def device_monthly_cost(spark: SparkSession, root: str) -> DataFrame:
+    return prices.device_monthly_cost(load_tables(spark, root))
+
+
+def price_hourly_profile(spark: SparkSession, root: str) -> DataFrame:
+    return prices.price_hourly_profile(load_tables(spark, root))
+
+
+def open_door_alerts(spark: SparkSession, root: str) -> DataFrame:
+    return sessions.open_door_alerts(load_tables(spark, root))
+
+
 def price_daily_stats(spark: SparkSession, root: str) -> DataFrame:
     return prices.price_daily_stats(load_tables(spark, root))
 

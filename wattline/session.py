@@ -9,8 +9,11 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC wall clock for zone-free timestamps, adaptive
-# execution for runtime join selection, partition coalescing and skew splitting.
+# execution for runtime join selection, partition coalescing and skew splitting,
+# and a disk-backed state store for streaming aggregations whose state is large.
 SESSION_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
