@@ -100,12 +100,13 @@ def dense_sequence(df: DataFrame, order: str, start: DataFrame, out: str,
                    partitions: int | None = None) -> DataFrame:
     """Number rows 1, 2, ... in ``order`` (unique, non-NULL) and add a start value.
 
-    ``start`` is a one-row DataFrame with a column ``start``.  Rows are range
-    partitioned on ``order``; each partition numbers its own rows and adds the
-    count of all earlier partitions.  The per-partition counts are one row per
-    partition, so they are small at any input size.  The range-partitioned
-    input is checkpointed first, so both passes see identical partitions even if
-    an executor is lost and a stage is recomputed.
+    ``start`` is a one-row DataFrame with a column ``start``, read as a single
+    number.  Rows are range partitioned on ``order``; each partition numbers
+    its own rows and adds the count of all earlier partitions.  The
+    per-partition counts are one row per partition, so they are small at any
+    input size.  The range-partitioned input is checkpointed first, so both
+    passes see identical partitions even if an executor is lost and a stage is
+    recomputed.
     """
     n = partitions or max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     ranged = (df.repartitionByRange(n, order)
@@ -114,13 +115,13 @@ def dense_sequence(df: DataFrame, order: str, start: DataFrame, out: str,
     local = ranged.withColumn(
         "_rn", F.row_number().over(Window.partitionBy("_pid").orderBy(order)))
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    first = start.first()
+    base = int(first["start"]) if first and first["start"] is not None else 0
     offsets = (counts
                .withColumn("_before", F.coalesce(
                    F.sum("_n").over(Window.orderBy("_pid").rowsBetween(
                        Window.unboundedPreceding, -1)), F.lit(0)))
-               .withColumn("_one", F.lit(1))
-               .join(start.withColumn("_one", F.lit(1)), "_one")
-               .select("_pid", (F.col("start") + F.col("_before")).alias("_base")))
+               .select("_pid", (F.lit(base) + F.col("_before")).alias("_base")))
     return (local.join(F.broadcast(offsets), "_pid")
             .withColumn(out, (F.col("_base") + F.col("_rn")).cast("bigint"))
             .drop("_pid", "_rn", "_base"))
