@@ -39,11 +39,27 @@ def check_schema(name: str, found: StructType, declared: StructType) -> None:
         raise SchemaMismatch(f"{name}: " + "; ".join(problems))
 
 
+# Footer checks already passed, by (path, modification time, size).  Tables are
+# always written to new folders, never changed in place, so a file that passed
+# once keeps passing while its time and size are unchanged.
+_CHECKED: set[tuple[tuple[str, int, int], str]] = set()
+
+
+def _file_identity(spark: SparkSession, path: str) -> tuple[str, int, int]:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    status = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hpath)
+    return path, int(status.getModificationTime()), int(status.getLen())
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one table with its declared schema after checking the file footer."""
     path = table_path(root, name)
     declared = SCHEMAS[name]
-    check_schema(name, spark.read.parquet(path).schema, declared)
+    identity = (_file_identity(spark, path), name)
+    if identity not in _CHECKED:
+        check_schema(name, spark.read.parquet(path).schema, declared)
+        _CHECKED.add(identity)
     return spark.read.schema(declared).parquet(path)
 
 
