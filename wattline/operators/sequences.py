@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattline.session import checkpointed
+
 # Rows a key may put into one (key, bucket) task before its buckets narrow.
 BUCKET_ROWS = 1_000_000
 
@@ -109,9 +111,8 @@ def dense_sequence(df: DataFrame, order: str, start: DataFrame, out: str,
     recomputed.
     """
     n = partitions or max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    ranged = (df.repartitionByRange(n, order)
-              .withColumn("_pid", F.spark_partition_id())
-              .checkpoint(eager=True))
+    ranged = checkpointed(df.repartitionByRange(n, order)
+                          .withColumn("_pid", F.spark_partition_id()))
     local = ranged.withColumn(
         "_rn", F.row_number().over(Window.partitionBy("_pid").orderBy(order)))
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
@@ -143,9 +144,8 @@ def rank_within(df: DataFrame, group: str, order: str, descending: bool = False,
     spark = df.sparkSession
     n = partitions or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     direction = F.col(order).desc() if descending else F.col(order).asc()
-    ranged = (df.repartitionByRange(n, F.col(group), direction)
-              .withColumn("_pid", F.spark_partition_id())
-              .checkpoint(eager=True))
+    ranged = checkpointed(df.repartitionByRange(n, F.col(group), direction)
+                          .withColumn("_pid", F.spark_partition_id()))
     local = ranged.withColumn(
         "_local", F.rank().over(Window.partitionBy("_pid", group).orderBy(direction)))
     counts = ranged.groupBy(group, "_pid").agg(F.count(F.lit(1)).alias("_c"))

@@ -71,3 +71,13 @@ def new_run_dir(spark: SparkSession, purpose: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=False)
     return path
+
+
+def checkpointed(df):
+    """``df`` materialised to the shared checkpoint folder, with its lineage cut.
+
+    The folder comes from ``shared_dir``, so a job never checkpoints to a place
+    that only one machine sees.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
