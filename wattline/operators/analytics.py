@@ -247,8 +247,9 @@ def usage_anomalies(t: Tables, threshold: float = 3.0, min_days: int = 7) -> Dat
     A day is flagged when its energy lies more than ``threshold`` standard
     deviations from the device's mean daily energy, for devices with at least
     ``min_days`` active days.  (cid, dev_id, day, day_energy, mean_daily,
-    stddev_daily, z_score).  Mean and deviation come from one partial
-    aggregation per device, joined back to the daily rows.
+    stddev_daily, z_score), the statistics rounded to six decimals.  Mean and
+    deviation come from one partial aggregation per device, joined back to the
+    daily rows.
     """
     events = t.device_events.where(F.col("created_at").isNotNull())
     daily = (device_energy(events, F.to_date("created_at").alias("day"))
@@ -264,7 +265,8 @@ def usage_anomalies(t: Tables, threshold: float = 3.0, min_days: int = 7) -> Dat
             .where((F.col("n_days") >= min_days) & (F.col("stddev_daily") > 0))
             .withColumn("z_score", z)
             .where(F.abs("z_score") > threshold)
-            .select("cid", "dev_id", "day", "day_energy", "mean_daily", "stddev_daily", "z_score"))
+            .select("cid", "dev_id", "day", "day_energy",
+                    *[F.round(c, 6).alias(c) for c in ("mean_daily", "stddev_daily", "z_score")]))
 
 
 def approx_active_devices(t: Tables, rsd: float = 0.01) -> DataFrame:
