@@ -261,3 +261,25 @@ def test_number_text_rounds_once(spark):
     df = spark.createDataFrame([(v,) for v in values], "v string")
     got = [r["r"] for r in df.select(round_half_away(parse_decimal("v"), 0).alias("r")).collect()]
     assert got == [D(0), D(3), D(-3), D(1000), D(12), None, None, None, None]
+
+
+def test_generic_bulk_load_of_models_and_events(spark):
+    models = spark.createDataFrame(
+        [("6", "Heater", "HT789", "Second heater"), ("7", "Dryer", "D1", None),
+         ("7", "Dryer", "D2", None), ("1", "Fridge", "F1", None), ("x", "Oven", "O1", None),
+         ("8", "Lamp", "L" * 256, None)],
+        "mid string, type string, model_num string, properties string")
+    t, rejected = uploads.bulk_load(seed_tables(spark), "appliance_models", models)
+    assert sorted(r["mid"] for r in t.appliance_models.collect()) == [1, 2, 3, 4, 5, 6]
+    reasons = sorted((r["mid"], r["errors"]) for r in rejected.collect())
+    assert reasons == [("1", ["key:exists"]), ("7", ["key:repeated"]), ("7", ["key:repeated"]),
+                       ("8", ["model_num:length"]), ("x", ["mid:type"])]
+    events = spark.createDataFrame(
+        [("900", "1", "Energy Use", "2.5", "2024-01-01 10:00:00"),
+         ("901", "999", "energy use", "1", "2024-01-01 10:00:00"),
+         ("902", None, "energy use", "0.4", None)],
+        "eid string, dev_id string, label string, value string, created_at string")
+    t, rejected = uploads.bulk_load(seed_tables(spark), "device_events", events)
+    loaded = {r["eid"]: (r["label"], r["value"]) for r in t.device_events.where("eid >= 900").collect()}
+    assert loaded == {900: ("energy use", D(3)), 902: ("energy use", D(0))}
+    assert [r["errors"] for r in rejected.collect()] == [["dev_id:orphan"]]
