@@ -283,3 +283,13 @@ def test_generic_bulk_load_of_models_and_events(spark):
     loaded = {r["eid"]: (r["label"], r["value"]) for r in t.device_events.where("eid >= 900").collect()}
     assert loaded == {900: ("energy use", D(3)), 902: ("energy use", D(0))}
     assert [r["errors"] for r in rejected.collect()] == [["dev_id:orphan"]]
+
+
+def test_eid_blocks_cover_the_batch(spark):
+    from wattline.operators.uploads import EID_BLOCK_BITS, existing_eids
+    far = (5 << EID_BLOCK_BITS) + 3
+    stored = frame(spark, "device_events", EVENTS + [(far, 1, "energy use", D(1), T(2024, 1, 1))])
+    batch = uploads_frame(spark, [(1, 7, 1, "energy use", "1", None),
+                                  (2, far, 1, "energy use", "1", None),
+                                  (3, far + 1, 1, "energy use", "1", None)])
+    assert sorted(r["eid"] for r in existing_eids(stored, batch).collect()) == [7, far]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wattline.functions.text import error_list
-from wattline.operators.uploads import coerced, format_errors, stored_row
+from wattline.operators.uploads import coerced, existing_eids, format_errors, stored_row
 from wattline.sources.parquet import Tables
 from wattline.streaming.sinks import commit_batch, read_batches
 
@@ -26,9 +26,8 @@ REJECTED_SCHEMA = "upload_id bigint, reasons array<string>"
 
 def judge_batch(t: Tables, uploads: DataFrame, accepted_before: DataFrame) -> DataFrame:
     """Uploads of one micro-batch with ``reasons`` (empty when accepted)."""
-    batch_eids = uploads.select("eid").where(F.col("eid").isNotNull()).distinct()
-    taken = (t.device_events.select("eid").join(batch_eids, "eid", "left_semi")
-             .unionByName(accepted_before.select("eid").join(batch_eids, "eid", "left_semi"))
+    taken = (existing_eids(t.device_events, uploads)
+             .unionByName(existing_eids(accepted_before, uploads))
              .distinct().withColumn("_taken", F.lit(True)))
     batch_devices = uploads.select("dev_id").where(F.col("dev_id").isNotNull()).distinct()
     orphans = (batch_devices.join(t.devices.select("dev_id"), "dev_id", "left_anti")
