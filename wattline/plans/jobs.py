@@ -19,7 +19,6 @@ from wattline.operators import (
     learning,
     prices,
     quality,
-    removal,
     requests,
     series,
     sessions,
