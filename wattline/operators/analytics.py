@@ -241,32 +241,42 @@ def zip_month_rollup(t: Tables) -> DataFrame:
                          level.alias("level"), "energy")
 
 
-def usage_anomalies(t: Tables, threshold: float = 3.0, min_days: int = 7) -> DataFrame:
+def usage_anomalies(t: Tables, threshold: int = 3, min_days: int = 7) -> DataFrame:
     """Device-days whose energy departs sharply from that device's normal day.
 
-    A day is flagged when its energy lies more than ``threshold`` standard
-    deviations from the device's mean daily energy, for devices with at least
-    ``min_days`` active days.  (cid, dev_id, day, day_energy, mean_daily,
-    stddev_daily, z_score), the statistics rounded to six decimals.  Mean and
-    deviation come from one partial aggregation per device, joined back to the
-    daily rows.
+    A day is flagged when its energy lies more than ``threshold`` sample
+    standard deviations from the device's mean daily energy, for devices with
+    at least ``min_days`` active days and some variation.  (cid, dev_id, day,
+    day_energy, mean_daily, stddev_daily, z_score), the statistics rounded to
+    six decimals.  The flag itself is decided exactly: with n days, sum S and
+    sum of squares Q, |z| > k  <=>  (n x - S)^2 (n - 1) > k^2 n (n Q - S^2), all
+    whole numbers, so no rounding can move a day across the threshold.  The
+    sums come from one partial aggregation per device, joined back to the days.
     """
     events = t.device_events.where(F.col("created_at").isNotNull())
     daily = (device_energy(events, F.to_date("created_at").alias("day"))
              .where(F.col("energy").isNotNull())
              .join(owners(t), "dev_id")
              .select("cid", "dev_id", "day", F.col("energy").alias("day_energy")))
+    wide = "decimal(38,0)"
+    x = F.col("day_energy").cast(wide)
     stats = daily.groupBy("dev_id").agg(
-        F.count(F.lit(1)).alias("n_days"),
+        F.count(F.lit(1)).cast(wide).alias("_n"),
+        F.sum(x).cast(wide).alias("_s"),
+        F.sum(x * x).cast(wide).alias("_q"),
         F.avg(F.col("day_energy").cast("double")).alias("mean_daily"),
         F.stddev_samp(F.col("day_energy").cast("double")).alias("stddev_daily"))
+    n, total, squares = F.col("_n"), F.col("_s"), F.col("_q")
+    spread = n * squares - total * total
+    deviation = n * x - total
+    flagged = (deviation * deviation * (n - 1)) > F.lit(threshold * threshold) * n * spread
     z = (F.col("day_energy").cast("double") - F.col("mean_daily")) / F.col("stddev_daily")
     return (daily.join(stats, "dev_id")
-            .where((F.col("n_days") >= min_days) & (F.col("stddev_daily") > 0))
-            .withColumn("z_score", z)
-            .where(F.abs("z_score") > threshold)
+            .where((n >= min_days) & (spread > 0) & flagged)
             .select("cid", "dev_id", "day", "day_energy",
-                    *[F.round(c, 6).alias(c) for c in ("mean_daily", "stddev_daily", "z_score")]))
+                    F.round("mean_daily", 6).alias("mean_daily"),
+                    F.round("stddev_daily", 6).alias("stddev_daily"),
+                    F.round(z, 6).alias("z_score")))
 
 
 def approx_active_devices(t: Tables, rsd: float = 0.01) -> DataFrame:
