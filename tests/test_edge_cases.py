@@ -293,3 +293,18 @@ def test_eid_blocks_cover_the_batch(spark):
                                   (2, far, 1, "energy use", "1", None),
                                   (3, far + 1, 1, "energy use", "1", None)])
     assert sorted(r["eid"] for r in existing_eids(stored, batch).collect()) == [7, far]
+
+
+def test_standby_energy_takes_the_latest_switch(spark):
+    from wattline.operators.sessions import standby_energy
+    rows = [(1, 1, "energy use", D(1), T(2024, 1, 1, 9)),
+            (2, 1, "Switched On", D(0), T(2024, 1, 1, 10)),
+            (3, 1, "energy use", D(2), T(2024, 1, 1, 10)),
+            (4, 1, "switched off", D(0), T(2024, 1, 1, 11)),
+            (5, 1, "switched on", D(0), T(2024, 1, 1, 11)),
+            (6, 1, "energy use", D(4), T(2024, 1, 1, 12)),
+            (7, 1, "switched off", D(0), T(2024, 1, 31, 23)),
+            (8, 1, "energy use", D(8), T(2024, 2, 1, 1)),
+            (9, 1, "energy use", None, T(2024, 2, 1, 2))]
+    got = rows_of(standby_energy(seed_tables(spark, device_events=rows)))
+    assert got == [(1, "2024-01", D(6), None, D(1)), (1, "2024-02", None, D(8), None)]

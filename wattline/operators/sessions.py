@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattline.functions.labels import (
@@ -20,6 +20,7 @@ from wattline.functions.labels import (
     DOOR_OPENED,
     SWITCHED_OFF,
     SWITCHED_ON,
+    is_energy_use,
     is_label,
 )
 from wattline.functions.time import month_year, ntz, whole_seconds_between
@@ -103,3 +104,62 @@ def inactive_devices(t: Tables, as_of: dt.datetime | str, days: int = 30) -> Dat
             .join(per_device, "dev_id", "left")
             .where(F.col("last_event_at").isNull() | (F.col("last_event_at") < start))
             .select("dev_id", "lid", "last_event_at"))
+
+
+def switch_states(t: Tables) -> DataFrame:
+    """The switch state a device reports at each moment: (dev_id, created_at, is_on).
+
+    Several switch messages at one timestamp resolve to the one with the
+    largest eid ('on' winning an exact tie), so each moment has one state.
+    """
+    is_on = is_label("label", SWITCHED_ON)
+    rows = (t.device_events
+            .where(F.col("dev_id").isNotNull() & F.col("created_at").isNotNull()
+                   & (is_on | is_label("label", SWITCHED_OFF))))
+    ranked = F.max(F.col("eid") * 2 + is_on.cast("long"))
+    return (rows.groupBy("dev_id", "created_at").agg(ranked.alias("_k"))
+            .select("dev_id", "created_at", (F.col("_k") % 2 == 1).alias("is_on")))
+
+
+def standby_energy(t: Tables) -> DataFrame:
+    """Energy read while each device was switched on, switched off, or before
+    any switch message: (dev_id, month_year, on_energy, off_energy, unknown_energy).
+
+    Each reading takes the state of the device's latest switch message at or
+    before its time, an as-of join.  Readings and switch messages are put in
+    one time order per (device, bucket); a window carries the last state
+    forward inside each bucket, and one summary row per bucket carries it
+    across buckets.  Buckets narrow for busy devices, so no device lands in one
+    task.  Sums skip NULL readings; a state without readings in a month is NULL.
+    """
+    states = switch_states(t).select(
+        "dev_id", "created_at", "is_on", F.lit(0).alias("_kind"),
+        F.lit(None).cast("decimal(10,0)").alias("value"))
+    readings = (t.device_events
+                .where(is_energy_use("label") & F.col("dev_id").isNotNull()
+                       & F.col("created_at").isNotNull())
+                .select("dev_id", "created_at", F.lit(None).cast("boolean").alias("is_on"),
+                        F.lit(1).alias("_kind"), "value"))
+    rows = with_bucket(states.unionByName(readings), "dev_id",
+                       F.unix_timestamp(F.col("created_at").cast("timestamp")))
+    upto = (Window.partitionBy("dev_id", "_bucket").orderBy("created_at", "_kind")
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    rows = rows.withColumn("_inner", F.last("is_on", ignorenulls=True).over(upto))
+    per_bucket = rows.groupBy("dev_id", "_bucket").agg(
+        F.max(F.when(F.col("_kind") == 0, F.struct("created_at", "is_on"))).alias("_last"))
+    before = (Window.partitionBy("dev_id").orderBy("_bucket")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    carried = per_bucket.select(
+        "dev_id", "_bucket", F.last("_last.is_on", ignorenulls=True).over(before).alias("_carried"))
+    classified = (rows.where(F.col("_kind") == 1)
+                  .join(carried, ["dev_id", "_bucket"], "left")
+                  .withColumn("state", F.coalesce("_inner", "_carried")))
+    amount = F.col("value").cast("bigint")
+
+    def total(cond):
+        return F.sum(F.when(cond, amount)).cast("decimal(20,0)")
+
+    return (classified.groupBy("dev_id", month_year("created_at").alias("month_year"))
+            .agg(total(F.col("state")).alias("on_energy"),
+                 total(~F.col("state")).alias("off_energy"),
+                 total(F.col("state").isNull()).alias("unknown_energy")))

@@ -243,6 +243,10 @@ def door_open_sessions(spark: SparkSession, root: str) -> DataFrame:
     return sessions.door_open_sessions(load_tables(spark, root))
 
 
+def standby_energy(spark: SparkSession, root: str) -> DataFrame:
+    return sessions.standby_energy(load_tables(spark, root))
+
+
 def device_runtime_monthly(spark: SparkSession, root: str) -> DataFrame:
     return sessions.device_runtime_monthly(load_tables(spark, root))
 
