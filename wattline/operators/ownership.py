@@ -33,7 +33,7 @@ def energy_events(events: DataFrame) -> DataFrame:
 
     Repeats are kept and the label's own spelling is unchanged.
     """
-    return events.where(is_energy_use("label"))
+    return events.where(F.col("label").isNotNull() & is_energy_use("label"))
 
 
 def owned_events(t: Tables, cid: int | None = None, lid: int | None = None,
