@@ -1,6 +1,6 @@
 """Continuous ingest of meter uploads into the events table, exactly once.
 
-Uploads stream in; each micro-batch is judged by the bulk-load rules, with one
+Uploads stream in; each micro-batch is checked by the bulk-load rules, with one
 difference for repeated event ids: an id is taken when it is already stored or
 was accepted from an earlier upload, and otherwise the first valid upload that
 carries it (lowest upload_id) is accepted.  Accepted rows and rejects are
@@ -24,7 +24,7 @@ ACCEPTED_SCHEMA = ("eid bigint, dev_id bigint, label string, value decimal(10,0)
 REJECTED_SCHEMA = "upload_id bigint, reasons array<string>"
 
 
-def judge_batch(t: Tables, uploads: DataFrame, accepted_before: DataFrame) -> DataFrame:
+def check_batch(t: Tables, uploads: DataFrame, accepted_before: DataFrame) -> DataFrame:
     """Uploads of one micro-batch with ``reasons`` (empty when accepted)."""
     taken = (existing_eids(t.device_events, uploads)
              .unionByName(existing_eids(accepted_before, uploads))
@@ -32,17 +32,17 @@ def judge_batch(t: Tables, uploads: DataFrame, accepted_before: DataFrame) -> Da
     batch_devices = uploads.select("dev_id").where(F.col("dev_id").isNotNull()).distinct()
     orphans = (batch_devices.join(t.devices.select("dev_id"), "dev_id", "left_anti")
                .withColumn("_orphan", F.lit(True)))
-    judged = coerced(uploads).join(taken, "eid", "left").join(orphans, "dev_id", "left")
+    checked = coerced(uploads).join(taken, "eid", "left").join(orphans, "dev_id", "left")
     own = error_list(
         (F.col("eid").isNull(), "eid:required"),
         (F.coalesce("_orphan", F.lit(False)), "dev_id:orphan"),
         *format_errors())
-    judged = judged.withColumn("_own", own)
+    checked = checked.withColumn("_own", own)
     valid = (F.size("_own") == 0) & ~F.coalesce("_taken", F.lit(False))
     first_valid = F.min(F.when(valid, F.col("upload_id"))).over(Window.partitionBy("eid"))
     loses = valid & (F.col("upload_id") != first_valid)
     exists = F.coalesce("_taken", F.lit(False)) | F.coalesce(loses, F.lit(False))
-    return judged.withColumn("reasons", error_list(
+    return checked.withColumn("reasons", error_list(
         (F.col("eid").isNull(), "eid:required"),
         (F.col("eid").isNotNull() & exists, "eid:exists"),
         (F.coalesce("_orphan", F.lit(False)), "dev_id:orphan"),
@@ -57,12 +57,12 @@ def start_ingest(t: Tables, uploads: DataFrame, folder: str, checkpoint: str,
         spark = batch.sparkSession
         before = read_batches(spark, f"{folder}/accepted", ACCEPTED_SCHEMA).where(
             F.col("batch_id") < batch_id)
-        judged = judge_batch(t, batch, before).persist()
-        accepted = judged.where(F.size("reasons") == 0).select(*stored_row(), "upload_id")
-        rejected = judged.where(F.size("reasons") > 0).select("upload_id", "reasons")
+        checked = check_batch(t, batch, before).persist()
+        accepted = checked.where(F.size("reasons") == 0).select(*stored_row(), "upload_id")
+        rejected = checked.where(F.size("reasons") > 0).select("upload_id", "reasons")
         commit_batch(accepted, f"{folder}/accepted", batch_id)
         commit_batch(rejected, f"{folder}/rejected", batch_id)
-        judged.unpersist()
+        checked.unpersist()
 
     return (uploads.writeStream.option("checkpointLocation", checkpoint)
             .foreachBatch(write).trigger(**(trigger or {"availableNow": True})).start())
