@@ -98,3 +98,11 @@ def test_cascades(spark, seed, deleted, expected):
 
 def test_seed_has_thirty_three_events():
     assert len(EVENTS) == 33
+
+
+def test_sql_routine_with_bound_values(spark, seed):
+    from wattline.plans.routines import call_device_trailing, register_device_trailing
+    register_device_trailing(seed)
+    got = dict(rows_of(call_device_trailing(spark, 1, dt.datetime(2023, 11, 30, 11, 30))))
+    assert got == {3: D(2), 6: D(2), 9: D(4)}
+    assert call_device_trailing(spark, 2, dt.datetime(2023, 11, 30, 11, 30)).count() == 0

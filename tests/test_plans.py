@@ -47,3 +47,25 @@ def test_no_python_evaluation(tables, job):
 def test_only_the_catalogue_is_hinted_for_broadcast(tables):
     logical = consumption.energy_by_model(tables)._jdf.queryExecution().analyzed().toString()
     assert logical.count("ResolvedHint (strategy=broadcast)") == 1
+
+
+READ_ONLY_JOBS = [
+    name for name in dir(__import__("wattline.plans.jobs", fromlist=["jobs"]))
+    if not name.startswith("_") and name not in {
+        "DASHBOARD_AS_OF", "PERIOD_END", "LOAD_DATE", "DataFrame", "SparkSession", "annotations",
+        "dt", "accounts", "analytics", "consumption", "inventory", "learning", "prices", "quality",
+        "requests", "series", "sessions", "uploads", "load_table_counts", "load_tables",
+        "location_load_clusters", "forecast_location_monthly", "classify_device_type",
+        "account_clusters"}
+]
+
+
+@pytest.mark.parametrize("name", READ_ONLY_JOBS)
+def test_job_plan_has_no_red_flags(spark, name):
+    from wattline.plans import jobs
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    text = plan(getattr(jobs, name)(spark, root))
+    for flag in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
+        assert flag not in text, flag
+    if name != "top_models_overall":
+        assert "Window [" not in text or "], [], [" not in text
