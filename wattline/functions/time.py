@@ -31,9 +31,32 @@ def month_label(index: Column | str) -> Column:
     return F.when(index.isNotNull(), F.format_string("%04d-%02d", year, month))
 
 
+def epoch_seconds(ts: Column | str) -> Column:
+    """Whole seconds since 1970-01-01 00:00 of a zone-free timestamp.
+
+    Built from the date and clock fields, which read the wall clock as stored,
+    so the result never depends on the session time zone.
+    """
+    ts = _col(ts)
+    return (F.unix_date(F.to_date(ts)).cast("long") * 86400 + F.hour(ts) * 3600
+            + F.minute(ts) * 60 + F.second(ts)).cast("long")
+
+
+def from_epoch_seconds(seconds: Column | str) -> Column:
+    """The zone-free timestamp ``seconds`` after 1970-01-01 00:00."""
+    seconds = _col(seconds)
+    day = F.date_from_unix_date(F.floor(seconds / 86400).cast("int"))
+    rest = seconds - F.floor(seconds / 86400) * 86400
+    return F.make_timestamp_ntz(F.year(day), F.month(day), F.dayofmonth(day),
+                                F.floor(rest / 3600).cast("int"),
+                                F.floor(rest % 3600 / 60).cast("int"), (rest % 60).cast("int"))
+
+
 def hour_start(ts: Column | str) -> Column:
-    """The timestamp truncated to its hour, kept zone-free."""
-    return F.date_trunc("hour", _col(ts)).cast("timestamp_ntz")
+    """The timestamp truncated to its hour, computed on the wall clock."""
+    ts = _col(ts)
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts),
+                                F.lit(0), F.lit(0))
 
 
 def ntz(value: dt.datetime | dt.date | str) -> Column:
@@ -46,6 +69,5 @@ def ntz(value: dt.datetime | dt.date | str) -> Column:
 
 
 def whole_seconds_between(later: Column | str, earlier: Column | str) -> Column:
-    """``later - earlier`` in whole seconds, as BIGINT."""
-    return (F.unix_timestamp(_col(later).cast("timestamp"))
-            - F.unix_timestamp(_col(earlier).cast("timestamp"))).cast("bigint")
+    """``later - earlier`` in whole seconds, as BIGINT, independent of time zones."""
+    return (epoch_seconds(later) - epoch_seconds(earlier)).cast("bigint")

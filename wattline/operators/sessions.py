@@ -23,7 +23,7 @@ from wattline.functions.labels import (
     is_energy_use,
     is_label,
 )
-from wattline.functions.time import month_year, ntz, whole_seconds_between
+from wattline.functions.time import epoch_seconds, month_year, ntz, whole_seconds_between
 from wattline.operators.sequences import next_row, with_bucket
 from wattline.sources.parquet import Tables
 
@@ -36,7 +36,7 @@ def _periods(t: Tables, opening: str, closing: str) -> DataFrame:
             .withColumn("_close", is_label("label", closing))
             .where(F.col("_open") | F.col("_close"))
             .select("eid", "dev_id", "label", "created_at", "_open"))
-    bucketed = with_bucket(rows, "dev_id", F.unix_timestamp(F.col("created_at").cast("timestamp")))
+    bucketed = with_bucket(rows, "dev_id", epoch_seconds("created_at"))
     stitched = next_row(bucketed, "dev_id", ["created_at", "eid"], ["_open", "created_at"],
                         dedupe=True)
     closed = F.col("next__open").isNotNull() & ~F.col("next__open")
@@ -140,8 +140,7 @@ def standby_energy(t: Tables) -> DataFrame:
                        & F.col("created_at").isNotNull())
                 .select("dev_id", "created_at", F.lit(None).cast("boolean").alias("is_on"),
                         F.lit(1).alias("_kind"), "value"))
-    rows = with_bucket(states.unionByName(readings), "dev_id",
-                       F.unix_timestamp(F.col("created_at").cast("timestamp")))
+    rows = with_bucket(states.unionByName(readings), "dev_id", epoch_seconds("created_at"))
     upto = (Window.partitionBy("dev_id", "_bucket").orderBy("created_at", "_kind")
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     rows = rows.withColumn("_inner", F.last("is_on", ignorenulls=True).over(upto))
