@@ -14,7 +14,16 @@ def _col(c: Column | str) -> Column:
 
 def month_year(ts: Column | str) -> Column:
     """'yyyy-MM' of a timestamp; NULL for NULL."""
-    return F.date_format(_col(ts), "yyyy-MM")
+    return month_label(month_index(ts))
+
+
+def wall_clock_text(ts: Column | str) -> Column:
+    """'yyyy-MM-dd HH:mm:ss' of a zone-free timestamp, built from its fields so
+    the session time zone never shifts it; NULL for NULL."""
+    ts = _col(ts)
+    return F.when(ts.isNotNull(), F.format_string(
+        "%04d-%02d-%02d %02d:%02d:%02d", F.year(ts), F.month(ts), F.dayofmonth(ts),
+        F.hour(ts), F.minute(ts), F.second(ts)))
 
 
 def month_index(ts: Column | str) -> Column:

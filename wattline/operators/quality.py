@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from wattline.functions.labels import canonical_label
 from wattline.functions.text import error_list
-from wattline.functions.time import month_year, ntz, whole_seconds_between
+from wattline.functions.time import month_year, ntz, wall_clock_text, whole_seconds_between
 from wattline.operators.sequences import running_max_before, with_bucket
 from wattline.sources.parquet import Tables
 from wattline.sources.schemas import (
@@ -32,7 +32,7 @@ def key_text(table: str) -> Column:
     """A row's primary key as text: decimal digits, or 'YYYY-MM-DD HH:MM:SS|zcode' for prices."""
     keys = PRIMARY_KEYS[table]
     if table == "hourly_prices":
-        return F.concat(F.date_format("datehour", "yyyy-MM-dd HH:mm:ss"), F.lit("|"),
+        return F.concat(wall_clock_text("datehour"), F.lit("|"),
                         F.col("zcode").cast("string"))
     return F.col(keys[0]).cast("string")
 

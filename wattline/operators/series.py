@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattline.functions.series import series_json
+from wattline.functions.time import wall_clock_text
 from wattline.operators.consumption import device_monthly, energy_by_model, location_monthly
 from wattline.sources.parquet import Tables
 
@@ -35,5 +36,5 @@ def price_series(t: Tables) -> DataFrame:
     """
     rows = t.hourly_prices.where(F.col("zcode").isNotNull())
     return series_json(rows, ["zcode"],
-                       F.date_format("datehour", "yyyy-MM-dd HH:mm:ss"), F.col("price"),
+                       wall_clock_text("datehour"), F.col("price"),
                        order=["datehour", "price"])
