@@ -23,13 +23,33 @@ SESSION_CONF = {
 }
 
 
+# Sizing for a large cluster reading tens of terabytes: input splits and
+# shuffle partitions of a few hundred megabytes, many initial shuffle
+# partitions that adaptive execution coalesces, skew splitting above 256 MB,
+# and a broadcast limit that still admits the bounded tables (catalogue,
+# offsets, busy-key widths) while larger dimensions shuffle.
+CLUSTER_CONF = {
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "wattline",
-                  shuffle_partitions: int | None = None, **conf: str) -> SparkSession:
-    """Create or reuse a session with the settings the jobs expect."""
+                  shuffle_partitions: int | None = None, cluster: bool = False,
+                  **conf: str) -> SparkSession:
+    """Create or reuse a session with the settings the jobs expect.
+
+    ``cluster`` adds ``CLUSTER_CONF``; explicit ``conf`` entries win over both.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in SESSION_CONF.items():
+    for key, value in {**SESSION_CONF, **(CLUSTER_CONF if cluster else {})}.items():
         builder = builder.config(key, value)
     if shuffle_partitions is not None:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
