@@ -9,7 +9,7 @@ WITH rows_once AS (
            lead(lower(strip_accents(label))) OVER w AS next_kind,
            lead(created_at) OVER w AS next_at
     FROM rows_once
-    WINDOW w AS (PARTITION BY dev_id ORDER BY created_at, eid)
+    WINDOW w AS (PARTITION BY dev_id ORDER BY created_at, eid, label)
 ), periods AS (
     SELECT dev_id, eid AS on_eid, created_at AS on_at,
            CASE WHEN next_kind = 'switched off' THEN next_at END AS off_at

@@ -1,7 +1,7 @@
 """Periods between paired device messages: on/off runs and door openings.
 
-A device's distinct switch (or door) messages are put in (created_at, eid)
-order; each 'on' message opens a period that the very next message closes if
+A device's distinct switch (or door) messages are put in (created_at, eid,
+label) order; each 'on' message opens a period that the very next message closes if
 it is the matching 'off'.  The next message is found per (device, time bucket)
 with a window and stitched across buckets with one summary row per bucket (see
 ``sequences.next_row``); buckets narrow for a device with many messages, so
@@ -37,7 +37,7 @@ def _periods(t: Tables, opening: str, closing: str) -> DataFrame:
             .where(F.col("_open") | F.col("_close"))
             .select("eid", "dev_id", "label", "created_at", "_open"))
     bucketed = with_bucket(rows, "dev_id", epoch_seconds("created_at"))
-    stitched = next_row(bucketed, "dev_id", ["created_at", "eid"], ["_open", "created_at"],
+    stitched = next_row(bucketed, "dev_id", ["created_at", "eid", "label"], ["_open", "created_at"],
                         dedupe=True)
     closed = F.col("next__open").isNotNull() & ~F.col("next__open")
     end_at = F.when(closed, F.col("next_created_at"))
