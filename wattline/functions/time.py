@@ -13,17 +13,21 @@ def _col(c: Column | str) -> Column:
 
 
 def month_year(ts: Column | str) -> Column:
-    """'yyyy-MM' of a timestamp; NULL for NULL."""
-    return month_label(month_index(ts))
+    """'yyyy-MM' of a zone-free timestamp; NULL for NULL.
+
+    Taken from the timestamp's text form, which for a zone-free value is its
+    wall clock, so the session time zone never shifts it.
+    """
+    return F.substring(_col(ts).cast("string"), 1, 7)
 
 
 def wall_clock_text(ts: Column | str) -> Column:
-    """'yyyy-MM-dd HH:mm:ss' of a zone-free timestamp, built from its fields so
-    the session time zone never shifts it; NULL for NULL."""
-    ts = _col(ts)
-    return F.when(ts.isNotNull(), F.format_string(
-        "%04d-%02d-%02d %02d:%02d:%02d", F.year(ts), F.month(ts), F.dayofmonth(ts),
-        F.hour(ts), F.minute(ts), F.second(ts)))
+    """'yyyy-MM-dd HH:mm:ss' of a zone-free timestamp; NULL for NULL.
+
+    The text form of a zone-free value is its wall clock, so the session time
+    zone never shifts it; fractions of a second are cut off.
+    """
+    return F.substring(_col(ts).cast("string"), 1, 19)
 
 
 def month_index(ts: Column | str) -> Column:
@@ -37,7 +41,8 @@ def month_label(index: Column | str) -> Column:
     index = _col(index)
     year = F.floor(index / 12).cast("int")
     month = (index - year * 12 + 1).cast("int")
-    return F.when(index.isNotNull(), F.format_string("%04d-%02d", year, month))
+    return F.concat(F.lpad(year.cast("string"), 4, "0"), F.lit("-"),
+                    F.lpad(month.cast("string"), 2, "0"))
 
 
 def epoch_seconds(ts: Column | str) -> Column:
