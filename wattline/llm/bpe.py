@@ -11,7 +11,7 @@ import regex
 from pyspark.broadcast import Broadcast
 from pyspark.sql import DataFrame
 
-from wattline.llm.tokens import WordMemory, share_definition
+from wattline.llm.tokens import WordMemory, byte_letters, share_definition
 
 # The word pattern of byte-level BPE tokenizers, with white space as Unicode defines it.
 SPLIT = regex.compile(
@@ -22,17 +22,6 @@ SPLIT = regex.compile(
 REMEMBERED_ARCS = 2_000_000
 
 
-def byte_letters() -> list[str]:
-    """The letter by which byte-level vocabularies write each byte.
-
-    Printable Latin-1 characters stand for themselves; the other bytes take the
-    characters from U+0100 on, in order.
-    """
-    plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
-    others = iter(range(256, 512))
-    return [chr(b if b in plain else next(others)) for b in range(256)]
-
-
 class TokenAutomaton:
     """The deterministic automaton whose paths are the token sequences of BPE.
 

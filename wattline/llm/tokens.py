@@ -15,7 +15,7 @@ from pyspark.broadcast import Broadcast
 WORD = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
 
 # Words remembered per worker: about 150 bytes each.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 1_500_000
 
 
 class WordMemory:
@@ -53,6 +53,65 @@ class WordMemory:
         return self.encode(text)
 
 
+def byte_letters() -> list[str]:
+    """The letter by which byte-level vocabularies write each byte.
+
+    Printable Latin-1 characters stand for themselves; the other bytes take the
+    characters from U+0100 on, in order.
+    """
+    plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = iter(range(256, 512))
+    return [chr(b if b in plain else next(others)) for b in range(256)]
+
+
+# A Latin word, with the blank before it and a mark behind it.
+LATIN_WORD = re.compile(r"( ?)([A-Za-zÀ-ÖØ-öø-ÿ]+)([,.!?]?)")
+
+
+class LibraryWords:
+    """Encodes lists of words with a tokenizer of the tokenizers library.
+
+    Splitting and normalizing takes the library longer than the merges.  A Latin
+    word needs neither: it is one unit, and so is the mark behind it, so both go
+    straight to the library's model.  This is done only if sample words come out
+    as from the whole tokenizer; all other words take the whole way.
+    """
+
+    SAMPLES = [" Straße", "Été", " token,", "Ÿ", " ANYWAY!", "a.", " ñandú?"]
+
+    def __init__(self, tokenizer):
+        self.tokenizer = tokenizer
+        self.letters = dict(enumerate(byte_letters()))
+        self.lower = self._whole(["Word"]) == self._whole(["word"])
+        self.blank = self._whole([" word"]) != self._whole(["word"])
+        self.latin = False
+        self.latin = self._direct(self.SAMPLES) == self._whole(self.SAMPLES)
+
+    def _whole(self, words: list[str]) -> list[list[int]]:
+        encoded = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        return [e.ids for e in encoded]
+
+    def _unit(self, text: str) -> list[int]:
+        letters = text.encode().decode("latin-1").translate(self.letters)
+        return [t.id for t in self.tokenizer.model.tokenize(letters)]
+
+    def _direct(self, words: list[str]) -> list[list[int]]:
+        found, others = [], []
+        for word in words:
+            if match := LATIN_WORD.fullmatch(word):
+                blank, name, mark = match.groups()
+                unit = (blank if self.blank else "") + (name.lower() if self.lower else name)
+                found.append(self._unit(unit) + (self._unit(mark) if mark else []))
+            else:
+                found.append(None)
+                others.append(word)
+        rest = iter(self._whole(others) if others else [])
+        return [next(rest) if ids is None else ids for ids in found]
+
+    def __call__(self, words: list[str]) -> list[list[int]]:
+        return self._direct(words) if self.latin else self._whole(words)
+
+
 _ENCODERS: dict[int, WordMemory] = {}
 
 
@@ -66,8 +125,7 @@ def library_encoder(definition: Broadcast) -> WordMemory:
         tokenizer = Tokenizer.from_str(definition.value)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        _ENCODERS[key] = WordMemory(lambda texts: [
-            e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
+        _ENCODERS[key] = WordMemory(LibraryWords(tokenizer))
     return _ENCODERS[key]
 
 
