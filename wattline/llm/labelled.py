@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -21,13 +21,14 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, most: int
     They are those whose doc_ids hash lowest, the same in every run.  Rows without
     a label or doc_id are left out; a doc_id with both labels counts as 0.
     """
-    by_hash = Window.partitionBy("_label").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull())
-              .groupBy("doc_id").agg(F.min(label).alias("_label"))
-              .withColumn("_n", F.row_number().over(by_hash)).where(F.col("_n") <= most)
-              .select("doc_id", "_label"))
+    by_hash = [F.xxhash64("doc_id"), F.col("doc_id")]
+    known = (labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull())
+             .groupBy("doc_id").agg(F.min(label).alias("_label")))
+    poor, good = [known.where(F.col("_label") == side).orderBy(*by_hash).limit(most)
+                  for side in (0, 1)]
+    chosen = poor.unionByName(good)
     rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-            .orderBy(F.xxhash64("doc_id"), "doc_id").toPandas())
+            .orderBy(*by_hash).toPandas())
     return rows.text.fillna("").tolist(), rows._label.to_numpy("i8")
 
 

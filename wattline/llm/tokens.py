@@ -33,24 +33,21 @@ class WordMemory:
         self.most = most
         self.known: dict[str, bytes | None] = {}
 
-    def _learn(self, words: list[str]) -> None:
-        new = list(set(words).difference(self.known))
-        if len(self.known) + len(new) > self.most:
-            self.known.clear()
-            new = list(set(words))
-        for word, ids in zip(new, self.encode_many(new)):
-            bare = word.strip(" \n")
-            self.known[word] = np.array(ids, "<u4").tobytes() if bare == bare.strip() else None
-
     def encode(self, text: str) -> bytes:
         words = WORD.findall(text)
+        new = set(words).difference(self.known)
+        if new:
+            if len(self.known) + len(new) > self.most:
+                self.known.clear()
+                new = set(words)
+            new = list(new)
+            for word, ids in zip(new, self.encode_many(new)):
+                bare = word.strip(" \n")
+                self.known[word] = np.array(ids, "<u4").tobytes() if bare == bare.strip() else None
         try:
             return b"".join(map(self.known.__getitem__, words))
-        except KeyError:
-            self._learn(words)
         except TypeError:
             return np.array(self.encode_many([text])[0], "<u4").tobytes()
-        return self.encode(text)
 
 
 def byte_letters() -> list[str]:
@@ -64,27 +61,27 @@ def byte_letters() -> list[str]:
     return [chr(b if b in plain else next(others)) for b in range(256)]
 
 
-# A Latin word, with the blank before it and a mark behind it.
-LATIN_WORD = re.compile(r"( ?)([A-Za-zÀ-ÖØ-öø-ÿ]+)([,.!?]?)")
+# A Latin word, with the blank before it and the marks behind it (ASCII, no apostrophe).
+LATIN_WORD = re.compile(r"([ \n]?)([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]{0,8})")
 
 
 class LibraryWords:
     """Encodes lists of words with a tokenizer of the tokenizers library.
 
     Splitting and normalizing takes the library longer than the merges.  A Latin
-    word needs neither: it is one unit, and so is the mark behind it, so both go
+    word needs neither: it is one unit, and so are the marks behind it, so both go
     straight to the library's model.  This is done only if sample words come out
     as from the whole tokenizer; all other words take the whole way.
     """
 
-    SAMPLES = [" Straße", "Été", " token,", "Ÿ", " ANYWAY!", "a.", " ñandú?"]
+    SAMPLES = [" Straße", "Été", " token,", "Ÿ", " ANYWAY!!", "a.", "\nñandú?%"]
 
     def __init__(self, tokenizer):
         self.tokenizer = tokenizer
         self.letters = dict(enumerate(byte_letters()))
         self.lower = self._whole(["Word"]) == self._whole(["word"])
         self.blank = self._whole([" word"]) != self._whole(["word"])
-        self.latin = False
+        self.marks: dict[str, list[int]] = {"": []}
         self.latin = self._direct(self.SAMPLES) == self._whole(self.SAMPLES)
 
     def _whole(self, words: list[str]) -> list[list[int]]:
@@ -99,9 +96,17 @@ class LibraryWords:
         found, others = [], []
         for word in words:
             if match := LATIN_WORD.fullmatch(word):
-                blank, name, mark = match.groups()
-                unit = (blank if self.blank else "") + (name.lower() if self.lower else name)
-                found.append(self._unit(unit) + (self._unit(mark) if mark else []))
+                blank, name, marks = match.groups()
+                if self.lower:
+                    name = name.lower()
+                if marks not in self.marks:
+                    self.marks[marks] = self._unit(marks)
+                if not self.blank:
+                    found.append(self._unit(name) + self.marks[marks])
+                elif blank == "\n":
+                    found.append(self._unit(blank) + self._unit(name) + self.marks[marks])
+                else:
+                    found.append(self._unit(blank + name) + self.marks[marks])
             else:
                 found.append(None)
                 others.append(word)
