@@ -244,11 +244,12 @@ def train_toxicity(texts: list[str], labels: np.ndarray, steps: int = 200, folds
     a random one of each clean text.  Equal texts count once.  Without both
     labels every text scores the share of toxic ones, or 0 if there are no labels.
     """
-    chosen = sorted({t: i for i, t in reversed(list(enumerate(texts)))}.values())
-    texts, labels = [texts[i] for i in chosen], labels[chosen]
+    random = np.random.default_rng(3)
+    chosen = random.permutation(sorted({t: i for i, t in reversed(list(enumerate(texts)))}.values()))
+    texts, labels = [texts[i] for i in chosen], labels[chosen.astype(int)]
     if not len(labels) or labels.all() or not labels.any():
         return ToxicityModel({}, None, Calibration(0, 0, float(labels.mean()) if len(labels) else 0.0))
-    evidence, random = Evidence(texts, labels, folds), np.random.default_rng(3)
+    evidence = Evidence(texts, labels, folds)
     # Each fold is shown with the evidence of the others, as an unseen text would be.
     unseen = [Words(evidence.without(fold)) for fold in range(folds)]
     shown, real, targets = [], [], []
