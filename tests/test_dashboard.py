@@ -12,7 +12,7 @@ from wattline.operators.consumption import location_monthly
 from wattline.plans.dashboard import OUTPUT_NAMES, refresh
 from wattline.sources.sinks import committed_output, published
 
-AS_OF = dt.datetime(2023, 11, 30, 11, 30)
+AS_OF = dt.datetime(2024, 5, 21, 10, 0)
 
 
 def test_refresh_equals_reports_and_resumes(spark):

@@ -32,17 +32,17 @@ def test_label_spellings(spark):
                       (102, 1, "energy use ", D(1000), T(2022, 8, 27, 12)),
                       (103, 1, None, D(1000), T(2022, 8, 27, 12))]
     got = totals(consumption.energy_by_model(seed_tables(spark, device_events=extra)))
-    assert got[1] == D(185 + 12)
+    assert got[1] == D(26 + 12)
 
 
 def test_two_models_with_one_name(spark):
-    models = MODELS + [(6, "Heater", "HT789", "Second heater")]
-    devices = DEVICES + [(10, "Heat2", 6, 1)]
+    models = MODELS + [(5, "Oven", "OV-3", "Second oven")]
+    devices = DEVICES + [(10, "Second oven", 5, 1)]
     events = EVENTS + [(100, 10, "energy use", D(5), T(2022, 8, 27, 12))]
     got = rows_of(consumption.energy_by_model(
         seed_tables(spark, appliance_models=models, devices=devices, device_events=events)),
         "mid", "model_name", "total_energy")
-    assert (3, "Heater HT789", D(6)) in got and (6, "Heater HT789", D(5)) in got
+    assert (3, "Oven OV-3", D(3)) in got and (5, "Oven OV-3", D(5)) in got
 
 
 def test_device_without_model_counts_monthly_only(spark):
@@ -50,7 +50,7 @@ def test_device_without_model_counts_monthly_only(spark):
     events = EVENTS + [(100, 10, "energy use", D(10), T(2022, 8, 27, 12)),
                        (101, 12, "energy use", None, T(2022, 8, 27, 12))]
     t = seed_tables(spark, devices=devices, device_events=events)
-    assert sum(totals(consumption.energy_by_model(t)).values()) == 530
+    assert sum(totals(consumption.energy_by_model(t)).values()) == 109
     monthly = {(r["dev_id"], r["month_year"]): r["monthly_energy"]
                for r in consumption.device_monthly(t).collect()}
     assert monthly[(10, "2022-08")] == 10
@@ -58,7 +58,7 @@ def test_device_without_model_counts_monthly_only(spark):
     assert not any(d == 11 for d, _ in monthly)
     location = {(r["lid"], r["month_year"]): r["monthly_energy"]
                 for r in consumption.location_monthly(t).collect()}
-    assert location[(1, "2022-08")] == 60
+    assert location[(1, "2022-08")] == 10
     assert 10 not in {r["dev_id"] for r in inventory.device_inventory(t).collect()}
 
 
@@ -66,7 +66,7 @@ def test_null_name_part(spark):
     models = [(m, ty, None if m == 4 else num, p) for m, ty, num, p in MODELS]
     got = rows_of(consumption.energy_by_model(seed_tables(spark, appliance_models=models)),
                   "mid", "model_name", "total_energy")
-    assert (4, None, D(109)) in got
+    assert (4, None, D(28)) in got
 
 
 def test_months_at_year_boundary_and_before_billing(spark):
@@ -125,19 +125,22 @@ def test_zip_codes_and_sizes(spark):
             (4, 1, "Unit D", "1 Elm Street", "02134", "1e3", " 2 ", "4"),
             (5, 1, "Unit D", "1 Elm Street", "10001", "12,000", "two", ""),
             (6, 1, "Unit D", "x" * 26, "10001", "12.5", None, None),
-            (7, 9, "Unit D", "1 Elm Street", "10001", None, None, None)]
+            (7, 9, "Unit D", "1 Elm Street", "10001", None, None, None),
+            (8, 1, "Unit D", "1 Elm Street", "9223372036854775808", None, None, None),
+            (9, 1, "Unit D", "1 Elm Street", "9223372036854775807", None, None, None)]
     t = seed_tables(spark).replace(location_requests=location_requests(spark, rows))
     errors = {r["request_id"]: r["errors"] for r in requests.validate_locations(t).collect()}
+    assert errors[8] == ["zcode:integer"] and errors[9] == []
     assert errors[1] == ["zcode:required"] and errors[2] == ["zcode:integer"]
     assert errors[3] == ["zcode:integer"] and errors[4] == []
     assert errors[5] == ["sq_footage:number", "num_bedrooms:integer", "num_occupants:integer"]
     assert errors[6] == ["address:length"] and errors[7] == ["cid:orphan"]
     added, _, appended = requests.add_locations(t, dt.date(2024, 7, 1))
-    row = added.collect()[0]
+    row = added.orderBy("request_id").collect()[0]
     assert (row["request_id"], row["lid"], row["zcode"], row["sq_footage"], row["num_bedrooms"],
             row["num_occupants"], row["billing_begin_date"]) == (4, 4, 2134, D(1000), 2, 4,
                                                                   dt.date(2024, 7, 1))
-    assert appended.service_locations.count() == 4
+    assert appended.service_locations.count() == 5
 
 
 def test_device_requests(spark):
@@ -148,10 +151,10 @@ def test_device_requests(spark):
                                        "mid bigint, lid bigint")
     t = seed_tables(spark, customers=customers).replace(device_requests=reqs)
     errors = {r["request_id"]: r["errors"] for r in requests.validate_devices(t).collect()}
-    assert errors == {1: [], 2: ["lid:not_owned"], 3: ["dev_name:length"], 4: ["mid:unknown"],
+    assert errors == {1: [], 2: ["lid:choice"], 3: ["dev_name:length"], 4: ["mid:choice"],
                       5: ["dev_name:required"], 6: []}
     added, _, _ = requests.add_devices(t)
-    assert rows_of(added, "request_id", "dev_id") == [(1, 10), (6, 11)]
+    assert rows_of(added, "request_id", "dev_id") == [(1, 9), (6, 10)]
 
 
 @pytest.mark.parametrize("partitions", [1, 7])
@@ -220,11 +223,11 @@ def test_owner_checked_deletes(spark):
     customers = CUSTOMERS + [(2, "other", "other@example.com", digest("x"))]
     rows = [(1, 2, "location", "1"), (2, 1, "location", "abc"), (3, 1, "location", " 2 "),
             (4, 1, "location", "2"), (5, 1, "device", "5"), (6, 1, "device", "8"),
-            (7, 2, "device", "9"), (8, 1, "device", "8")]
+            (7, 2, "device", "7"), (8, 1, "device", "8")]
     t = seed_tables(spark, customers=customers).replace(removal_requests=removal_requests(spark, rows))
     locs, after_locs = removal.delete_locations(t)
     assert dict(rows_of(locs)) == {1: False, 2: False, 3: True, 4: False}
-    assert after_locs.devices.count() == 6 and after_locs.device_events.count() == 22
+    assert after_locs.devices.count() == 6 and after_locs.device_events.count() == 14
     devs, _ = removal.delete_devices(t)
     assert dict(rows_of(devs)) == {5: True, 6: True, 7: False, 8: False}
     outcomes, changed = removal.apply_removals(t)
@@ -265,12 +268,12 @@ def test_number_text_rounds_once(spark):
 
 def test_generic_bulk_load_of_models_and_events(spark):
     models = spark.createDataFrame(
-        [("6", "Heater", "HT789", "Second heater"), ("7", "Dryer", "D1", None),
+        [("6", "Oven", "OV-3", "Second oven"), ("7", "Dryer", "D1", None),
          ("7", "Dryer", "D2", None), ("1", "Fridge", "F1", None), ("x", "Oven", "O1", None),
          ("8", "Lamp", "L" * 256, None)],
         "mid string, type string, model_num string, properties string")
     t, rejected = uploads.bulk_load(seed_tables(spark), "appliance_models", models)
-    assert sorted(r["mid"] for r in t.appliance_models.collect()) == [1, 2, 3, 4, 5, 6]
+    assert sorted(r["mid"] for r in t.appliance_models.collect()) == [1, 2, 3, 4, 6]
     reasons = sorted((r["mid"], r["errors"]) for r in rejected.collect())
     assert reasons == [("1", ["key:exists"]), ("7", ["key:repeated"]), ("7", ["key:repeated"]),
                        ("8", ["model_num:length"]), ("x", ["mid:type"])]
@@ -285,9 +288,9 @@ def test_generic_bulk_load_of_models_and_events(spark):
     assert [r["errors"] for r in rejected.collect()] == [["dev_id:orphan"]]
 
 
-def test_eid_blocks_cover_the_batch(spark):
-    from wattline.operators.uploads import EID_BLOCK_BITS, existing_eids
-    far = (5 << EID_BLOCK_BITS) + 3
+def test_stored_ids_are_found_however_far_apart(spark):
+    from wattline.operators.uploads import existing_eids
+    far = 10**12
     stored = frame(spark, "device_events", EVENTS + [(far, 1, "energy use", D(1), T(2024, 1, 1))])
     batch = uploads_frame(spark, [(1, 7, 1, "energy use", "1", None),
                                   (2, far, 1, "energy use", "1", None),
@@ -308,3 +311,33 @@ def test_standby_energy_takes_the_latest_switch(spark):
             (9, 1, "energy use", None, T(2024, 2, 1, 2))]
     got = rows_of(standby_energy(seed_tables(spark, device_events=rows)))
     assert got == [(1, "2024-01", D(6), None, D(1)), (1, "2024-02", None, D(8), None)]
+
+
+def test_seconds_end_at_59_and_text_at_its_end(spark):
+    from wattline.functions.parsing import parse_timestamp
+    texts = ["2024-06-01 10:00:59", "2024-06-01 10:00:60", "2024-06-01 10:00:00\n",
+             "2024-06-01 10:59:59.5"]
+    df = spark.createDataFrame([(v,) for v in texts], "v string")
+    got = [r["t"] for r in df.select(parse_timestamp("v").alias("t")).collect()]
+    assert got == [T(2024, 6, 1, 10, 0, 59), None, None, T(2024, 6, 1, 11)]
+
+
+def test_anomalies_use_the_population_deviation(spark):
+    from wattline.operators.analytics import usage_anomalies
+    # Ten usual days and one of ten times as much: z is the root of ten, 3.16.
+    rows = [(i, 1, "energy use", D(10), T(2024, 3, i)) for i in range(1, 11)]
+    rows.append((11, 1, "energy use", D(100), T(2024, 3, 11)))
+    got = usage_anomalies(seed_tables(spark, device_events=rows)).collect()
+    assert [(r["dev_id"], r["day"], r["day_energy"], round(r["z"], 6)) for r in got] == [
+        (1, dt.date(2024, 3, 11), D(100), 3.162278)]
+
+
+def test_rollup_levels_and_locations_without_a_price(spark):
+    from wattline.operators.analytics import zip_month_rollup
+    t = seed_tables(spark)
+    got = rows_of(zip_month_rollup(t))
+    assert (2, None, None, D(109)) in got and (1, 30302, None, D(20)) in got
+    assert (0, 30303, "2024-03", D(31)) in got and len(got) == 9 + 3 + 1
+    unpriced = seed_tables(spark, hourly_prices=[(T(2024, 3, 4, 6), 30301, None),
+                                                 (T(2024, 3, 4, 6), 30302, D("0.1"))])
+    assert rows_of(inventory.unpriced_locations(unpriced), "lid") == [(1,), (3,)]

@@ -44,7 +44,7 @@ def test_write_round_trip_and_refusal(spark):
     t = seed_tables(spark)
     folder = os.path.join(tempfile.mkdtemp(prefix="wattline-io-"), "tables")
     counts = dict((r["table_name"], r["row_count"]) for r in write_tables(t, folder).collect())
-    assert counts["device_events"] == 33 and counts["hourly_prices"] == 16
+    assert counts["device_events"] == 18 and counts["hourly_prices"] == 9
     again = load_tables(spark, folder)
     for name in STORED_TABLES:
         assert sorted(again[name].collect()) == sorted(t[name].collect())

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattline.functions.text import SURROUNDING_SPACE
 from wattline.functions.time import month_index, month_label
 from wattline.operators.consumption import energy_by_model, models_for_join
 from wattline.operators.ownership import device_energy, owners, resum
@@ -155,8 +156,8 @@ def top_models_overall(t: Tables, k: int = 10) -> DataFrame:
 
 
 def appliance_type(c: str = "type"):
-    """A model type with spelling differences merged: trimmed and lower-cased."""
-    return F.lower(F.trim(F.col(c)))
+    """A model type with spelling differences merged: lower-cased, without white space around it."""
+    return F.lower(F.regexp_replace(c, SURROUNDING_SPACE, ""))
 
 
 def model_type_monthly(t: Tables) -> DataFrame:
@@ -228,28 +229,28 @@ def rolling_7day_device(t: Tables) -> DataFrame:
 def zip_month_rollup(t: Tables) -> DataFrame:
     """Energy per zip code and month, with zip-code subtotals and a grand total.
 
-    (zcode, month_year, level, energy) where level is 'zip_month', 'zip' or
-    'total'; the rollup adds the subtotal rows in the same aggregation pass.
+    (level, zcode, month_year, energy) where level is 0 for a zip code's month, 1
+    for a zip code over all months and 2 for the total; the rollup adds the
+    subtotal rows in the same aggregation pass.
     """
     monthly = (_device_monthly_idx(t).select("lid", "month_idx", "energy")
                .join(t.service_locations.select("lid", "zcode"), "lid"))
     rolled = monthly.rollup("zcode", "month_idx").agg(
         resum("energy").alias("energy"), F.grouping_id().alias("_gid"))
-    level = (F.when(F.col("_gid") == 0, "zip_month")
-             .when(F.col("_gid") == 1, "zip").otherwise("total"))
-    return rolled.select("zcode", month_label("month_idx").alias("month_year"),
-                         level.alias("level"), "energy")
+    # The grouping id has a bit for each column that a row sums over: 0, 1 or 3.
+    level = F.when(F.col("_gid") == 3, 2).otherwise(F.col("_gid")).cast("int")
+    return rolled.select(level.alias("level"), "zcode",
+                         month_label("month_idx").alias("month_year"), "energy")
 
 
 def usage_anomalies(t: Tables, threshold: int = 3, min_days: int = 7) -> DataFrame:
     """Device-days whose energy departs sharply from that device's normal day.
 
-    A day is flagged when its energy lies more than ``threshold`` sample
-    standard deviations from the device's mean daily energy, for devices with
-    at least ``min_days`` active days and some variation.  (cid, dev_id, day,
-    day_energy, mean_daily, stddev_daily, z_score), the statistics rounded to
-    six decimals.  The flag itself is decided exactly: with n days, sum S and
-    sum of squares Q, |z| > k  <=>  (n x - S)^2 (n - 1) > k^2 n (n Q - S^2), all
+    A day is flagged when its energy lies more than ``threshold``
+    population standard deviations from the device's mean daily energy, for devices with
+    at least ``min_days`` active days and some variation.  (dev_id, day,
+    day_energy, mean, stddev, z).  The flag itself is decided exactly: with n days, sum S and
+    sum of squares Q, |z| > k  <=>  (n x - S)^2 > k^2 (n Q - S^2), all
     whole numbers, so no rounding can move a day across the threshold.  The
     sums come from one partial aggregation per device, joined back to the days.
     """
@@ -257,26 +258,23 @@ def usage_anomalies(t: Tables, threshold: int = 3, min_days: int = 7) -> DataFra
     daily = (device_energy(events, F.to_date("created_at").alias("day"))
              .where(F.col("energy").isNotNull())
              .join(owners(t), "dev_id")
-             .select("cid", "dev_id", "day", F.col("energy").alias("day_energy")))
+             .select("dev_id", "day", F.col("energy").cast("decimal(20,0)").alias("day_energy")))
     wide = "decimal(38,0)"
     x = F.col("day_energy").cast(wide)
     stats = daily.groupBy("dev_id").agg(
         F.count(F.lit(1)).cast(wide).alias("_n"),
         F.sum(x).cast(wide).alias("_s"),
         F.sum(x * x).cast(wide).alias("_q"),
-        F.avg(F.col("day_energy").cast("double")).alias("mean_daily"),
-        F.stddev_samp(F.col("day_energy").cast("double")).alias("stddev_daily"))
+        F.avg(F.col("day_energy").cast("double")).alias("mean"),
+        F.stddev_pop(F.col("day_energy").cast("double")).alias("stddev"))
     n, total, squares = F.col("_n"), F.col("_s"), F.col("_q")
     spread = n * squares - total * total
     deviation = n * x - total
-    flagged = (deviation * deviation * (n - 1)) > F.lit(threshold * threshold) * n * spread
-    z = (F.col("day_energy").cast("double") - F.col("mean_daily")) / F.col("stddev_daily")
+    flagged = deviation * deviation > F.lit(threshold * threshold) * spread
+    z = (F.col("day_energy").cast("double") - F.col("mean")) / F.col("stddev")
     return (daily.join(stats, "dev_id")
             .where((n >= min_days) & (spread > 0) & flagged)
-            .select("cid", "dev_id", "day", "day_energy",
-                    F.round("mean_daily", 6).alias("mean_daily"),
-                    F.round("stddev_daily", 6).alias("stddev_daily"),
-                    F.round(z, 6).alias("z_score")))
+            .select("dev_id", "day", "day_energy", "mean", "stddev", z.alias("z")))
 
 
 def approx_active_devices(t: Tables, rsd: float = 0.01) -> DataFrame:

@@ -72,11 +72,12 @@ def price_history(t: Tables, zcode: int | None = None) -> DataFrame:
 
 
 def unpriced_locations(t: Tables) -> DataFrame:
-    """Locations whose zip code has no price row at all, so their use is never costed.
+    """Locations whose zip code has no price at all, so their use is never costed.
 
     (lid, cid, zcode); a NULL zip code can never be priced and is included.
     """
-    priced = t.hourly_prices.select("zcode").where(F.col("zcode").isNotNull()).distinct()
+    priced = (t.hourly_prices.where(F.col("zcode").isNotNull() & F.col("price").isNotNull())
+              .select("zcode").distinct())
     return (t.service_locations.select("lid", "cid", "zcode")
             .join(priced, "zcode", "left_anti")
             .select("lid", "cid", "zcode"))

@@ -1,4 +1,4 @@
--- Device-days more than three sample standard deviations from the device's mean day, decided in exact integers (DuckDB dialect).
+-- Device-days more than three population standard deviations from the device's mean day, decided in exact integers (DuckDB dialect).
 WITH daily AS (
     SELECT c.cid, d.dev_id, CAST(e.created_at AS DATE) AS day,
            CAST(SUM(e.value) AS DECIMAL(20, 0)) AS day_energy
@@ -12,14 +12,13 @@ WITH daily AS (
 ), stats AS (
     SELECT dev_id, CAST(count(*) AS HUGEINT) AS n, CAST(SUM(day_energy) AS HUGEINT) AS s,
            CAST(SUM(CAST(day_energy AS HUGEINT) * CAST(day_energy AS HUGEINT)) AS HUGEINT) AS q,
-           avg(CAST(day_energy AS DOUBLE)) AS mean_daily,
-           stddev_samp(CAST(day_energy AS DOUBLE)) AS stddev_daily
+           avg(CAST(day_energy AS DOUBLE)) AS mean,
+           stddev_pop(CAST(day_energy AS DOUBLE)) AS stddev
     FROM daily GROUP BY dev_id
 )
-SELECT d.cid, d.dev_id, d.day, d.day_energy, round(s.mean_daily, 6) AS mean_daily,
-       round(s.stddev_daily, 6) AS stddev_daily,
-       round((CAST(d.day_energy AS DOUBLE) - s.mean_daily) / s.stddev_daily, 6) AS z_score
+SELECT d.dev_id, d.day, d.day_energy, s.mean, s.stddev,
+       (CAST(d.day_energy AS DOUBLE) - s.mean) / s.stddev AS z
 FROM daily d JOIN stats s ON d.dev_id = s.dev_id
 WHERE s.n >= 7 AND s.n * s.q - s.s * s.s > 0
-  AND (s.n * CAST(d.day_energy AS HUGEINT) - s.s) * (s.n * CAST(d.day_energy AS HUGEINT) - s.s) * (s.n - 1)
-      > 9 * s.n * (s.n * s.q - s.s * s.s)
+  AND (s.n * CAST(d.day_energy AS HUGEINT) - s.s) * (s.n * CAST(d.day_energy AS HUGEINT) - s.s)
+      > 9 * (s.n * s.q - s.s * s.s)

@@ -11,9 +11,7 @@ SELECT request_id,
        list_filter([
            CASE WHEN no_name THEN 'dev_name:required' END,
            CASE WHEN NOT no_name AND length(dev_name) > 50 THEN 'dev_name:length' END,
-           CASE WHEN mid IS NULL THEN 'mid:required' END,
-           CASE WHEN mid IS NOT NULL AND NOT known_model THEN 'mid:unknown' END,
-           CASE WHEN lid IS NULL THEN 'lid:required' END,
-           CASE WHEN lid IS NOT NULL AND NOT owned THEN 'lid:not_owned' END
+           CASE WHEN NOT known_model THEN 'mid:choice' END,
+           CASE WHEN NOT owned THEN 'lid:choice' END
        ], lambda x: x IS NOT NULL) AS errors
 FROM checked

@@ -7,8 +7,8 @@ WITH readings AS (
     JOIN customers c ON l.cid = c.cid
     WHERE lower(strip_accents(e.label)) = 'energy use'
 )
-SELECT zcode, month_year,
-       CASE GROUPING(zcode, month_year) WHEN 0 THEN 'zip_month' WHEN 1 THEN 'zip' ELSE 'total' END AS level,
+SELECT CAST(CASE GROUPING(zcode, month_year) WHEN 3 THEN 2 ELSE GROUPING(zcode, month_year) END AS INT) AS level,
+       zcode, month_year,
        CAST(SUM(value) AS DECIMAL(20, 0)) AS energy
 FROM readings
 GROUP BY ROLLUP (zcode, month_year)
