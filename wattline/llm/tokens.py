@@ -5,8 +5,8 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Callable
+from struct import pack
 
-import numpy as np
 from pyspark import SparkContext
 from pyspark.broadcast import Broadcast
 
@@ -31,23 +31,25 @@ class WordMemory:
                  most: int = REMEMBERED_WORDS):
         self.encode_many = encode_many
         self.most = most
-        self.known: dict[str, bytes | None] = {}
+        # False marks a word that may not be encoded alone.
+        self.known: dict[str, bytes | bool] = {}
 
     def encode(self, text: str) -> bytes:
         words = WORD.findall(text)
-        new = set(words).difference(self.known)
+        found = list(map(self.known.get, words))
+        new = list({word for word, ids in zip(words, found) if ids is None})
         if new:
             if len(self.known) + len(new) > self.most:
                 self.known.clear()
-                new = set(words)
-            new = list(new)
             for word, ids in zip(new, self.encode_many(new)):
                 bare = word.strip(" \n")
-                self.known[word] = np.array(ids, "<u4").tobytes() if bare == bare.strip() else None
+                self.known[word] = pack(f"<{len(ids)}I", *ids) if bare == bare.strip() else False
+            found = [self.known[word] if ids is None else ids for word, ids in zip(words, found)]
         try:
-            return b"".join(map(self.known.__getitem__, words))
+            return b"".join(found)
         except TypeError:
-            return np.array(self.encode_many([text])[0], "<u4").tobytes()
+            ids = self.encode_many([text])[0]
+            return pack(f"<{len(ids)}I", *ids)
 
 
 def byte_letters() -> list[str]:
