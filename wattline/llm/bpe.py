@@ -168,7 +168,8 @@ def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     def decode_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(definition)
         for batch in batches:
-            texts = [codec.decode(ids.as_py() or []) for ids in batch.column(1)]
+            texts = [codec.decode(ids.values.to_numpy().tolist() if ids.is_valid else [])
+                     for ids in batch.column(1)]
             yield pa.record_batch([batch.column(0), batch.column(1), pa.array(texts, pa.string())],
                                   ["doc_id", "ids", "text"])
 
