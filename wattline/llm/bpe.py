@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +19,9 @@ SPLIT = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 
-# Arcs remembered by a worker.
+# Arcs and single words remembered by a worker.
 REMEMBERED_ARCS = 2_000_000
+REMEMBERED_WORDS = 500_000
 
 
 class TokenAutomaton:
@@ -39,7 +41,10 @@ class TokenAutomaton:
 
     def __init__(self, vocabulary: dict[str, int], merges: list[tuple[str, str]]):
         self.vocabulary = vocabulary
-        self.longest = max(map(len, vocabulary), default=1)
+        # The longest token by its first four letters; without an entry it has three at most.
+        self.longest: dict[str, int] = {}
+        for token in vocabulary:
+            self.longest[token[:4]] = max(len(token), self.longest.get(token[:4], 3))
         self.removed: dict[tuple[int, int], int] = {}
         never = len(merges) + 1
         self.behind = {t: [(t, never)] for t in vocabulary.values()}
@@ -51,40 +56,49 @@ class TokenAutomaton:
             self.removed[u, v] = time
             self.behind[w] = [(w, never)] + [(t, min(time, end)) for t, end in self.behind[v]]
             self.ahead[w] = [(w, never)] + [(t, min(time, end)) for t, end in self.ahead[u]]
-        self.arcs: dict[tuple[int, int], bool] = {}
+        # The transition table, filled as arcs are asked for: token read last -> next token.
+        self.arcs: dict[int, dict[int, bool]] = {t: {} for t in vocabulary.values()}
+        self.known_arcs = 0
 
     def arc(self, last: int, token: int) -> bool:
         """Whether ``token`` can follow ``last``."""
-        known = self.arcs.get((last, token))
+        known = self.arcs[last].get(token)
         if known is None:
             known = not any(
                 (time := self.removed.get((u, v))) is not None and time < bound and time <= made
                 for u, bound in self.behind[last] for v, made in self.ahead[token])
-            if len(self.arcs) >= REMEMBERED_ARCS:
-                self.arcs.clear()
-            self.arcs[last, token] = known
+            if self.known_arcs >= REMEMBERED_ARCS:
+                self.known_arcs = 0
+                for following in self.arcs.values():
+                    following.clear()
+            self.known_arcs += 1
+            self.arcs[last][token] = known
         return known
 
     def encode(self, word: str) -> list[int]:
-        """The tokens on the path of a word written in byte letters."""
-        whole = self.vocabulary.get(word)
-        if whole is not None and len(word) == 1:
-            return [whole]
-        # For each prefix, the last token of its only path.
-        last: list[int] = []
-        lengths: list[int] = []
-        for end in range(1, len(word) + 1):
-            for start in range(max(0, end - self.longest), end):
-                token = self.vocabulary.get(word[start:end])
-                if token is not None and (not start or self.arc(last[start - 1], token)):
-                    last.append(token)
-                    lengths.append(end - start)
-                    break
-        path, end = [], len(word)
-        while end:
-            path.append(last[end - 1])
-            end -= lengths[end - 1]
-        return path[::-1]
+        """The tokens on the path of a word written in byte letters.
+
+        From each state the longest arcs are tried first.  At a dead end the last
+        arc is taken back for a shorter one.  Only one path leads to each place in
+        the word, so no place is entered twice.
+        """
+        tokens, longest, arcs, size = self.vocabulary.get, self.longest.get, self.arcs, len(word)
+        path: list[int] = []
+        starts: list[int] = []
+        start, end = 0, min(size, longest(word[:4], 3))
+        while start < size:
+            token = tokens(word[start:end])
+            if token is not None and (not path or arcs[path[-1]].get(token)
+                                      or self.arc(path[-1], token)):
+                path.append(token)
+                starts.append(start)
+                start, end = end, min(size, end + longest(word[end:end + 4], 3))
+                continue
+            end -= 1
+            while end == start:
+                path.pop()
+                start, end = starts.pop(), start - 1
+        return path
 
 
 class BpeCodec:
@@ -107,6 +121,10 @@ class BpeCodec:
         self.marks = regex.compile("|".join(
             f"({regex.escape(t)})" for t in sorted(self.special, key=len, reverse=True)) or r"(?!)")
         self.memory = WordMemory(lambda texts: [self._encode(t) for t in texts])
+        self.encode_word = lru_cache(REMEMBERED_WORDS)(self._encode_word)
+
+    def _encode_word(self, word: str) -> list[int]:
+        return self.automaton.encode(word.encode().decode("latin-1").translate(self.table))
 
     def _encode(self, text: str) -> list[int]:
         ids: list[int] = []
@@ -115,7 +133,7 @@ class BpeCodec:
                 ids.append(self.special[part])
                 continue
             for word in SPLIT.findall(part or ""):
-                ids += self.automaton.encode(word.encode().decode("latin-1").translate(self.table))
+                ids += self.encode_word(word)
         return ids
 
     def encode(self, text: str) -> np.ndarray:
