@@ -5,9 +5,7 @@ from __future__ import annotations
 
 import random
 
-from pyspark.sql import functions as F
-
-from wattline.operators.sequences import next_row, running_max_before, with_bucket
+from wattline.operators.sequences import next_row, running_max_before, running_sum, with_bucket
 
 
 def random_rows(seed: int, n: int = 600):
@@ -24,8 +22,8 @@ def test_next_row_matches_brute_force(spark):
     # Order (pos, id) is unique per key, as (created_at, eid) is for distinct events.
     rows = [(k, p, v, i) for i, (k, p, v) in enumerate(rows)]
     df = spark.createDataFrame(rows, "k long, pos long, v long, id long")
-    # A tiny bucket target makes the busy key span many buckets, some of them empty.
-    got = next_row(with_bucket(df, "k", F.col("pos"), target_rows=20), "k", ["pos", "id"],
+    # Twenty ranges make the busy key span many buckets.
+    got = next_row(with_bucket(df, "k", "pos", 20), "k", ["pos", "id"],
                    ["v", "pos"])
     got = {r["id"]: (r["next_v"], r["next_pos"]) for r in got.collect()}
     expected = {}
@@ -39,24 +37,23 @@ def test_next_row_matches_brute_force(spark):
 def test_next_row_drops_exact_repeats(spark):
     rows = [(1, 5, 1, 10), (1, 5, 1, 10), (1, 7, 2, 11), (2, 1, 3, 12)]
     df = spark.createDataFrame(rows, "k long, pos long, v long, id long")
-    got = next_row(with_bucket(df, "k", F.col("pos"), target_rows=1), "k", ["pos", "id"], ["v"],
+    got = next_row(with_bucket(df, "k", "pos", 4), "k", ["pos", "id"], ["v"],
                    dedupe=True)
     assert sorted((r["id"], r["next_v"]) for r in got.collect()) == [(10, 2), (11, None), (12, None)]
 
 
-def test_buckets_narrow_only_for_busy_keys(spark):
-    rows = [(1, p) for p in range(1000)] + [(2, p) for p in range(0, 1000, 100)]
-    df = spark.createDataFrame(rows, "k long, pos long")
-    buckets = with_bucket(df, "k", F.col("pos"), target_rows=100).groupBy("k").agg(
-        F.countDistinct("_bucket").alias("n"), F.max(F.col("_bucket")).alias("top"))
-    got = {r["k"]: r["n"] for r in buckets.collect()}
-    assert got[2] == 1 and 8 <= got[1] <= 12
+def test_stray_dates_do_not_fill_a_bucket(spark):
+    """A busy key whose first and last rows lie decades away from the others."""
+    rows = [(1, 0), (1, 2_000_000_000)] + [(1, 1_700_000_000 + p) for p in range(3000)] + [(2, 5)]
+    buckets = (with_bucket(spark.createDataFrame(rows, "k long, pos long"), "k", "pos", 10)
+               .groupBy("_bucket").count().collect())
+    assert len(buckets) >= 9 and max(r["count"] for r in buckets) < 1000
 
 
 def test_running_max_matches_brute_force(spark):
     rows = random_rows(2)
     df = spark.createDataFrame(rows, "k long, pos long, v long")
-    got = running_max_before(with_bucket(df, "k", F.col("pos"), target_rows=25),
+    got = running_max_before(with_bucket(df, "k", "pos", 20),
                              "k", "pos", "v", "m")
     got = sorted((r["k"], r["pos"], r["v"], r["m"]) for r in got.collect())
     expected = []
@@ -66,6 +63,14 @@ def test_running_max_matches_brute_force(spark):
     assert got == sorted(expected)
 
 
+def test_running_sum_crosses_buckets(spark):
+    rows = [(k, p, (p * 7 + k) % 5 - 2) for k, n in ((1, 300), (2, 10)) for p in range(n)]
+    got = running_sum(with_bucket(spark.createDataFrame(rows, "k long, pos long, v long"),
+                                  "k", "pos", 12), "k", "pos", "v", "s").collect()
+    assert {(r["k"], r["pos"]): r["s"] for r in got} == {
+        (k, p): sum(v for kk, pp, v in rows if kk == k and pp <= p) for k, p, _ in rows}
+
+
 def test_rank_within_matches_brute_force(spark):
     import random as _random
 

@@ -56,6 +56,12 @@ def epoch_seconds(ts: Column | str) -> Column:
             + F.minute(ts) * 60 + F.second(ts)).cast("long")
 
 
+def exact_seconds(ts: Column | str) -> Column:
+    """Seconds since 1970-01-01 00:00 with their fraction, as DECIMAL."""
+    ts = _col(ts)
+    return (epoch_seconds(ts) - F.second(ts)).cast("decimal(20,6)") + F.extract(F.lit("SECOND"), ts)
+
+
 def from_epoch_seconds(seconds: Column | str) -> Column:
     """The zone-free timestamp ``seconds`` after 1970-01-01 00:00."""
     seconds = _col(seconds)

@@ -166,15 +166,14 @@ def late_arrivals(t: Tables, as_of: dt.datetime | str, tolerance_seconds: int =
     timestamp (not after ``as_of``) among the device's rows with smaller eid;
     the row is late when stamped more than ``tolerance_seconds`` before it.
     (eid, dev_id, created_at, lateness_seconds, month_year).  The running
-    maximum is computed per eid bucket and stitched across buckets, and
-    buckets narrow for a device with many events, so such a device is still
-    split over many tasks.  Exact repeats share their high-water mark, so
+    maximum is computed per range of (device, eid) and stitched across ranges, so
+    a device with many events is split over many tasks.  Exact repeats share their high-water mark, so
     they are removed only from the (small) set of late rows.
     """
     rows = (t.device_events.where(F.col("dev_id").isNotNull() & F.col("created_at").isNotNull())
             .select("eid", "dev_id", "created_at")
             .withColumn("_capped", F.when(F.col("created_at") <= ntz(as_of), F.col("created_at"))))
-    marked = running_max_before(with_bucket(rows, "dev_id", F.col("eid")),
+    marked = running_max_before(with_bucket(rows, "dev_id", "eid"),
                                 "dev_id", "eid", "_capped", "_hwm")
     lateness = whole_seconds_between("_hwm", "created_at")
     return (marked.where(lateness > tolerance_seconds)

@@ -1,10 +1,10 @@
 """Ordered computations per key that stay parallel when one key is huge.
 
 A window partitioned only by a key sends every row of that key to one task.
-One device can send a large share of all events, so the helpers here split
-each key's rows into buckets along the ordering column, do the ordered work
-inside each (key, bucket) with a window, and stitch the buckets together with
-a second, much smaller window over one summary row per (key, bucket).
+One device can send a large share of all events, so the helpers here range
+partition all rows by key and order, do the ordered work inside each
+partition with a window, and stitch the partitions together with a second,
+much smaller window over one summary row per key and partition.
 """
 
 from __future__ import annotations
@@ -14,33 +14,22 @@ from pyspark.sql import functions as F
 
 from wattline.session import checkpointed
 
-# Rows a key may put into one (key, bucket) task before its buckets narrow.
-BUCKET_ROWS = 1_000_000
 
+def _partitions(df: DataFrame, partitions: int | None) -> int:
+    return partitions or max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
-def with_bucket(df: DataFrame, key: str, position: Column,
-                target_rows: int | None = None) -> DataFrame:
-    """Add ``_bucket`` = floor(position / width) with a width chosen per key.
 
-    A key with at most ``target_rows`` rows keeps all of them in one bucket.
-    A key with more gets buckets narrow enough to hold about ``target_rows``
-    rows each, so no task receives a large share of it.  Only such hot keys
-    need a width, and there are at most (rows / ``target_rows``) of them, so
-    their widths are broadcast and the rows themselves are not shuffled for it.
+def with_bucket(df: DataFrame, key: str, position: Column | str,
+                partitions: int | None = None) -> DataFrame:
+    """Add ``_bucket``, the range partition of a row by (key, position).
+
+    Partitions hold about equal numbers of rows, however many a key has and
+    however its positions are spread.  Rows equal in both share a bucket, and a
+    key's buckets rise along ``position``.  The result is checkpointed, so that
+    all later passes see the same buckets and none reads the input again.
     """
-    target_rows = target_rows or BUCKET_ROWS
-    df = df.withColumn("_pos", position.cast("long"))
-    hot = (df.groupBy(key)
-           .agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_lo"),
-                F.max("_pos").alias("_hi"))
-           .where(F.col("_n") > target_rows))
-    width = F.greatest(F.lit(1), F.floor(
-        (F.col("_hi") - F.col("_lo") + 1) * F.lit(target_rows) / F.col("_n"))).cast("long")
-    widths = F.broadcast(hot.select(key, width.alias("_width")))
-    return (df.join(widths, key, "left")
-            .withColumn("_bucket", F.when(F.col("_width").isNull(), F.lit(0))
-                        .otherwise(F.floor(F.col("_pos") / F.col("_width"))))
-            .drop("_pos", "_width"))
+    ranged = df.repartitionByRange(_partitions(df, partitions), F.col(key), position)
+    return checkpointed(ranged.withColumn("_bucket", F.spark_partition_id()))
 
 
 def next_row(df: DataFrame, key: str, order: list[str], carry: list[str],
@@ -98,6 +87,23 @@ def running_max_before(df: DataFrame, key: str, order: str, value: str, out: str
         "_bucket", "_within", "_prior")
 
 
+def running_sum(df: DataFrame, key: str, order: str, value: str, out: str) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over the key's rows up to this one in ``order``.
+
+    ``df`` carries a ``_bucket`` column (see ``with_bucket``), which is kept;
+    ``order`` is unique within a key.
+    """
+    upto = (Window.partitionBy(key, "_bucket").orderBy(order)
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    earlier = (Window.partitionBy(key).orderBy("_bucket")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    before = (df.groupBy(key, "_bucket").agg(F.sum(value).alias("_sum"))
+              .select(key, "_bucket", F.coalesce(F.sum("_sum").over(earlier), F.lit(0))
+                      .alias("_before")))
+    return (df.withColumn("_within", F.sum(value).over(upto)).join(before, [key, "_bucket"])
+            .withColumn(out, F.col("_before") + F.col("_within")).drop("_before", "_within"))
+
+
 def dense_sequence(df: DataFrame, order: str, start: DataFrame, out: str,
                    partitions: int | None = None) -> DataFrame:
     """Number rows 1, 2, ... in ``order`` (unique, non-NULL) and add a start value.
@@ -110,7 +116,7 @@ def dense_sequence(df: DataFrame, order: str, start: DataFrame, out: str,
     passes see identical partitions even if an executor is lost and a stage is
     recomputed.
     """
-    n = partitions or max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    n = _partitions(df, partitions)
     ranged = checkpointed(df.repartitionByRange(n, order)
                           .withColumn("_pid", F.spark_partition_id()))
     local = ranged.withColumn(
@@ -141,8 +147,7 @@ def rank_within(df: DataFrame, group: str, order: str, descending: bool = False,
     share a partition, so ties never straddle a boundary.  ``order`` must not
     be NULL.
     """
-    spark = df.sparkSession
-    n = partitions or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    n = _partitions(df, partitions)
     direction = F.col(order).desc() if descending else F.col(order).asc()
     ranged = checkpointed(df.repartitionByRange(n, F.col(group), direction)
                           .withColumn("_pid", F.spark_partition_id()))

@@ -2,10 +2,9 @@
 
 A device's distinct switch (or door) messages are put in (created_at, eid,
 label) order; each 'on' message opens a period that the very next message closes if
-it is the matching 'off'.  The next message is found per (device, time bucket)
-with a window and stitched across buckets with one summary row per bucket (see
-``sequences.next_row``); buckets narrow for a device with many messages, so
-such a device is still processed in many tasks.
+it is the matching 'off'.  The next message is found within ranges of (device,
+time) with a window and stitched across ranges with one summary row each (see
+``sequences.next_row``), so a device with many messages spans many tasks.
 """
 
 from __future__ import annotations
@@ -23,8 +22,8 @@ from wattline.functions.labels import (
     is_energy_use,
     is_label,
 )
-from wattline.functions.time import epoch_seconds, month_year, ntz, whole_seconds_between
-from wattline.operators.sequences import next_row, with_bucket
+from wattline.functions.time import exact_seconds, month_year, ntz, whole_seconds_between
+from wattline.operators.sequences import next_row, running_sum, with_bucket
 from wattline.sources.parquet import Tables
 
 
@@ -36,7 +35,7 @@ def _periods(t: Tables, opening: str, closing: str) -> DataFrame:
             .withColumn("_close", is_label("label", closing))
             .where(F.col("_open") | F.col("_close"))
             .select("eid", "dev_id", "label", "created_at", "_open"))
-    bucketed = with_bucket(rows, "dev_id", epoch_seconds("created_at"))
+    bucketed = with_bucket(rows, "dev_id", "created_at")
     stitched = next_row(bucketed, "dev_id", ["created_at", "eid", "label"], ["_open", "created_at"],
                         dedupe=True)
     closed = F.col("next__open").isNotNull() & ~F.col("next__open")
@@ -87,6 +86,36 @@ def device_runtime_monthly(t: Tables) -> DataFrame:
                     F.col("on_seconds").cast("bigint").alias("on_seconds")))
 
 
+def peak_concurrent_devices(t: Tables) -> DataFrame:
+    """The most devices ever running at one moment in each home, to size its supply.
+
+    (lid, peak_devices, peak_start, peak_seconds): the largest number of devices in
+    an on-period at once, when that many first ran, and for how long in all, in
+    whole seconds.  Periods without an end or length do not count, and a device
+    switched off as another is switched on does not overlap with it.
+
+    Each period adds one device at its start and takes it away at its end.
+    These changes are summed along each home's time over range partitions, so a
+    home with very many switches spans many tasks.
+    """
+    places = (t.devices.select("dev_id", "lid").distinct()
+              .join(t.service_locations.select("lid"), "lid", "left_semi"))
+    runs = device_on_sessions(t).where(F.col("off_at") > F.col("on_at")).join(places, "dev_id")
+    changes = (runs.select("lid", F.explode(F.array(
+        F.struct(F.col("on_at").alias("moment"), F.lit(1).alias("change")),
+        F.struct(F.col("off_at").alias("moment"), F.lit(-1).alias("change")))).alias("c"))
+        .groupBy("lid", "c.moment").agg(F.sum("c.change").alias("change")))
+    running = running_sum(with_bucket(changes, "lid", "moment"), "lid", "moment", "change", "devices")
+    stretches = next_row(running, "lid", ["moment"], ["moment"])
+    levels = stretches.groupBy("lid", "devices").agg(
+        F.min("moment").alias("first"),
+        F.sum(exact_seconds("next_moment") - exact_seconds("moment")).alias("seconds"))
+    return (levels.groupBy("lid").agg(F.max(F.struct("devices", "first", "seconds")).alias("peak"))
+            .select("lid", F.col("peak.devices").alias("peak_devices"),
+                    F.col("peak.first").alias("peak_start"),
+                    F.floor("peak.seconds").cast("bigint").alias("peak_seconds")))
+
+
 def inactive_devices(t: Tables, as_of: dt.datetime | str, days: int = 30) -> DataFrame:
     """Devices with no message of any kind in the ``days`` before ``as_of``.
 
@@ -129,7 +158,7 @@ def standby_energy(t: Tables) -> DataFrame:
     before its time, an as-of join.  Readings and switch messages are put in
     one time order per (device, bucket); a window carries the last state
     forward inside each bucket, and one summary row per bucket carries it
-    across buckets.  Buckets narrow for busy devices, so no device lands in one
+    across buckets, which are ranges of (device, time), so no device lands in one
     task.  Sums skip NULL readings; a state without readings in a month is NULL.
     """
     states = switch_states(t).select(
@@ -140,7 +169,7 @@ def standby_energy(t: Tables) -> DataFrame:
                        & F.col("created_at").isNotNull())
                 .select("dev_id", "created_at", F.lit(None).cast("boolean").alias("is_on"),
                         F.lit(1).alias("_kind"), "value"))
-    rows = with_bucket(states.unionByName(readings), "dev_id", epoch_seconds("created_at"))
+    rows = with_bucket(states.unionByName(readings), "dev_id", "created_at")
     upto = (Window.partitionBy("dev_id", "_bucket").orderBy("created_at", "_kind")
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     rows = rows.withColumn("_inner", F.last("is_on", ignorenulls=True).over(upto))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wattline.operators import (
     accounts,
     analytics,
+    billing,
     consumption,
     inventory,
     learning,
@@ -32,6 +33,8 @@ from wattline.sources.parquet import load_table_counts, load_tables
 DASHBOARD_AS_OF = dt.datetime(2024, 6, 30)
 # End of the reporting period, for audits of clocks, arrivals and silence.
 PERIOD_END = dt.datetime(2024, 7, 1)
+# First hour of the weekly price forecast.
+FORECAST_START = dt.datetime(2024, 6, 24)
 # Billing start given to locations added by the nightly load.
 LOAD_DATE = dt.date(2024, 7, 1)
 
@@ -129,6 +132,23 @@ def device_monthly_cost(spark: SparkSession, root: str) -> DataFrame:
     return prices.device_monthly_cost(load_tables(spark, root))
 
 
+def cheapest_hour_savings(spark: SparkSession, root: str) -> DataFrame:
+    return prices.cheapest_hour_savings(load_tables(spark, root))
+
+
+def price_forecast(spark: SparkSession, root: str, as_of: dt.datetime = FORECAST_START
+                   ) -> DataFrame:
+    return prices.price_forecast(load_tables(spark, root), as_of)
+
+
+def bill_adjustments(spark: SparkSession, root: str) -> DataFrame:
+    return billing.bill_adjustments(load_tables(spark, root))
+
+
+def peak_concurrent_devices(spark: SparkSession, root: str) -> DataFrame:
+    return sessions.peak_concurrent_devices(load_tables(spark, root))
+
+
 def price_hourly_profile(spark: SparkSession, root: str) -> DataFrame:
     return prices.price_hourly_profile(load_tables(spark, root))
 
