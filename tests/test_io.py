@@ -45,8 +45,19 @@ def test_write_round_trip_and_refusal(spark):
     folder = os.path.join(tempfile.mkdtemp(prefix="wattline-io-"), "tables")
     counts = dict((r["table_name"], r["row_count"]) for r in write_tables(t, folder).collect())
     assert counts["device_events"] == 18 and counts["hourly_prices"] == 9
+    months = {m[len("month="):] for m in os.listdir(f"{folder}/device_events.parquet") if "=" in m}
+    stored = {r[0] and r[0].strftime("%Y-%m") for r in t.device_events.select("created_at").collect()}
+    assert months == {m or "__HIVE_DEFAULT_PARTITION__" for m in stored}
     again = load_tables(spark, folder)
     for name in STORED_TABLES:
         assert sorted(again[name].collect()) == sorted(t[name].collect())
     with pytest.raises(FileExistsError):
         write_tables(t, folder)
+
+
+def test_empty_tables_are_written_and_counted(spark):
+    t = seed_tables(spark)
+    t = t.replace(device_events=t.device_events.limit(0), customers=t.customers.where("false"))
+    folder = os.path.join(tempfile.mkdtemp(prefix="wattline-io-"), "tables")
+    counts = dict(tuple(r) for r in write_tables(t, folder).collect())
+    assert counts["device_events"] == counts["customers"] == 0 < counts["devices"]

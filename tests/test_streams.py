@@ -14,6 +14,7 @@ from wattline.sources.schemas import SCHEMAS
 from wattline.streaming import consumption as streams
 from wattline.streaming import ingest
 from wattline.streaming.sinks import commit_batch, read_batches
+from wattline.streaming.status import read_device_status, start_device_status
 
 T = dt.datetime
 
@@ -72,6 +73,40 @@ def test_ingest_settles_repeated_ids_by_upload_order(spark):
     assert reasons == {1: ["value:number"], 4: ["eid:exists"], 5: ["eid:exists"]}
 
 
+def test_reject_reasons_do_not_depend_on_batches(spark):
+    t, schema = seed_tables(spark), SCHEMAS["meter_uploads"]
+    uploads = [(1, 900, 1, "energy use", "3", "2024-06-01 10:00:00"),
+               (2, 900, 1, "energy use", "bad", "2024-06-01 10:00:00"),
+               (3, None, 1, "energy use", "1", "2024-06-01 10:00:00"),
+               (4, 900, 1, "energy use", "4", "2024-06-01 10:00:00")]
+    results = []
+    for size in (4, 1):
+        base = tempfile.mkdtemp(prefix="wattline-batches-")
+        for i in range(0, 4, size):
+            spark.createDataFrame(uploads[i:i + size], schema).coalesce(1).write.parquet(
+                f"{base}/landing/{i}")
+            ingest.start_ingest(t, stream_of(spark, "meter_uploads", f"{base}/landing"),
+                                f"{base}/out", f"{base}/cp").awaitTermination()
+        results.append(dict(rows_of(ingest.read_rejected(spark, f"{base}/out"), "upload_id", "reasons")))
+    assert results[0] == results[1] == {
+        2: ["eid:exists", "value:number"], 3: ["eid:required"], 4: ["eid:exists"]}
+
+
+def test_device_status_ignores_late_and_repeated_rows(spark):
+    base = tempfile.mkdtemp(prefix="wattline-status-")
+    rows = [(1, 1, "switched on", D(0), T(2024, 1, 2)), (2, 1, "door opened", D(0), T(2024, 1, 1)),
+            (3, 1, "Switched Off", D(0), T(2024, 1, 1)), (1, 1, "switched on", D(0), T(2024, 1, 2)),
+            (4, 2, "energy use", D(5), T(2024, 1, 3)), (5, 2, "switched on", D(0), T(2031, 1, 1)),
+            (6, 1, "door closed", D(0), T(2024, 1, 1))]
+    for i in range(0, len(rows), 3):
+        frame(spark, "device_events", rows[i:i + 3]).coalesce(1).write.parquet(f"{base}/landing/{i}")
+        start_device_status(stream_of(spark, "device_events", f"{base}/landing"), f"{base}/out",
+                            f"{base}/cp", T(2024, 7, 1)).awaitTermination()
+    assert rows_of(read_device_status(spark, f"{base}/out")) == [
+        (1, True, T(2024, 1, 2), False, T(2024, 1, 1), T(2024, 1, 2)),
+        (2, None, None, None, None, T(2024, 1, 3))]
+
+
 def test_trailing_alerts_raised_once(spark):
     base = tempfile.mkdtemp(prefix="wattline-alerts-")
     rows = [(1, 1, "energy use", D(30), T(2024, 1, 1, 10)),

@@ -60,7 +60,8 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     if identity not in _CHECKED:
         check_schema(name, spark.read.parquet(path).schema, declared)
         _CHECKED.add(identity)
-    return spark.read.schema(declared).parquet(path)
+    # A table split into folders by month has the month as a further column.
+    return spark.read.schema(declared).parquet(path).select(*declared.names)
 
 
 class Tables:

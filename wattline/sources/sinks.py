@@ -14,10 +14,11 @@ import json
 import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from wattline.sources.parquet import Tables, table_counts, table_path
+from wattline.functions.time import month_year
+from wattline.sources.parquet import Tables, table_path
 from wattline.sources.schemas import STORED_TABLES
 
 
@@ -99,24 +100,31 @@ def write_tables(t: Tables, path: str, names: Iterable[str] = STORED_TABLES) ->
     """Write tables durably under a new folder ``path`` and report rows written.
 
     Each table goes to ``path/<name>.parquet``, readable by ``load_tables``.
-    Events are sorted by (dev_id, created_at) inside each file, so per-device
-    and time filters skip row groups by their min/max statistics.  The folder
-    is marked complete only after every table is written; a reader should
-    switch to it only then.  Returns (table_name, row_count) from the written
-    files.
+    Events lie in one folder per calendar month of created_at, those without a
+    time in their own, and are sorted by (dev_id, created_at) inside each file,
+    so per-device and time filters skip row groups by their min/max statistics.
+    The folder is marked complete only after every table is written; a reader
+    should switch to it only then.  Returns (table_name, row_count), counted
+    during the write.
     """
     spark = t.spark
     names = list(names)
     if exists(spark, path):
         raise FileExistsError(f"{path} exists; tables are always written to a new folder")
+    counts = []
     for name in names:
-        df = t[name]
+        written = Observation()
+        df = t[name].observe(written, F.count(F.lit(1)).alias("rows"))
+        target = table_path(path, name)
         if name == "device_events":
-            df = df.sortWithinPartitions("dev_id", "created_at")
-        write_parquet(df, table_path(path, name))
+            (df.withColumn("month", month_year("created_at"))
+             .sortWithinPartitions("month", "dev_id", "created_at")
+             .write.mode("errorifexists").partitionBy("month").parquet(target))
+        else:
+            write_parquet(df, target)
+        counts.append((name, written.get["rows"]))
     write_marker(spark, f"{path}/_TABLES_COMPLETE", json.dumps(names))
-    written = Tables(spark, path)
-    return table_counts(written, names)
+    return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
 def count_rows(spark: SparkSession, outputs: dict[str, str]) -> DataFrame:

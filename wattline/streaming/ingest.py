@@ -3,14 +3,15 @@
 Uploads stream in; each micro-batch is checked by the bulk-load rules, with one
 difference for repeated event ids: an id is taken when it is already stored or
 was accepted from an earlier upload, and otherwise the first valid upload that
-carries it (lowest upload_id) is accepted.  Accepted rows and rejects are
+carries it (lowest upload_id) is accepted.  Every later upload of that id is refused
+for it, valid or not, in the same batch or another.  Accepted rows and rejects are
 committed per batch id, so a restart from the checkpoint replays nothing twice.
 The accepted folder is the append log of device_events.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -39,9 +40,11 @@ def check_batch(t: Tables, uploads: DataFrame, accepted_before: DataFrame) -> Da
         *format_errors())
     checked = checked.withColumn("_own", own)
     valid = (F.size("_own") == 0) & ~F.coalesce("_taken", F.lit(False))
-    first_valid = F.min(F.when(valid, F.col("upload_id"))).over(Window.partitionBy("eid"))
-    loses = valid & (F.col("upload_id") != first_valid)
-    exists = F.coalesce("_taken", F.lit(False)) | F.coalesce(loses, F.lit(False))
+    first_valid = (checked.where(valid & F.col("eid").isNotNull())
+                   .groupBy("eid").agg(F.min("upload_id").alias("_first")))
+    checked = checked.join(first_valid, "eid", "left")
+    later = F.coalesce(F.col("upload_id") > F.col("_first"), F.lit(False))
+    exists = F.coalesce("_taken", F.lit(False)) | later
     return checked.withColumn("reasons", error_list(
         (F.col("eid").isNull(), "eid:required"),
         (F.col("eid").isNotNull() & exists, "eid:exists"),
