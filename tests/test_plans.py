@@ -4,11 +4,13 @@ and no plan evaluates Python per row."""
 from __future__ import annotations
 
 import datetime as dt
+import inspect
 import os
 
 import pytest
 
 from wattline.operators import consumption, prices
+from wattline.plans import jobs
 from wattline.sources.parquet import load_tables
 
 
@@ -49,20 +51,16 @@ def test_only_the_catalogue_is_hinted_for_broadcast(tables):
     assert logical.count("ResolvedHint (strategy=broadcast)") == 1
 
 
-READ_ONLY_JOBS = [
-    name for name in dir(__import__("wattline.plans.jobs", fromlist=["jobs"]))
-    if not name.startswith("_") and name not in {
-        "DASHBOARD_AS_OF", "PERIOD_END", "LOAD_DATE", "DataFrame", "SparkSession", "annotations",
-        "dt", "accounts", "analytics", "consumption", "inventory", "learning", "prices", "quality",
-        "requests", "series", "sessions", "uploads", "load_table_counts", "load_tables",
+# Every report job but those that learn or iterate, which run when they are called.
+READ_ONLY_JOBS = sorted(
+    name for name, job in vars(jobs).items()
+    if inspect.isfunction(job) and job.__module__ == jobs.__name__ and name not in {
         "location_load_clusters", "forecast_location_monthly", "classify_device_type",
-        "account_clusters"}
-]
+        "account_clusters"})
 
 
 @pytest.mark.parametrize("name", READ_ONLY_JOBS)
 def test_job_plan_has_no_red_flags(spark, name):
-    from wattline.plans import jobs
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     text = plan(getattr(jobs, name)(spark, root))
     for flag in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
