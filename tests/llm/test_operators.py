@@ -284,6 +284,14 @@ def test_wrapped_secrets_are_found_and_masked(wrap, depth):
     assert secrets.redact_text(text, spans) == "é before [secret] after"
 
 
+@pytest.mark.parametrize("hidden", [
+    'token = "my%56alue-xyz-123', r'token = "my\u0056alue-xyz-123', 'tok%65n = "my\\x56alue-xyz-123'])
+def test_secrets_escaped_in_part_are_masked_whole(hidden):
+    # Made-up credentials; blanks part the name from the value.
+    text = f'é 5%20 before {hidden}" after'
+    assert secrets.redact_text(text, secrets.scan_text(text)) == 'é 5%20 before [secret]" after'
+
+
 def test_secret_scan_of_odd_rows(docs, empty):
     assert secrets.scan_secrets(docs).where("size(spans) = 0").count() == docs.count()
     assert secrets.redact_secrets(docs).exceptAll(docs).count() == 0

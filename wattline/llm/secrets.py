@@ -20,10 +20,9 @@ ASSIGN = re.compile(r"""(?ai:(password|passwd|secret|token|api_?key))["']?\x20*[
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 
-# Words that hold an encoded part, and the parts themselves.
-URL = re.compile(r"%[0-9A-Fa-f]{2}")
-URL_BYTES = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
-ESCAPE = re.compile(r"\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}")
+# Escaped characters, of URLs and of Unicode, and encoded parts.
+ESCAPES = (re.compile(r"%([0-9A-Fa-f]{2})"),
+           re.compile(r"\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})"))
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 
 # Bytes that one compressed part may unpack to; a longer one is left packed.
@@ -60,32 +59,18 @@ def matches(text: str) -> Iterator[tuple[str, int, int]]:
             yield kind, m.start(), m.end()
 
 
-def _word_around(text: str, at: int) -> tuple[int, int]:
-    """The run of non-blank characters around a place, blanks being space and line ends."""
-    start = max(text.rfind(" ", 0, at), text.rfind("\n", 0, at)) + 1
-    ends = [e for e in (text.find(" ", at), text.find("\n", at)) if e >= 0]
-    return start, min(ends, default=len(text))
+def _unescape(text: str, pattern: re.Pattern) -> tuple[str, np.ndarray, np.ndarray]:
+    """A text with its escapes decoded, and where each character came from.
 
-
-def _unescape(word: str, pattern: re.Pattern, decode) -> tuple[str, np.ndarray, np.ndarray]:
-    """A word with its escapes decoded, and where each character came from."""
-    text, starts, ends, at = [], [], [], 0
-    for m in [*pattern.finditer(word), None]:
-        plain_end = m.start() if m else len(word)
-        text.append(word[at:plain_end])
-        starts += range(at, plain_end)
-        ends += range(at + 1, plain_end + 1)
-        if m:
-            decoded = decode(m.group())
-            text.append(decoded)
-            starts += [m.start()] * len(decoded)
-            ends += [m.end()] * len(decoded)
-            at = m.end()
-    return "".join(text), np.array(starts, "i8"), np.array(ends, "i8")
-
-
-def _url_text(part: str) -> str:
-    return bytes.fromhex(part.replace("%", "")).decode("utf-8", "replace")
+    Every escaped byte gives one character, which is right for ASCII; secrets
+    are made of nothing else.
+    """
+    first = np.ones(len(text), bool)
+    for m in pattern.finditer(text):
+        first[m.start() + 1:m.end()] = False
+    starts = np.flatnonzero(first)
+    return (pattern.sub(lambda m: chr(int(m[m.lastindex], 16)), text),
+            starts, np.append(starts[1:], len(text)))
 
 
 def _unpack(data: bytes) -> bytes:
@@ -120,14 +105,13 @@ def _base64_text(run: str) -> tuple[str, bool] | None:
 
 
 def layers_in(text: str) -> Iterator[tuple[int, str, np.ndarray, np.ndarray]]:
-    """The encoded parts of a text: place, decoded text, and each character's origin there."""
-    for pattern, unit, decode in ((URL, URL_BYTES, _url_text),
-                                  (ESCAPE, ESCAPE, lambda part: chr(int(part[2:], 16)))):
-        found = pattern.search(text)
-        while found:
-            start, end = _word_around(text, found.start())
-            yield start, *_unescape(text[start:end], unit, decode)
-            found = pattern.search(text, end)
+    """The encoded parts of a text: place, decoded text, and each character's origin there.
+
+    Escapes are decoded within the whole text, as a secret may be escaped in part.
+    """
+    for pattern in ESCAPES:
+        if pattern.search(text):
+            yield 0, *_unescape(text, pattern)
     for m in BASE64.finditer(text):
         if decoded := _base64_text(m.group()):
             plain, packed = decoded
@@ -148,20 +132,25 @@ def scan_text(text: str) -> list[Span]:
     Plain matches come from the text itself.  A worklist then unwraps every
     encoded part (URL escapes, Unicode escapes, base64, compressed base64),
     scans it, and looks for further parts inside, until none is left.  A part
-    that decodes to a text already seen at its place ends there, so cycles end.
-    Each match is mapped back to the code points that encode it.
+    that decodes to a text already seen at its place, under no more layers, ends
+    there, so cycles end.  Each match is mapped back to the code points that
+    encode it.
     """
-    spans = {found: 0 for found in matches(text)}
-    work = [Layer(decoded, starts + at, ends + at, 1)
-            for at, decoded, starts, ends in layers_in(text)]
-    seen = set()
+    places = np.arange(len(text) + 1)
+    work = [Layer(text, places[:-1], places[1:], 0)]
+    spans: dict[tuple[str, int, int], int] = {}
+    seen: dict[tuple[str, int], int] = {}
     while work:
         layer = work.pop()
-        if not layer.text or (key := (layer.text, int(layer.starts[0]))) in seen:
+        if not layer.text:
+            continue
+        key = layer.text, int(layer.starts[0])
+        if seen.get(key, layer.depth + 1) <= layer.depth:
             continue
-        seen.add(key)
+        seen[key] = layer.depth
         for kind, a, b in matches(layer.text):
-            spans.setdefault((kind, int(layer.starts[a]), int(layer.ends[b - 1])), layer.depth)
+            found = kind, int(layer.starts[a]), int(layer.ends[b - 1])
+            spans[found] = min(layer.depth, spans.get(found, layer.depth))
         for at, decoded, starts, ends in layers_in(layer.text):
             if len(decoded):
                 work.append(Layer(decoded, layer.starts[at + starts], layer.ends[at + ends - 1],
