@@ -292,6 +292,30 @@ def test_secrets_escaped_in_part_are_masked_whole(hidden):
     assert secrets.redact_text(text, secrets.scan_text(text)) == 'é 5%20 before [secret]" after'
 
 
+def packed(data: bytes) -> str:
+    return base64.b64encode(zlib.compress(data)).decode()
+
+
+def wrapped(text: str, width: int = 20) -> str:
+    return "\n  ".join(text[i:i + width] for i in range(0, len(text), width))
+
+
+# Made-up credentials in layers of encoding.
+@pytest.mark.parametrize("hidden", [
+    packed(b"some text, " * 2_000_000 + b"password=madeup-value-123"),
+    base64.b64encode("\u00a0password=madeup-value-123".encode()).decode(),
+    wrapped(packed(b"(password=madeup-value-123)")),
+    wrapped(base64.b64encode(b"one, two, three, password=madeup-value-123, four").decode())])
+def test_large_unprintable_and_wrapped_layers_are_read(hidden):
+    text = f"Attached,\nfile\n{hidden}\nas promised."
+    spans = secrets.scan_text(text)
+    assert {(s.kind, s.depth) for s in spans} == {("assign", 1)}
+    start, end = text.index(hidden), text.index(hidden) + len(hidden)
+    assert any(start <= s.start < s.end <= end for s in spans)
+    masked = secrets.redact_text(text, spans)
+    assert masked.startswith("Attached,\nfile\n") and masked.endswith(" promised.")
+
+
 def test_secret_scan_of_odd_rows(docs, empty):
     assert secrets.scan_secrets(docs).where("size(spans) = 0").count() == docs.count()
     assert secrets.redact_secrets(docs).exceptAll(docs).count() == 0

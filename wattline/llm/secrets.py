@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import base64
 import binascii
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import accumulate, chain
 from typing import NamedTuple
 
 import numpy as np
@@ -23,10 +23,18 @@ HEX = re.compile(r"[0-9a-f]{16,}")
 # Escaped characters, of URLs and of Unicode, and encoded parts.
 ESCAPES = (re.compile(r"%([0-9A-Fa-f]{2})"),
            re.compile(r"\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})"))
-BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
-
-# Bytes that one compressed part may unpack to; a longer one is left packed.
-LARGEST_LAYER = 16 * 2**20
+# Base64 in one line, and wrapped over several, which may be indented.
+_RUN, _WRAP = "[A-Za-z0-9+/_-]", r"[ \t\r]*+\n[ \t]*+"
+BASE64 = (re.compile(_RUN + "{16,}={0,2}"),
+          re.compile(rf"(?<!{_RUN}){_RUN}++(?:{_WRAP}{_RUN}++)++={{0,2}}"))
+# How zlib and gzip data begin, as bytes and in base64.
+PACKED = (b"\x1f\x8b", b"x\x01", b"x\x5e", b"x\x9c", b"x\xda")
+PACKED_BASE64 = ("H4s", "eA", "eF", "eJ", "eN")
+
+# Bytes that are unpacked at once.
+PIECE = 2**20
+# Text up to the last character that no secret and no encoded part can hold.
+WHOLE_PARTS = re.compile(r"""(?s:.*)[^A-Za-z0-9+/_.=%\\"':\x20\t\r\n-]""")
 
 SPANS = "array<struct<kind:string,start:int,end:int,depth:int>>"
 
@@ -73,57 +81,120 @@ def _unescape(text: str, pattern: re.Pattern) -> tuple[str, np.ndarray, np.ndarr
             starts, np.append(starts[1:], len(text)))
 
 
-def _unpack(data: bytes) -> bytes:
-    """Bytes with all layers of zlib or gzip compression taken off."""
-    seen = set()
-    while data[:2] in (b"\x1f\x8b", b"x\x01", b"x\x5e", b"x\x9c", b"x\xda") and data not in seen:
-        seen.add(data)
-        unpacker = zlib.decompressobj(47)
-        try:
-            unpacked = unpacker.decompress(data, LARGEST_LAYER)
-        except zlib.error:
-            break
-        if not unpacker.eof:
-            break
-        data = unpacked
-    return data
-
-
-def _base64_text(run: str) -> tuple[str, bool] | None:
-    """The text in a base64 run, and whether it was compressed; None if it holds none."""
-    bare = run.rstrip("=").replace("-", "+").replace("_", "/")
-    if len(bare) % 4 == 1:
-        return None
-    try:
-        data = base64.b64decode(bare + "=" * (-len(bare) % 4), validate=True)
-        plain = _unpack(data)
-        text = plain.decode("utf-8")
-    except (binascii.Error, UnicodeDecodeError):
-        return None
-    readable = text.replace("\n", "").replace("\r", "").replace("\t", "")
-    return (text, plain is not data) if readable.isprintable() else None
-
-
-def layers_in(text: str) -> Iterator[tuple[int, str, np.ndarray, np.ndarray]]:
-    """The encoded parts of a text: place, decoded text, and each character's origin there.
+def _inflate(pieces: Iterable[bytes], unused: list[bytes]) -> Iterator[bytes]:
+    """Compressed bytes unpacked, up to their end or first fault; ``unused`` gets what follows."""
+    unpacker = zlib.decompressobj(47)
+    for piece in pieces:
+        plain = b""
+        while piece or len(plain) == PIECE:
+            try:
+                plain = unpacker.decompress(piece, PIECE)
+            except zlib.error:
+                return
+            if plain:
+                yield plain
+            piece = unpacker.unconsumed_tail
+            if unpacker.eof:
+                piece = unpacker.unused_data
+                if piece[:2] != PACKED[0]:
+                    unused.append(piece)
+                    return
+                # Gzip files may be joined.
+                unpacker, plain = zlib.decompressobj(47), b""
+
+
+def _unpack(data: bytes) -> Iterator[bytes]:
+    """Compressed bytes, piece by piece, with all layers of compression taken off."""
+    pieces, seen = _inflate([data], []), {data[:PIECE]}
+    while True:
+        first = next(pieces, b"")
+        while len(first) < 2 and (more := next(pieces, b"")):
+            first += more
+        pieces = chain([first], pieces)
+        if first[:2] not in PACKED or first in seen or not any(_inflate([first], [])):
+            return pieces
+        seen.add(first)
+        pieces = _inflate(pieces, [])
+
+
+def _texts(pieces: Iterable[bytes]) -> Iterator[str]:
+    """Bytes as texts that end where no secret and no encoded part goes on."""
+    kept: list[str] = []
+    for piece in pieces:
+        text = piece.decode("latin-1")
+        if whole := WHOLE_PARTS.match(text):
+            yield "".join([*kept, whole.group()])
+            kept, text = [], text[whole.end():]
+        kept.append(text)
+    yield "".join(kept)
+
+
+def _base64_layers(m: re.Match) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
+    """The texts in a base64 part, as from ``layers_in``.
+
+    Lines before or after wrapped base64 may look like it.  So its lines are
+    decoded from the first one on and again from each that begins at another of
+    the four places in a group of characters: one of these texts holds the
+    encoded one.  Compressed data are unpacked from the line where they begin.
+    """
+    lines = m.group().rstrip("=").split()
+    run = "".join(lines).replace("-", "+").replace("_", "/")
+    if len(run) < 16:
+        return
+    places, tried = None, set()
+    for start in accumulate(map(len, lines[:-1]), initial=0):
+        packed = run.startswith(PACKED_BASE64, start)
+        if start % 4 in tried and not packed:
+            continue
+        size = len(run) - start
+        size -= size % 4 == 1
+        data = binascii.a2b_base64(run[start:start + size] + "=" * (-size % 4))
+        packed = packed and data[:2] in PACKED
+        text = "" if start % 4 in tried else data.decode("latin-1")
+        tried.add(start % 4)
+        telling = any(p.search(text) for p in (ASSIGN, ACCESS, HEX, *ESCAPES, *BASE64))
+        if not telling and not packed:
+            continue
+        if places is None:
+            codes = np.frombuffer(m.group().encode(), "u1")
+            places = m.start() + np.flatnonzero((codes > 32) & (codes != ord("=")))
+
+        def end_of(count: np.ndarray | int) -> np.ndarray:
+            """Where the first so many bytes end, padding included."""
+            ends = places[start - (-count * 4 // 3) - 1] + 1
+            return np.where(count == len(data), m.end(), ends)
+
+        if telling:
+            count = np.arange(len(data))
+            yield text, places[start + count * 4 // 3], end_of(count + 1)
+        if packed:
+            unused: list[bytes] = []
+            for _ in _inflate([data], unused):
+                pass
+            end = end_of(len(data) - sum(map(len, unused)))
+            for text in _texts(_unpack(data)):
+                yield (text, np.broadcast_to(places[start], len(text)),
+                       np.broadcast_to(end, len(text)))
+
+
+def layers_in(text: str) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
+    """The encoded parts of a text, decoded, and each character's first and last + 1 place there.
 
     Escapes are decoded within the whole text, as a secret may be escaped in part.
     """
     for pattern in ESCAPES:
         if pattern.search(text):
-            yield 0, *_unescape(text, pattern)
-    for m in BASE64.finditer(text):
-        if decoded := _base64_text(m.group()):
-            plain, packed = decoded
-            size = len(m.group())
-            if packed:
-                yield m.start(), plain, np.zeros(len(plain), "i8"), np.full(len(plain), size)
-            else:
-                ends = np.cumsum([len(c.encode()) for c in plain])
-                starts = np.concatenate([[0], ends[:-1]])
-                ends = -(-ends * 4 // 3)
-                ends[-1:] = size
-                yield m.start(), plain, starts * 4 // 3, ends
+            yield _unescape(text, pattern)
+    for pattern in BASE64:
+        for m in pattern.finditer(text):
+            yield from _base64_layers(m)
+
+
+def _inside(layer: Layer) -> Iterator[Layer]:
+    """The layers right below one, with their characters' places in the whole text."""
+    for decoded, starts, ends in layers_in(layer.text):
+        if decoded:
+            yield Layer(decoded, layer.starts[starts], layer.ends[ends - 1], layer.depth + 1)
 
 
 def scan_text(text: str) -> list[Span]:
@@ -137,24 +208,25 @@ def scan_text(text: str) -> list[Span]:
     encode it.
     """
     places = np.arange(len(text) + 1)
-    work = [Layer(text, places[:-1], places[1:], 0)]
+    # Layers are made one by one, so that large unpacked data are never held whole.
+    work = [iter([Layer(text, places[:-1], places[1:], 0)])]
     spans: dict[tuple[str, int, int], int] = {}
-    seen: dict[tuple[str, int], int] = {}
+    seen: dict[tuple[int, int, int], int] = {}
     while work:
-        layer = work.pop()
+        layer = next(work[-1], None)
+        if layer is None:
+            work.pop()
+            continue
         if not layer.text:
             continue
-        key = layer.text, int(layer.starts[0])
+        key = hash(layer.text), len(layer.text), int(layer.starts[0])
         if seen.get(key, layer.depth + 1) <= layer.depth:
             continue
         seen[key] = layer.depth
         for kind, a, b in matches(layer.text):
             found = kind, int(layer.starts[a]), int(layer.ends[b - 1])
             spans[found] = min(layer.depth, spans.get(found, layer.depth))
-        for at, decoded, starts, ends in layers_in(layer.text):
-            if len(decoded):
-                work.append(Layer(decoded, layer.starts[at + starts], layer.ends[at + ends - 1],
-                                  layer.depth + 1))
+        work.append(_inside(layer))
     order = sorted(spans, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
     return [Span(*found, spans[found]) for found in order]
 
