@@ -260,6 +260,12 @@ def test_neighbours_against_brute_force(spark):
     assert neighbours.nearest_neighbours(table.where("false"), F.lit(True)).count() == 0
 
 
+def test_queries_visit_the_same_share_of_any_table():
+    for blocks in (8, 9, 20, 64, 1000):
+        visited = 2 * neighbours.blocks_beside(blocks, 0.1875) + 1
+        assert 0.375 <= visited / blocks < 0.375 + 2 / blocks
+
+
 def test_hilbert_curve_steps_to_neighbours():
     grid = np.stack(np.meshgrid(*[range(8)] * 3), -1).reshape(-1, 3)
     keys = neighbours.hilbert_keys(grid, 3)

@@ -87,8 +87,13 @@ def _nearest(queries: np.ndarray, rows: np.ndarray, first_ids: np.ndarray, k: in
             yield i + j, near[order], exact[order]
 
 
+def blocks_beside(blocks: float, reach: float) -> int:
+    """Blocks to visit on each side of a query's own, so that all span ``2 * reach`` of a curve."""
+    return max(1, int(np.ceil(reach * blocks - 0.5)))
+
+
 def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, curves: int = 8,
-                       reach: float = 0.125) -> DataFrame:
+                       reach: float = 0.1875) -> DataFrame:
     """(query_id, rank, vec_id, score): the nearest rows found for each query row.
 
     ``vectors`` has vec_id and embedding; ``is_query`` selects the queries among
@@ -98,8 +103,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, curves
 
     All vectors are sorted along several Hilbert curves, each through its own
     random projection, by range partitioning.  A query is compared with the rows
-    at most ``reach`` of a curve before or behind it, and the finds of all curves
-    are merged by exact distance.  More reach or curves find more: with the
+    about ``reach`` of a curve before and behind it, the same share of a table of
+    any size, and the finds of all curves are merged by exact distance.  More reach or curves find more: with the
     defaults about 97 % of the true neighbours of directions that have no
     structure at all; clustered vectors need far less reach.
 
@@ -146,7 +151,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, curves
         .repartitionByRange(blocks * curves, F.size("embedding"), "curve", "place", "node")
         .withColumn("block", F.spark_partition_id()))
     made = placed.agg(F.max("block")).first()[0] or 0
-    around = int(np.ceil(reach * (made + 1) / curves))
+    around = blocks_beside((made + 1) / curves, reach)
     visits = (placed.join(asking.select("node").distinct(), "node", "left_semi")
               .select(F.col("node").alias("query"), F.col("curve").alias("on"),
                       F.col("embedding").alias("vector"), F.explode(F.sequence(
