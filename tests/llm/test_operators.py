@@ -266,6 +266,22 @@ def test_queries_visit_the_same_share_of_any_table():
         assert 0.375 <= visited / blocks < 0.375 + 2 / blocks
 
 
+def test_neighbours_in_a_crowd_of_near_copies(spark):
+    rng = np.random.default_rng(8)
+    vectors = rng.normal(size=(900, 16))
+    vectors[:600] = vectors[0] + rng.normal(size=(600, 16)) * 1e-7
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)],
+                                  "vec_id bigint, embedding array<double>")
+    asks = (F.col("vec_id") < 600) & (F.col("vec_id") % 10 == 0)
+    found = neighbours.nearest_neighbours(table, asks).toPandas()
+    hits = 0
+    for query, own in found.groupby("query_id"):
+        distances = ((vectors - vectors[query])**2).sum(1)
+        distances[query] = np.inf
+        hits += len(set(np.argsort(distances)[:10]) & set(own.vec_id))
+    assert len(found) == 600 and hits / len(found) >= 0.9
+
+
 def test_hilbert_curve_steps_to_neighbours():
     grid = np.stack(np.meshgrid(*[range(8)] * 3), -1).reshape(-1, 3)
     keys = neighbours.hilbert_keys(grid, 3)

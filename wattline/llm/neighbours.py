@@ -47,11 +47,13 @@ def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
     return key
 
 
-def curve_keys(vectors: np.ndarray, curve: int) -> np.ndarray:
+def curve_keys(vectors: np.ndarray, curve: int) -> tuple[np.ndarray, np.ndarray]:
     """Places of vectors on one curve, which has its own projection and shift.
 
     Directions alone are projected, so that every length of vector uses the
-    whole grid.
+    whole grid.  The second array orders vectors of the same place: it is a
+    projection of the vectors themselves, another one for each curve, so that no
+    two curves cut a crowded place into the same parts.
     """
     size = vectors.shape[1]
     random = np.random.default_rng([curve, size])
@@ -61,7 +63,8 @@ def curve_keys(vectors: np.ndarray, curve: int) -> np.ndarray:
     unit /= np.linalg.norm(unit, axis=1, keepdims=True)
     spread = 3 / np.sqrt(size)
     places = (unit @ axes / spread + 1) / 2 * 0.75 + random.random(axes.shape[1]) / 4
-    return hilbert_keys(np.clip(places * 2**BITS, 0, 2**BITS - 1).astype("i8"), BITS)
+    keys = hilbert_keys(np.clip(places * 2**BITS, 0, 2**BITS - 1).astype("i8"), BITS)
+    return keys, vectors @ random.normal(size=size)
 
 
 def usable(vector: str) -> Column:
@@ -141,14 +144,15 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, curves
                 for curve in range(curves):
                     yield pa.record_batch(
                         [*part.columns, pa.array(np.full(len(part), curve)),
-                         pa.array(curve_keys(values, curve))],
-                        ["node", "first_id", "embedding", "curve", "place"])
+                         *map(pa.array, curve_keys(values, curve))],
+                        ["node", "first_id", "embedding", "curve", "place", "within"])
 
     placed = checkpointed(
         distinct.select("node", F.col("ids")[0].alias("first_id"), "embedding")
         .mapInArrow(place, "node bigint, first_id bigint, embedding array<double>, "
-                           "curve bigint, place bigint")
-        .repartitionByRange(blocks * curves, F.size("embedding"), "curve", "place", "node")
+                           "curve bigint, place bigint, within double")
+        .repartitionByRange(blocks * curves, F.size("embedding"), "curve", "place", "within",
+                            "node")
         .withColumn("block", F.spark_partition_id()))
     made = placed.agg(F.max("block")).first()[0] or 0
     around = blocks_beside((made + 1) / curves, reach)
