@@ -282,6 +282,13 @@ def test_neighbours_in_a_crowd_of_near_copies(spark):
     assert len(found) == 600 and hits / len(found) >= 0.9
 
 
+def test_repeated_rows_hide_no_equal_vector(spark):
+    rows = [(1, [1.0, 2.0])] * 11 + [(2, [1.0, 2.0]), (3, [5.0, 1.0])]
+    table = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
+    found = neighbours.nearest_neighbours(table, F.col("vec_id") == 1).orderBy("rank").collect()
+    assert [(r.vec_id, r.score) for r in found] == [(2, 0.0), (3, 17**0.5)]
+
+
 def test_hilbert_curve_steps_to_neighbours():
     grid = np.stack(np.meshgrid(*[range(8)] * 3), -1).reshape(-1, 3)
     keys = neighbours.hilbert_keys(grid, 3)

@@ -125,7 +125,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, curves
     # A query drops itself from its finds, so one more is kept of everything.
     first = Window.partitionBy("embedding").orderBy("vec_id")
     distinct = checkpointed(
-        rows.select("vec_id", "embedding").withColumn("n", F.row_number().over(first))
+        rows.select("vec_id", "embedding").distinct()
+        .withColumn("n", F.row_number().over(first))
         .where(F.col("n") <= k + 1).groupBy("embedding")
         .agg(F.array_sort(F.collect_set("vec_id")).alias("ids"))
         .withColumn("node", F.monotonically_increasing_id()))
