@@ -180,6 +180,17 @@ def test_toxicity_on_held_out_texts(spark, docs, empty):
     assert toxicity.keep_clean(docs, unlearned, 0.7).count() == docs.count()
 
 
+def test_toxic_words_are_read_inside_joined_ones():
+    model = toxicity.train_toxicity(*labelled(1), steps=80)
+    plain = "river stone lamp quiet walk under forest then meadow hill " * 3
+    # Made-up rude words, joined to others, and in a text without blanks.
+    texts = [plain + "stone.Grumbolt!walk", plain + "quiet-snarfle-river " + plain,
+             "-".join((plain + "snarfle " + plain).split()), plain + "stone.Lamp!walk",
+             "-".join((plain + plain).split())]
+    scores = list(model.scores(texts, toxicity.Words(model.evidence)))
+    assert [s >= 0.7 for s in scores] == [True, True, True, False, False]
+
+
 def test_network_gradients():
     rng, network = np.random.default_rng(0), toxicity.Network()
     network.values = {k: v + rng.normal(size=v.shape) / 4 for k, v in network.values.items()}

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,19 +21,31 @@ REMEMBERED_WORDS = 500_000
 BATCH_WORDS = 100_000
 
 EDGES = re.compile(r"^\W+|\W+$")
+# Words within a joined word, as in "one-two.three".
+JOINED = re.compile(r"[^\W_]+(?:['’][^\W_]+)*")
+# Characters of a piece whose n-grams are read, and their sizes.
+PIECE = 16
+SIZES = range(3, 7)
+# Inputs of a piece: the evidence of all of it, the strongest of each size, and the mean.
+INPUTS = len(SIZES) + 2
 
 
-def parts_of(word: str) -> list[str]:
-    """The whole word, and its characters: its first 3 to 6 and its last 3."""
-    return [word, *("^" + word[:n] for n in range(3, 7)), word[-3:] + "$"]
+def pieces_of(word: str) -> list[str]:
+    """A word without the punctuation around it, then the words joined in it and its
+    overlapping cuts, so that the n-grams of a word of any length are all read."""
+    word = EDGES.sub("", word.lower())
+    cuts = [word[i:i + PIECE] for i in range(0, len(word) - PIECE // 2, PIECE // 2)]
+    return list(dict.fromkeys([word, *JOINED.findall(word), *cuts]))
 
 
-# Inputs of a word: the evidence of each of its parts.
-INPUTS = len(parts_of(""))
+def grams_of(piece: str) -> list[list[str]]:
+    """The character n-grams of a piece by size, its ends marked; none if it is cut further."""
+    marked = f"^{piece}$" if len(piece) <= PIECE else ""
+    return [[marked[i:i + n] for i in range(len(marked) - n + 1)] for n in SIZES]
 
 
 class Evidence:
-    """How strongly each part of a word marks toxic texts, learned from labelled ones.
+    """How strongly each piece and n-gram marks toxic texts, learned from labelled ones.
 
     That is the log ratio of the part's odds to the average odds.  Parts in fewer
     than ``least`` texts say nothing; ``weight`` average texts are added to each
@@ -41,18 +53,23 @@ class Evidence:
     """
 
     def __init__(self, texts: list[str], labels: np.ndarray, folds: int = 3, least: int = 3):
-        counts = [{True: Counter(), False: Counter()} for _ in range(folds)]
-        for i, (text, toxic) in enumerate(zip(texts, labels)):
-            words = {EDGES.sub("", w) for w in text.lower().split()}
-            counts[i % folds][bool(toxic)].update({p for w in words for p in parts_of(w)})
-        total = Counter()
-        for fold in counts:
-            total.update(fold[True])
-            total.update(fold[False])
-        self.parts = [p for p, n in total.items() if n >= least]
+        ids: dict[str, int] = {}
+        parts: dict[str, np.ndarray] = {}
+        found = []
+        for text in texts:
+            pieces = {p for w in set(text.split()) for p in pieces_of(w)}
+            for piece in [p for p in pieces if p not in parts]:
+                own = {piece, *chain.from_iterable(grams_of(piece))}
+                parts[piece] = np.array([ids.setdefault(p, len(ids)) for p in own], "i4")
+            found.append(np.unique(np.concatenate([parts[p] for p in pieces]))
+                         if pieces else np.zeros(0, "i4"))
+        counts = np.zeros((folds, 2, len(ids)))
+        for i, (own, toxic) in enumerate(zip(found, labels)):
+            counts[i % folds, 0 if toxic else 1, own] += 1
+        often = counts.sum((0, 1)) >= least
+        self.parts = [p for p, kept in zip(ids, often.tolist()) if kept]
         self.share = float(labels.mean())
-        self.counts = np.array([[[fold[side][p] for p in self.parts] for side in (True, False)]
-                                for fold in counts], "f8")
+        self.counts = counts[..., often]
 
     def without(self, fold: int | None, weight: float = 2.0) -> dict[str, float]:
         """The evidence of each part from all folds but one, or from all."""
@@ -62,7 +79,7 @@ class Evidence:
 
 
 class Words:
-    """Numbers words, and keeps the evidence of each word's parts."""
+    """Numbers the pieces of words, and keeps the inputs of each."""
 
     def __init__(self, evidence: dict[str, float]):
         self.evidence = evidence
@@ -70,23 +87,38 @@ class Words:
 
     def reset(self) -> None:
         self.known: dict[str, int] = {}
+        self.pieces: dict[str, int] = {}
+        # A word of several pieces has a negative number, which leads to theirs.
+        self.several: list[list[int]] = [[]]
         # Number 0 fills the windows of texts shorter than a window.
         self.inputs = np.zeros((1024, INPUTS), "f4")
         self.count = 1
 
-    def _add(self, word: str) -> int:
+    def _add_piece(self, piece: str) -> int:
         if self.count == len(self.inputs):
             self.inputs = np.concatenate([self.inputs, np.zeros_like(self.inputs)])
-        evidence = self.evidence
-        self.inputs[self.count] = [evidence.get(p, 0.0)
-                                   for p in parts_of(EDGES.sub("", word.lower()))]
-        self.known[word] = self.count
+        evidence = self.evidence.get
+        found = [[evidence(g, 0.0) for g in grams] for grams in grams_of(piece)]
+        self.inputs[self.count] = [evidence(piece, 0.0), *(max(f, default=0.0) for f in found),
+                                   sum(map(sum, found)) / max(1, sum(map(len, found)))]
+        self.pieces[piece] = self.count
         self.count += 1
         return self.count - 1
 
+    def _add(self, word: str) -> int:
+        numbers = [self.pieces.get(p) or self._add_piece(p) for p in pieces_of(word)]
+        self.known[word] = numbers[0]
+        if len(numbers) > 1:
+            self.known[word] = -len(self.several)
+            self.several.append(numbers)
+        return self.known[word]
+
     def numbers(self, text: str) -> np.ndarray:
         known = self.known
-        return np.array([known.get(w) or self._add(w) for w in text.split()], "i4")
+        found = [known.get(w) or self._add(w) for w in text.split()]
+        if found and min(found) < 0:
+            found = [n for f in found for n in (self.several[-f] if f < 0 else (f,))]
+        return np.array(found, "i4")
 
 
 def windows(numbers: np.ndarray) -> np.ndarray:
