@@ -9,8 +9,8 @@ import tempfile
 from tests.seed import rows_of, seed_tables
 from wattline.operators import consumption, series
 from wattline.operators.consumption import location_monthly
-from wattline.plans.dashboard import OUTPUT_NAMES, refresh
-from wattline.sources.sinks import committed_output, published
+from wattline.plans.dashboard import OUTPUT_NAMES, refresh, run_folder
+from wattline.sources.sinks import committed_output, published, write_tables
 
 AS_OF = dt.datetime(2024, 5, 21, 10, 0)
 
@@ -34,3 +34,13 @@ def test_refresh_equals_reports_and_resumes(spark):
     for name, df in expected.items():
         assert rows_of(spark.read.parquet(outputs[name])) == rows_of(df), name
     assert refresh(t, folder, AS_OF) == outputs
+
+
+def test_changed_tables_start_a_new_run(spark):
+    root = tempfile.mkdtemp(prefix="wattline-dash-") + "/tables"
+    t = seed_tables(spark)
+    write_tables(t, root)
+    before = run_folder(spark, root, AS_OF)
+    assert run_folder(spark, root, AS_OF) == before
+    t.device_events.limit(1).write.mode("append").parquet(f"{root}/device_events.parquet/month=2024-03")
+    assert run_folder(spark, root, AS_OF) != before

@@ -89,5 +89,5 @@ def ntz(value: dt.datetime | dt.date | str) -> Column:
 
 
 def whole_seconds_between(later: Column | str, earlier: Column | str) -> Column:
-    """``later - earlier`` in whole seconds, as BIGINT, independent of time zones."""
-    return (epoch_seconds(later) - epoch_seconds(earlier)).cast("bigint")
+    """The whole seconds from ``earlier`` to ``later``, as BIGINT, in any time zone."""
+    return F.floor(exact_seconds(later) - exact_seconds(earlier)).cast("bigint")

@@ -9,7 +9,7 @@ WITH rows_once AS (
                OVER (PARTITION BY dev_id ORDER BY eid RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS hwm
     FROM rows_once
 )
-SELECT eid, dev_id, created_at, CAST(epoch(hwm) - epoch(created_at) AS BIGINT) AS lateness_seconds,
+SELECT eid, dev_id, created_at, date_sub('second', created_at, hwm) AS lateness_seconds,
        strftime(created_at, '%Y-%m') AS month_year
 FROM marked
-WHERE epoch(hwm) - epoch(created_at) > 3600
+WHERE hwm > created_at + INTERVAL 1 HOUR

@@ -176,7 +176,8 @@ def late_arrivals(t: Tables, as_of: dt.datetime | str, tolerance_seconds: int =
     marked = running_max_before(with_bucket(rows, "dev_id", "eid"),
                                 "dev_id", "eid", "_capped", "_hwm")
     lateness = whole_seconds_between("_hwm", "created_at")
-    return (marked.where(lateness > tolerance_seconds)
+    late = F.col("created_at") < F.col("_hwm") - F.make_dt_interval(secs=F.lit(tolerance_seconds))
+    return (marked.where(late)
             .select("eid", "dev_id", "created_at", lateness.alias("lateness_seconds"),
                     month_year("created_at").alias("month_year"))
             .distinct())

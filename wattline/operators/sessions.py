@@ -1,8 +1,9 @@
 """Periods between paired device messages: on/off runs and door openings.
 
-A device's distinct switch (or door) messages are put in (created_at, eid,
-label) order; each 'on' message opens a period that the very next message closes if
-it is the matching 'off'.  The next message is found within ranges of (device,
+A device's distinct switch (or door) messages are put in (created_at, eid) order,
+'off' before 'on' where both tie; each 'on' message opens a period that the very
+next message closes if it is the matching 'off'.  Only a label's meaning counts, not
+its spelling.  The next message is found within ranges of (device,
 time) with a window and stitched across ranges with one summary row each (see
 ``sequences.next_row``), so a device with many messages spans many tasks.
 """
@@ -34,9 +35,9 @@ def _periods(t: Tables, opening: str, closing: str) -> DataFrame:
             .withColumn("_open", is_label("label", opening))
             .withColumn("_close", is_label("label", closing))
             .where(F.col("_open") | F.col("_close"))
-            .select("eid", "dev_id", "label", "created_at", "_open"))
+            .select("eid", "dev_id", "created_at", "_open"))
     bucketed = with_bucket(rows, "dev_id", "created_at")
-    stitched = next_row(bucketed, "dev_id", ["created_at", "eid", "label"], ["_open", "created_at"],
+    stitched = next_row(bucketed, "dev_id", ["created_at", "eid", "_open"], ["_open", "created_at"],
                         dedupe=True)
     closed = F.col("next__open").isNotNull() & ~F.col("next__open")
     end_at = F.when(closed, F.col("next_created_at"))

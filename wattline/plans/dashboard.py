@@ -12,14 +12,14 @@ the same input and moment reuses what was committed and writes the rest.
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wattline.functions.series import series_json
 from wattline.operators import consumption
 from wattline.session import shared_dir
-from wattline.sources.parquet import Tables, load_tables
+from wattline.sources.parquet import Tables, input_digest, load_tables
+from wattline.sources.schemas import STORED_TABLES
 from wattline.sources.sinks import committed_output, count_rows, publish, published
 
 OUTPUT_NAMES = (
@@ -35,9 +35,10 @@ OUTPUT_NAMES = (
 
 
 def run_folder(spark: SparkSession, root: str, as_of: dt.datetime) -> str:
-    """A folder named after the input and the moment, so a restart finds its run."""
-    digest = hashlib.sha256(f"{root}|{as_of.isoformat()}".encode()).hexdigest()[:16]
-    return f"{shared_dir(spark)}/dashboard/run-{digest}"
+    """A folder named after the input files and the moment, so a restart finds its run
+    and changed tables get a new one."""
+    files = input_digest(spark, root, STORED_TABLES)
+    return f"{shared_dir(spark)}/dashboard/run-{files}-{as_of:%Y%m%dT%H%M%S}"
 
 
 def refresh(t: Tables, folder: str, as_of: dt.datetime) -> dict[str, str]:
@@ -46,25 +47,26 @@ def refresh(t: Tables, folder: str, as_of: dt.datetime) -> dict[str, str]:
     existing = published(spark, folder)
     if existing:
         return existing
-    base_path = committed_output(spark, f"{folder}/_base", consumption.device_month_base(t))
-    base = spark.read.parquet(base_path)
-    by_model = consumption.energy_by_model_from(base, t)
-    location = consumption.location_monthly_from(base)
-    device = consumption.device_monthly_from(base)
-    results: dict[str, DataFrame] = {
-        "energy_by_model": by_model,
-        "energy_share": consumption.energy_share_from(by_model),
-        "location_monthly": location,
-        "device_monthly": device,
-        "device_trailing": consumption.device_trailing(t, as_of=as_of),
-        "energy_breakdown_series": series_json(by_model, ["cid"], "model_name", "total_energy"),
-        "location_monthly_series": series_json(location, ["cid", "lid"], "month_year",
-                                               "monthly_energy"),
-        "device_monthly_series": series_json(device, ["cid", "lid", "dev_id"], "month_year",
-                                             "monthly_energy"),
-    }
-    outputs = {name: committed_output(spark, f"{folder}/{name}", df)
-               for name, df in results.items()}
+    outputs: dict[str, str] = {}
+
+    def commit(name: str, df: DataFrame) -> DataFrame:
+        """Commits an output and reads it back, so that later ones build on its files."""
+        outputs[name] = committed_output(spark, f"{folder}/{name}", df)
+        return spark.read.parquet(outputs[name])
+
+    base = spark.read.parquet(
+        committed_output(spark, f"{folder}/_base", consumption.device_month_base(t)))
+    by_model = commit("energy_by_model", consumption.energy_by_model_from(base, t))
+    location = commit("location_monthly", consumption.location_monthly_from(base))
+    device = commit("device_monthly", consumption.device_monthly_from(base))
+    commit("energy_share", consumption.energy_share_from(by_model))
+    commit("device_trailing", consumption.device_trailing(t, as_of=as_of))
+    for name, df, keys, label, value in (
+            ("energy_breakdown_series", by_model, ["cid"], "model_name", "total_energy"),
+            ("location_monthly_series", location, ["cid", "lid"], "month_year", "monthly_energy"),
+            ("device_monthly_series", device, ["cid", "lid", "dev_id"], "month_year",
+             "monthly_energy")):
+        commit(name, series_json(df, keys, label, value))
     publish(spark, folder, outputs)
     return published(spark, folder) or outputs
 

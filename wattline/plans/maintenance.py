@@ -76,7 +76,7 @@ def dedupe_events(spark: SparkSession, root: str) -> DataFrame:
     clean, quarantined = quality.dedupe_events(t)
     folder = persist(t.replace(device_events=clean), ["device_events"], "dedupe-events",
                      {"quarantined": quarantined})
-    return spark.read.parquet(f"{folder}/tables/device_events.parquet")
+    return load_tables(spark, f"{folder}/tables").device_events
 
 
 def integrity_report(spark: SparkSession, root: str) -> DataFrame:

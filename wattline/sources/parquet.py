@@ -8,6 +8,7 @@ or filled with NULLs.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,6 +53,26 @@ def _file_identity(spark: SparkSession, path: str) -> tuple[str, int, int]:
     return path, int(status.getModificationTime()), int(status.getLen())
 
 
+def input_digest(spark: SparkSession, root: str, names: Iterable[str]) -> str:
+    """A short name for the files that tables consist of now: their paths, times and sizes.
+
+    Jobs that resume an earlier run find it under this name, so changed tables
+    start a new one.
+    """
+    jvm = spark.sparkContext._jvm
+    digest = hashlib.sha256()
+    for name in sorted(names):
+        path = jvm.org.apache.hadoop.fs.Path(table_path(root, name))
+        listing = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(path, True)
+        files = []
+        while listing.hasNext():
+            status = listing.next()
+            files.append((status.getPath().toString(), int(status.getModificationTime()),
+                          int(status.getLen())))
+        digest.update(repr((name, sorted(files))).encode())
+    return digest.hexdigest()[:16]
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one table with its declared schema after checking the file footer."""
     path = table_path(root, name)
@@ -153,6 +174,7 @@ __all__ = [
     "SchemaMismatch",
     "Tables",
     "check_schema",
+    "input_digest",
     "load_table_counts",
     "load_tables",
     "read_table",
