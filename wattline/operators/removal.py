@@ -52,65 +52,73 @@ def _outcomes(requests: DataFrame, winners: DataFrame) -> DataFrame:
             .select("request_id", F.coalesce("_won", F.lit(False)).alias("deleted")))
 
 
-def cascade(t: Tables, customers: DataFrame | None = None, locations: DataFrame | None = None,
-            models: DataFrame | None = None, devices: DataFrame | None = None) -> Tables:
-    """Remove the given keys and everything that depends on them.
+def dependants(t: Tables, customers: DataFrame | None = None, locations: DataFrame | None = None,
+               models: DataFrame | None = None, devices: DataFrame | None = None
+               ) -> dict[str, DataFrame]:
+    """The keys that go with the given ones, by table.
 
     Customer -> location -> device -> event, and model -> device -> event.
     Rows whose foreign key is NULL or orphaned are untouched; prices stay.
-    Each argument is a DataFrame holding the key column of that table.
+    Each argument is a DataFrame holding the key column of that table.  Events go by
+    their dev_id.
     """
-    out = {}
-    removed_lids = locations.select("lid") if locations is not None else None
+    removed = {}
+    lids = locations.select("lid") if locations is not None else None
     if customers is not None:
-        out["customers"] = t.customers.join(customers.select("cid"), "cid", "left_anti")
+        removed["customers"] = customers.select("cid")
         by_owner = t.service_locations.join(customers.select("cid"), "cid", "left_semi").select("lid")
-        removed_lids = by_owner if removed_lids is None else removed_lids.unionByName(by_owner)
-    if removed_lids is not None:
-        out["service_locations"] = t.service_locations.join(removed_lids, "lid", "left_anti")
-    removed_devs = devices.select("dev_id") if devices is not None else None
-    if removed_lids is not None:
-        by_location = t.devices.join(removed_lids, "lid", "left_semi").select("dev_id")
-        removed_devs = by_location if removed_devs is None else removed_devs.unionByName(by_location)
+        lids = by_owner if lids is None else lids.unionByName(by_owner)
+    devs = devices.select("dev_id") if devices is not None else None
+    if lids is not None:
+        removed["service_locations"] = lids
+        by_location = t.devices.join(lids, "lid", "left_semi").select("dev_id")
+        devs = by_location if devs is None else devs.unionByName(by_location)
     if models is not None:
-        out["appliance_models"] = t.appliance_models.join(models.select("mid"), "mid", "left_anti")
+        removed["appliance_models"] = models.select("mid")
         by_model = t.devices.join(models.select("mid"), "mid", "left_semi").select("dev_id")
-        removed_devs = by_model if removed_devs is None else removed_devs.unionByName(by_model)
-    if removed_devs is not None:
-        removed_devs = removed_devs.distinct()
-        out["devices"] = t.devices.join(removed_devs, "dev_id", "left_anti")
-        out["device_events"] = t.device_events.join(removed_devs, "dev_id", "left_anti")
-    return t.replace(**out)
+        devs = by_model if devs is None else devs.unionByName(by_model)
+    if devs is not None:
+        removed["devices"] = removed["device_events"] = devs.distinct()
+    return removed
 
 
-def delete_locations(t: Tables) -> tuple[DataFrame, Tables]:
-    """Apply location removal requests: ((request_id, deleted), the changed bundle).
+def without(t: Tables, removed: dict[str, DataFrame]) -> Tables:
+    """The bundle without the rows of the removed keys."""
+    return t.replace(**{name: t[name].join(keys, keys.columns[0], "left_anti")
+                        for name, keys in removed.items()})
+
+
+def cascade(t: Tables, **keys: DataFrame) -> Tables:
+    """Remove the given keys and everything that depends on them (see ``dependants``)."""
+    return without(t, dependants(t, **keys))
+
+
+def location_removals(t: Tables) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """What the location removal requests do: ((request_id, deleted), removed keys).
 
     A request deletes its target when the requester owns it; of several
     requests for one location only the first deletes.  Devices and their
     events go with the location.
     """
-    requests = _requests(t, "location")
     winners = _first_claims(_location_claims(t), "lid")
-    return _outcomes(requests, winners), cascade(t, locations=winners.select("lid"))
+    return _outcomes(_requests(t, "location"), winners), dependants(t, locations=winners)
 
 
-def delete_devices(t: Tables) -> tuple[DataFrame, Tables]:
-    """Apply device removal requests: ((request_id, deleted), the changed bundle).
+def device_removals(t: Tables) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """What the device removal requests do: ((request_id, deleted), removed keys).
 
     Ownership is proved through the device's location and its existing owner.
     """
-    requests = _requests(t, "device")
     winners = _first_claims(_device_claims(t), "dev_id")
-    return _outcomes(requests, winners), cascade(t, devices=winners.select("dev_id"))
+    return _outcomes(_requests(t, "device"), winners), dependants(t, devices=winners)
 
 
-def apply_removals(t: Tables) -> tuple[DataFrame, Tables]:
-    """Apply all removal requests of both kinds in request order.
+def all_removals(t: Tables) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """What all removal requests do, in request order: ((request_id, kind, deleted),
+    removed keys).
 
     A device request succeeds only if it is the first valid request for that
     device and comes before the request that removes the device's location.
-    Returns ((request_id, kind, deleted), the changed bundle).
     """
     location_winners = _first_claims(_location_claims(t), "lid")
     device_first = _first_claims(_device_claims(t), "dev_id")
@@ -124,9 +132,25 @@ def apply_removals(t: Tables) -> tuple[DataFrame, Tables]:
         device_winners.select(F.col("dev_id").alias("lid"), "_first")))
                 .join(t.removal_requests.select("request_id", "kind"), "request_id")
                 .select("request_id", "kind", "deleted"))
-    changed = cascade(t, locations=location_winners.select("lid"),
-                      devices=device_winners.select("dev_id"))
-    return outcomes, changed
+    return outcomes, dependants(t, locations=location_winners, devices=device_winners)
+
+
+def delete_locations(t: Tables) -> tuple[DataFrame, Tables]:
+    """Apply location removal requests: ((request_id, deleted), the changed bundle)."""
+    outcomes, removed = location_removals(t)
+    return outcomes, without(t, removed)
+
+
+def delete_devices(t: Tables) -> tuple[DataFrame, Tables]:
+    """Apply device removal requests: ((request_id, deleted), the changed bundle)."""
+    outcomes, removed = device_removals(t)
+    return outcomes, without(t, removed)
+
+
+def apply_removals(t: Tables) -> tuple[DataFrame, Tables]:
+    """Apply all removal requests: ((request_id, kind, deleted), the changed bundle)."""
+    outcomes, removed = all_removals(t)
+    return outcomes, without(t, removed)
 
 
 def removal_cascade_counts(t: Tables) -> DataFrame:
@@ -134,18 +158,21 @@ def removal_cascade_counts(t: Tables) -> DataFrame:
     return table_counts(apply_removals(t)[1], STORED_TABLES)
 
 
-def cascade_delete(t: Tables, table: str, keys: Iterable[int]) -> Tables:
-    """Delete customers or appliance models by key together with their dependants."""
+def cascade_removals(t: Tables, table: str, keys: Iterable[int]) -> dict[str, DataFrame]:
+    """The keys that go with customers or appliance models, by table."""
     keys = list(keys)
     if table == "customers":
-        roots = t.customers.select("cid").where(F.col("cid").isin(keys))
-        return cascade(t, customers=roots)
+        return dependants(t, customers=t.customers.select("cid").where(F.col("cid").isin(keys)))
     if table == "appliance_models":
-        roots = t.appliance_models.select("mid").where(F.col("mid").isin(keys))
-        return cascade(t, models=roots)
+        return dependants(t, models=t.appliance_models.select("mid").where(F.col("mid").isin(keys)))
     raise ValueError(f"cascading deletes start at customers or appliance_models, not {table}")
 
 
+def cascade_delete(t: Tables, table: str, keys: Iterable[int]) -> Tables:
+    """Delete customers or appliance models by key together with their dependants."""
+    return without(t, cascade_removals(t, table, keys))
+
+
 def cascade_delete_counts(t: Tables, table: str, keys: Iterable[int]) -> DataFrame:
     """Rows each stored table keeps after ``cascade_delete``: (table_name, row_count)."""
     return table_counts(cascade_delete(t, table, keys), STORED_TABLES)

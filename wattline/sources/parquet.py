@@ -53,23 +53,35 @@ def _file_identity(spark: SparkSession, path: str) -> tuple[str, int, int]:
     return path, int(status.getModificationTime()), int(status.getLen())
 
 
+def _statuses(spark: SparkSession, path: str) -> list:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = []
+    if fs.exists(hpath):
+        listing = fs.listFiles(hpath, True)
+        while listing.hasNext():
+            found.append(listing.next())
+    return found
+
+
+def list_files(spark: SparkSession, path: str, ending: str = ".parquet") -> list[str]:
+    """The files under a folder, or the file itself, with an ending, in name order."""
+    names = (status.getPath().toString() for status in _statuses(spark, path))
+    return sorted(name for name in names if name.endswith(ending))
+
+
 def input_digest(spark: SparkSession, root: str, names: Iterable[str]) -> str:
     """A short name for the files that tables consist of now: their paths, times and sizes.
 
     Jobs that resume an earlier run find it under this name, so changed tables
     start a new one.
     """
-    jvm = spark.sparkContext._jvm
     digest = hashlib.sha256()
     for name in sorted(names):
-        path = jvm.org.apache.hadoop.fs.Path(table_path(root, name))
-        listing = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(path, True)
-        files = []
-        while listing.hasNext():
-            status = listing.next()
-            files.append((status.getPath().toString(), int(status.getModificationTime()),
-                          int(status.getLen())))
-        digest.update(repr((name, sorted(files))).encode())
+        files = sorted((f.getPath().toString(), int(f.getModificationTime()), int(f.getLen()))
+                       for f in _statuses(spark, table_path(root, name)))
+        digest.update(repr((name, files)).encode())
     return digest.hexdigest()[:16]
 
 
@@ -175,6 +187,7 @@ __all__ = [
     "Tables",
     "check_schema",
     "input_digest",
+    "list_files",
     "load_table_counts",
     "load_tables",
     "read_table",

@@ -85,6 +85,11 @@ SCHEMAS: dict[str, StructType] = {
     "meter_uploads": _schema(
         ("upload_id", LongType()), ("eid", LongType()), ("dev_id", LongType()),
         ("label", StringType()), ("value", StringType()), ("created_at", StringType())),
+    # One ordered queue of customers' changes, apart from the batches above.
+    "household_changes": _schema(
+        ("change_id", LongType()), ("cid", LongType()), ("action", StringType()),
+        ("lid", LongType()), ("dev_id", LongType()), ("dev_name", StringType()),
+        ("mid", LongType())),
 }
 
 # Primary keys of the stored tables.
