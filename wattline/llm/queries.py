@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattline.llm import (bpe, neighbours, packing, quality, rules, secrets, sharding, simhash,
-                          token_files, toxicity)
+from wattline.llm import (bpe, exact, neighbours, packing, quality, rules, secrets, sharding,
+                          simhash, token_files, toxicity)
 from wattline.llm.labelled import fold, labelled_texts
 from wattline.session import new_run_dir
 
@@ -134,3 +134,8 @@ def find_secrets(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", *[count(k).alias(f"n_{k}") for k in secrets.KINDS],
                         F.sha2(written("plain"), 256).alias("base_sha256"),
                         written("spans").alias("spans"))
+
+
+def find_exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of equal texts of every document, and which one of it stays."""
+    return exact.exact_duplicates(_table(spark, folder, "documents"))
