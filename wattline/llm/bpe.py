@@ -12,6 +12,7 @@ import regex
 from pyspark.broadcast import Broadcast
 from pyspark.sql import DataFrame
 
+from wattline.llm.memory import kept
 from wattline.llm.tokens import WordMemory, byte_letters, share_definition
 
 # The word pattern of byte-level BPE tokenizers, with white space as Unicode defines it.
@@ -19,9 +20,13 @@ SPLIT = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 
-# Arcs and single words remembered by a worker.
-REMEMBERED_ARCS = 2_000_000
-REMEMBERED_WORDS = 500_000
+# What a worker remembers, about 40 MB each: arcs, single words, and words with the marks
+# around them.
+REMEMBERED_ARCS = 500_000
+REMEMBERED_WORDS = 150_000
+REMEMBERED_PARTS = 300_000
+# Texts encoded and decoded at once.
+PASS_ROWS = 500
 
 
 class TokenAutomaton:
@@ -120,7 +125,7 @@ class BpeCodec:
         self.labels = [labels.get(i, b"") for i in range(max(labels, default=-1) + 1)]
         self.marks = regex.compile("|".join(
             f"({regex.escape(t)})" for t in sorted(self.special, key=len, reverse=True)) or r"(?!)")
-        self.memory = WordMemory(lambda texts: [self._encode(t) for t in texts])
+        self.memory = WordMemory(lambda texts: [self._encode(t) for t in texts], REMEMBERED_PARTS)
         self.encode_word = lru_cache(REMEMBERED_WORDS)(self._encode_word)
 
     def _encode_word(self, word: str) -> list[int]:
@@ -143,15 +148,9 @@ class BpeCodec:
         return b"".join(map(self.labels.__getitem__, ids)).decode("utf-8", "replace")
 
 
-_CODECS: dict[int, BpeCodec] = {}
-
-
 def _codec(definition: Broadcast) -> BpeCodec:
     """The worker's codec for a tokenizer definition, compiled on first use."""
-    key = hash(definition.value)
-    if key not in _CODECS:
-        _CODECS[key] = BpeCodec(definition.value)
-    return _CODECS[key]
+    return kept("bpe", hash(definition.value), lambda: BpeCodec(definition.value))
 
 
 def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -167,14 +166,35 @@ def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
         codec = _codec(definition)
         for batch in batches:
             ids = [codec.encode(t.as_py() or "") for t in batch.column(1)]
-            ends = np.cumsum([0, *map(len, ids)]).astype("i4")
-            flat = np.concatenate(ids).astype("i4") if ids else np.array([], "i4")
-            yield pa.record_batch([batch.column(0), pa.ListArray.from_arrays(ends, flat)],
-                                  ["doc_id", "ids"])
+            yield pa.record_batch([batch.column(0), _lists(ids)], ["doc_id", "ids"])
 
     return docs.select("doc_id", "text").mapInArrow(encode_texts, "doc_id bigint, ids array<int>")
 
 
+def _lists(ids: list[np.ndarray]) -> pa.ListArray:
+    ends = np.cumsum([0, *map(len, ids)]).astype("i4")
+    return pa.ListArray.from_arrays(ends, np.concatenate(ids).astype("i4") if ids else np.array([], "i4"))
+
+
+def encode_and_decode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+    """(doc_id, ids, text): ``decode`` of ``encode`` in one pass, which needs one automaton
+    a worker instead of two.  Odd rows are treated as there."""
+    definition = share_definition(tokenizer_file)
+
+    def there_and_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = _codec(definition)
+        for batch in batches:
+            for i in range(0, len(batch), PASS_ROWS):
+                part = batch.slice(i, PASS_ROWS)
+                ids = [codec.encode(t.as_py() or "") for t in part.column(1)]
+                texts = [codec.decode(found.tolist()) for found in ids]
+                yield pa.record_batch([part.column(0), _lists(ids), pa.array(texts, pa.string())],
+                                      ["doc_id", "ids", "text"])
+
+    return docs.select("doc_id", "text").mapInArrow(
+        there_and_back, "doc_id bigint, ids array<int>, text string")
+
+
 def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     """``encoded`` (doc_id, ids) with ``text``, the texts that the ids stand for.
 

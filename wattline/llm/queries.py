@@ -82,8 +82,7 @@ def score_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def encode_by_automaton(spark: SparkSession, folder: str) -> DataFrame:
     """Every document encoded by the token automaton and decoded again."""
-    path = tokenizer("byte_bpe_50k.json")
-    decoded = bpe.decode(bpe.encode(_table(spark, folder, "documents"), path), path)
+    decoded = bpe.encode_and_decode(_table(spark, folder, "documents"), tokenizer("byte_bpe_50k.json"))
     return decoded.select(
         "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),

@@ -10,6 +10,8 @@ from struct import pack
 from pyspark import SparkContext
 from pyspark.broadcast import Broadcast
 
+from wattline.llm.memory import kept
+
 # A run of blanks with the word behind it.  Tokenizers that split at white space
 # never join a word to the blanks after it, so these parts can be encoded alone.
 WORD = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
@@ -119,21 +121,19 @@ class LibraryWords:
         return self._direct(words) if self.latin else self._whole(words)
 
 
-_ENCODERS: dict[int, WordMemory] = {}
-
-
 def library_encoder(definition: Broadcast) -> WordMemory:
     """The worker's encoder for a tokenizer definition (JSON text), made on first use."""
-    key = hash(definition.value)
-    if key not in _ENCODERS:
+
+    def make() -> WordMemory:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_str(definition.value)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        _ENCODERS[key] = WordMemory(LibraryWords(tokenizer))
-    return _ENCODERS[key]
+        return WordMemory(LibraryWords(tokenizer))
+
+    return kept("tokens", hash(definition.value), make)
 
 
 def share_definition(path: str) -> Broadcast:
