@@ -5,19 +5,20 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from wattline.llm.labelled import Calibration, calibrate
+from wattline.llm.memory import make_room
 
 # Words of a window; the next window begins half a window later.
 WINDOW = 32
 HIDDEN = 8
 # Words whose inputs a worker remembers, and words scored at once.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 250_000
 BATCH_WORDS = 100_000
 
 EDGES = re.compile(r"^\W+|\W+$")
@@ -98,7 +99,7 @@ class Words:
         if self.count == len(self.inputs):
             self.inputs = np.concatenate([self.inputs, np.zeros_like(self.inputs)])
         evidence = self.evidence.get
-        found = [[evidence(g, 0.0) for g in grams] for grams in grams_of(piece)]
+        found = [list(map(evidence, grams, repeat(0.0))) for grams in grams_of(piece)]
         self.inputs[self.count] = [evidence(piece, 0.0), *(max(f, default=0.0) for f in found),
                                    sum(map(sum, found)) / max(1, sum(map(len, found)))]
         self.pieces[piece] = self.count
@@ -317,6 +318,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        make_room("toxicity")
         words = Words(shared.value.evidence)
         for batch in batches:
             scores = list(shared.value.scores((t.as_py() or "" for t in batch.column(1)), words))
@@ -327,10 +329,15 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def keep_clean(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataFrame:
-    """The rows of ``docs``, all columns, whose texts score below ``threshold``."""
+    """The rows of ``docs``, all columns, whose texts score below ``threshold``.
+
+    NULL texts count as empty, repeated rows stay or go together, and an empty table gives
+    no rows.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        make_room("toxicity")
         words = Words(shared.value.evidence)
         for batch in batches:
             texts = (t.as_py() or "" for t in batch.column("text"))
