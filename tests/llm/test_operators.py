@@ -8,6 +8,7 @@ from __future__ import annotations
 import base64
 import os
 import random
+import time
 import zlib
 from collections import Counter
 
@@ -360,3 +361,42 @@ def test_secret_scan_of_odd_rows(docs, empty):
     assert secrets.scan_secrets(docs).where("size(spans) = 0").count() == docs.count()
     assert secrets.redact_secrets(docs).exceptAll(docs).count() == 0
     assert secrets.scan_secrets(empty).count() == 0
+
+
+@pytest.mark.parametrize("size", [2, 5, 9, 11, 30, 50, 200, 400])
+def test_neighbours_in_small_tables(spark, size):
+    vectors = np.random.default_rng(size).normal(size=(size, 6))
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)],
+                               "vec_id bigint, embedding array<double>").repartition(4)
+    found = neighbours.nearest_neighbours(df, F.col("vec_id") % 3 == 0).collect()
+    true = 0
+    for query in range(0, size, 3):
+        got = [r.vec_id for r in sorted(found, key=lambda r: r["rank"]) if r.query_id == query]
+        apart = np.linalg.norm(vectors - vectors[query], axis=1)
+        apart[query] = np.inf
+        best = np.argsort(apart)[:min(10, size - 1)].tolist()
+        assert len(got) == len(best)
+        assert got == best or size > 170
+        true += len(set(got) & set(best)) / len(best)
+    assert true >= 0.9 * len(range(0, size, 3))
+
+
+def test_groups_of_documents_with_large_ids(spark):
+    rows = [(2**63 - 1, prose(1, 60)), (2**63 - 2, prose(1, 60)), (2**62, prose(2, 60)), (-5, prose(3, 60)),
+            (7, prose(4, 60)), (7, prose(5, 60)), (7, prose(5, 60))]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    groups = {(r.doc_id, r.component_id) for r in simhash.near_duplicates(docs).collect()}
+    assert groups == {(2**63 - 1, 2**63 - 2), (2**63 - 2, 2**63 - 2), (2**62, 2**62), (-5, -5), (7, 7)}
+    # Two texts share doc_id 7, and both stay.
+    kept = sorted(r.doc_id for r in simhash.keep_one_per_group(docs).collect())
+    assert kept == [-5, 7, 7, 2**62, 2**63 - 2]
+
+
+@pytest.mark.parametrize("escape", ["25", "5cx25", "5cu0025"])
+def test_deeply_nested_escapes_end_soon(escape):
+    # A made-up key whose first letter is escaped a great many times over.
+    secret = "%" + escape * (2**20 // len(escape)) + "41KIA0123456789ABCDEF"
+    begun = time.monotonic()
+    spans = secrets.scan_text(f"see {secret} here")
+    assert time.monotonic() - begun < 20
+    assert ("access", 4, 4 + len(secret)) in {span[:3] for span in spans}

@@ -133,7 +133,9 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, curves
     asking = checkpointed(rows.where("asks").select("vec_id", "embedding").distinct()
                           .join(distinct.select("embedding", "node"), "embedding")
                           .select("node", F.col("vec_id").alias("query_id")))
-    blocks = max(8, -(-distinct.count() // BLOCK_ROWS))
+    # Blocks hold several times the wanted rows, so a small table is one block.
+    size = distinct.count()
+    blocks = max(1, min(max(8, -(-size // BLOCK_ROWS)), size // (8 * (k + 1))))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from wattline.llm.labelled import Calibration, calibrate
+from wattline.llm.memory import make_room
 
 # Hashed n-grams: as many as fit 2**N_GRAM_BITS slots.
 N_GRAM_BITS = 20
@@ -25,7 +26,7 @@ def word_form(word: str) -> int:
     """A number for how a word is written: letters, capitals, digits, and its signs as they are."""
     for pattern, mark in LETTERS:
         word = pattern.sub(mark, word)
-    return zlib.crc32(word[:8].encode("utf-8", "surrogatepass"))
+    return zlib.crc32(word.encode("utf-8", "surrogatepass"))
 
 
 class NGrams:
@@ -146,6 +147,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        make_room("quality")
         n_grams = NGrams()
         for batch in batches:
             scores = [shared.value.score(n_grams(t.as_py() or "")) for t in batch.column(1)]
@@ -156,10 +158,15 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, model: QualityModel, threshold: float) -> DataFrame:
-    """The rows of ``docs``, all columns, whose texts score ``threshold`` or more."""
+    """The rows of ``docs``, all columns, whose texts score ``threshold`` or more.
+
+    NULL texts count as empty, repeated rows stay or go together, and an empty table gives
+    no rows.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        make_room("quality")
         n_grams = NGrams()
         for batch in batches:
             yield batch.filter(pa.array([

@@ -14,6 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattline.llm.memory import make_room
+
 KINDS = ("assign", "access", "hex")
 ASSIGN = re.compile(r"""(?ai:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?"""
                     r"([A-Za-z0-9+/_.=-]+)")
@@ -21,8 +23,9 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 
 # Escaped characters, of URLs and of Unicode, and encoded parts.
-ESCAPES = (re.compile(r"%([0-9A-Fa-f]{2})"),
-           re.compile(r"\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})"))
+ESCAPE = re.compile(r"%[0-9A-Fa-f]{2}|\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}")
+# What makes an escape again of the sign that another one stands for.
+GOES_ON = {"%": re.compile(r"[0-9A-Fa-f]{2}"), "\\": re.compile(r"u[0-9A-Fa-f]{4}|x[0-9A-Fa-f]{2}")}
 # Base64 in one line, and wrapped over several, which may be indented.
 _RUN, _WRAP = "[A-Za-z0-9+/_-]", r"[ \t\r]*+\n[ \t]*+"
 BASE64 = (re.compile(_RUN + "{16,}={0,2}"),
@@ -67,18 +70,25 @@ def matches(text: str) -> Iterator[tuple[str, int, int]]:
             yield kind, m.start(), m.end()
 
 
-def _unescape(text: str, pattern: re.Pattern) -> tuple[str, np.ndarray, np.ndarray]:
+def _unescape(text: str) -> tuple[str, np.ndarray, np.ndarray]:
     """A text with its escapes decoded, and where each character came from.
 
     Every escaped byte gives one character, which is right for ASCII; secrets
-    are made of nothing else.
+    are made of nothing else.  An escaped escape, as in "%252541", is decoded at once to
+    its last character, so that any number of them takes one pass.
     """
-    first = np.ones(len(text), bool)
-    for m in pattern.finditer(text):
-        first[m.start() + 1:m.end()] = False
+    parts, first, at = [], np.ones(len(text), bool), 0
+    while m := ESCAPE.search(text, at):
+        start, end = m.span()
+        char = chr(int(m.group().lstrip("%\\ux"), 16))
+        while char in GOES_ON and (m := GOES_ON[char].match(text, end)):
+            end, char = m.end(), chr(int(m.group().lstrip("ux"), 16))
+        parts += [text[at:start], char]
+        first[start + 1:end] = False
+        at = end
+    parts.append(text[at:])
     starts = np.flatnonzero(first)
-    return (pattern.sub(lambda m: chr(int(m[m.lastindex], 16)), text),
-            starts, np.append(starts[1:], len(text)))
+    return "".join(parts), starts, np.append(starts[1:], len(text))
 
 
 def _inflate(pieces: Iterable[bytes], unused: list[bytes]) -> Iterator[bytes]:
@@ -152,7 +162,7 @@ def _base64_layers(m: re.Match) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
         packed = packed and data[:2] in PACKED
         text = "" if start % 4 in tried else data.decode("latin-1")
         tried.add(start % 4)
-        telling = any(p.search(text) for p in (ASSIGN, ACCESS, HEX, *ESCAPES, *BASE64))
+        telling = any(p.search(text) for p in (ASSIGN, ACCESS, HEX, ESCAPE, *BASE64))
         if not telling and not packed:
             continue
         if places is None:
@@ -182,9 +192,8 @@ def layers_in(text: str) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
 
     Escapes are decoded within the whole text, as a secret may be escaped in part.
     """
-    for pattern in ESCAPES:
-        if pattern.search(text):
-            yield _unescape(text, pattern)
+    if ESCAPE.search(text):
+        yield _unescape(text)
     for pattern in BASE64:
         for m in pattern.finditer(text):
             yield from _base64_layers(m)
@@ -255,6 +264,7 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        make_room("secrets")
         for batch in batches:
             found, redacted = [], []
             for value in batch.column(1):
@@ -273,9 +283,14 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
 
 
 def redact_secrets(docs: DataFrame) -> DataFrame:
-    """``docs`` with every secret in ``text`` replaced by a mark, all other columns as they were."""
+    """``docs`` with every secret in ``text`` replaced by a mark, all other columns as they were.
+
+    NULL and empty texts stay as they are, repeated rows stay repeated, and an empty table
+    gives no rows.
+    """
 
     def redact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        make_room("secrets")
         for batch in batches:
             at = batch.schema.get_field_index("text")
             texts = [t if t is None else redact_text(t, scan_text(t))

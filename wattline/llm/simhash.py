@@ -11,6 +11,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattline.llm.memory import make_room
 from wattline.operators.components import connected_components
 from wattline.session import checkpointed
 
@@ -48,6 +49,7 @@ def fingerprints(docs: DataFrame, shingle: int = 4) -> DataFrame:
     """(doc_id, fingerprint): a BIGINT with the bits of each document's SimHash."""
 
     def hash_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        make_room("simhash")
         for batch in batches:
             prints = [fingerprint(t.as_py() or "", shingle) for t in batch.column(1)]
             yield pa.record_batch([batch.column(0), np.array(prints, "u8").view("i8")],
@@ -110,25 +112,25 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> Dat
     time, other columns are ignored, and an empty table gives no rows.
     """
     prints = checkpointed(fingerprints(docs, shingle))
-    nodes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
-    # A fingerprint that only rows without a doc_id have gets a node above all doc_ids.
-    nodes = checkpointed(nodes.withColumn("node", F.coalesce(
-        "node", F.lit(2**62) + F.shiftrightunsigned(F.xxhash64("fingerprint"), 2))))
+    # A fingerprint is its own node, so doc_ids of any size can name a group.
+    nodes = checkpointed(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
+                         .withColumn("node", F.col("fingerprint")))
     groups = connected_components(close_pairs(nodes, distance))
-    named = (nodes.join(groups, "node", "left")
-             .select("fingerprint", F.coalesce("component", "node").alias("component_id")))
-    return (prints.join(named, "fingerprint")
-            .select("doc_id", "fingerprint", F.when(
-                F.col("component_id") < 2**62, F.col("component_id")).alias("component_id")))
+    placed = nodes.join(groups, "node", "left").select(
+        "fingerprint", "first_id", F.coalesce("component", "node").alias("group"))
+    named = placed.groupBy("group").agg(F.min("first_id").alias("component_id"))
+    return (prints.join(placed.join(named, "group").select("fingerprint", "component_id"), "fingerprint")
+            .select("doc_id", "fingerprint", "component_id"))
 
 
 def keep_one_per_group(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
     """The rows of ``docs`` that name their group of near-duplicates, all columns.
 
-    Of rows that share such a doc_id, one stays.  Rows without a doc_id cannot name
-    a group; they all stay.
+    Of repeated rows one stays.  Different texts that share a doc_id all stay unless
+    another document names their group.  Rows without a doc_id cannot name a group; they
+    all stay.  An empty table gives no rows.
     """
     groups = near_duplicates(docs, shingle, distance)
     kept = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    named = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    named = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
     return named.unionByName(docs.where(F.col("doc_id").isNull()))
