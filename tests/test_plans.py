@@ -56,7 +56,7 @@ READ_ONLY_JOBS = sorted(
     name for name, job in vars(jobs).items()
     if inspect.isfunction(job) and job.__module__ == jobs.__name__ and name not in {
         "location_load_clusters", "forecast_location_monthly", "classify_device_type",
-        "account_clusters"})
+        "account_clusters", "appliances_used_together"})
 
 
 @pytest.mark.parametrize("name", READ_ONLY_JOBS)

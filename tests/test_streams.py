@@ -12,7 +12,7 @@ from tests.seed import EVENTS, frame, rows_of, seed_tables
 from wattline.operators.consumption import location_monthly
 from wattline.sources.schemas import SCHEMAS
 from wattline.streaming import consumption as streams
-from wattline.streaming import ingest
+from wattline.streaming import doors, ingest
 from wattline.streaming.sinks import commit_batch, read_batches
 from wattline.streaming.status import read_device_status, start_device_status
 
@@ -128,3 +128,28 @@ def test_trailing_alerts_raised_once(spark):
                                 hourly_dir, f"{base}/cp-hourly").awaitTermination()
     hourly = rows_of(streams.read_device_hourly(spark, hourly_dir), "window_start", "energy", "n_events")
     assert hourly == [(T(2024, 1, 1, 10), D(30), 1), (T(2024, 1, 2, 9), D(10), 2)]
+
+
+def test_open_doors_are_reported_once_and_withdrawn(spark):
+    base = tempfile.mkdtemp(prefix="wattline-doors-")
+    t = seed_tables(spark)
+    landed = [
+        # The second opening waits for the clock; that of device 99 has no owner.
+        [(1, 3, "Door Opened", D(0), T(2024, 1, 1, 8)), (2, 3, "energy use", D(1), T(2024, 1, 1, 8, 40)),
+         (3, 5, "door opened", D(0), T(2024, 1, 1, 8, 30)), (4, 99, "door opened", D(0), T(2024, 1, 1, 8))],
+        # A late closing withdraws the first alert, and the clock reaches the second.
+        [(5, 3, "door closed", D(0), T(2024, 1, 1, 8, 30)), (6, 1, "energy use", D(1), T(2024, 1, 1, 9)),
+         (1, 3, "Door Opened", D(0), T(2024, 1, 1, 8)), (7, 1, "energy use", D(1), T(2030, 1, 1))],
+        # Late openings: one was closed before, one was not.
+        [(8, 3, "door opened", D(0), T(2024, 1, 1, 8, 10)), (9, 7, "door opened", D(0), T(2024, 1, 1, 8, 15)),
+         (3, 5, "door opened", D(0), T(2024, 1, 1, 8, 30)), (10, 7, "door closed", D(0), T(2024, 1, 1, 8, 45, 1))]]
+    seen = []
+    for number, rows in enumerate(landed):
+        frame(spark, "device_events", rows).coalesce(1).write.parquet(f"{base}/landing/{number}")
+        for _ in range(2):
+            doors.start_open_doors(t, stream_of(spark, "device_events", f"{base}/landing"), f"{base}/out",
+                                   f"{base}/cp", T(2024, 7, 1)).awaitTermination()
+        seen.append(rows_of(doors.read_open_doors(spark, f"{base}/out"), "dev_id", "open_eid"))
+    assert seen == [[(3, 1)], [(5, 3)], [(5, 3), (7, 9)]]
+    raised = read_batches(spark, f"{base}/out/alerts", doors.ALERT)
+    assert rows_of(raised, "open_eid", "batch_id") == [(1, 0), (3, 1), (9, 2)]

@@ -18,6 +18,7 @@ from wattline.operators import (
     consumption,
     inventory,
     learning,
+    patterns,
     prices,
     quality,
     requests,
@@ -35,6 +36,8 @@ DASHBOARD_AS_OF = dt.datetime(2024, 6, 30)
 PERIOD_END = dt.datetime(2024, 7, 1)
 # First hour of the weekly price forecast.
 FORECAST_START = dt.datetime(2024, 6, 24)
+# First and last day on which homes' daily use is examined for shifts.
+USAGE_DAYS = (dt.date(2023, 7, 1), dt.date(2024, 6, 30))
 # Billing start given to locations added by the nightly load.
 LOAD_DATE = dt.date(2024, 7, 1)
 
@@ -315,3 +318,12 @@ def forecast_location_monthly(spark: SparkSession, root: str, as_of: dt.datetime
 
 def classify_device_type(spark: SparkSession, root: str) -> DataFrame:
     return learning.classify_device_type(load_tables(spark, root))
+
+
+def usage_change_points(spark: SparkSession, root: str, days: tuple[dt.date, dt.date] = USAGE_DAYS
+                        ) -> DataFrame:
+    return patterns.usage_change_points(load_tables(spark, root), *days)
+
+
+def appliances_used_together(spark: SparkSession, root: str) -> DataFrame:
+    return patterns.appliances_used_together(load_tables(spark, root))
