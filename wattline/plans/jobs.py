@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattline.operators import (
     accounts,
+    addresses,
     analytics,
     billing,
     consumption,
@@ -327,3 +328,7 @@ def usage_change_points(spark: SparkSession, root: str, days: tuple[dt.date, dt.
 
 def appliances_used_together(spark: SparkSession, root: str) -> DataFrame:
     return patterns.appliances_used_together(load_tables(spark, root))
+
+
+def similar_addresses(spark: SparkSession, root: str) -> DataFrame:
+    return addresses.similar_addresses(load_tables(spark, root))
