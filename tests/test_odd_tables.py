@@ -4,9 +4,12 @@ rows and repeated keys, and return their documented columns."""
 from __future__ import annotations
 
 import os
+from decimal import Decimal as D
 
 import pytest
 
+from tests.seed import DEVICES, EVENTS, seed_tables
+from wattline.operators.quality import integrity_report
 from wattline.plans import dashboard, incremental, jobs, maintenance
 
 COLUMNS = {
@@ -24,15 +27,31 @@ COLUMNS = {
     (jobs, "meter_upload_rejects"): ["upload_id", "reasons"],
     (maintenance, "removal_cascade_counts"): ["table_name", "row_count"],
     (maintenance, "integrity_report"): ["check_name", "table_name", "n_violations"],
+    (maintenance, "nightly_maintenance"): ["table_name", "rows_before", "rows_added", "rows_removed",
+                                           "rows_after"],
+    (maintenance, "apply_household_changes"): ["change_id", "accepted", "new_dev_id", "removed_devices",
+                                               "removed_events"],
     (dashboard, "dashboard_refresh"): ["output_name", "row_count"],
     (incremental, "incremental_monthly_refresh"): ["cid", "lid", "dev_id", "month_year",
                                                    "monthly_energy"],
 }
 
+MAY_BE_EMPTY = {"add_locations", "bulk_load_events", "classify_device_type"}
+
 
 @pytest.mark.parametrize("module, name", sorted(COLUMNS, key=lambda k: k[1]))
 def test_job_on_odd_tables(spark, module, name):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     df = getattr(module, name)(spark, root)
     assert df.columns == COLUMNS[(module, name)]
-    assert df.count() >= 0
+    # Every row comes out, and requests or uploads that are all refused may leave none.
+    assert len(df.collect()) > 0 or name in MAY_BE_EMPTY
+
+
+def test_integrity_report_counts_planted_faults(spark):
+    events = [*EVENTS, EVENTS[0], (900, 999, "energy use", D(1), None), (901, 1, "x" * 256, D(1), None)]
+    t = seed_tables(spark, device_events=events, devices=[*DEVICES, (20, None, 77, 1)])
+    counts = {(r.check_name, r.table_name): r.n_violations for r in integrity_report(t).collect()}
+    assert {k: n for k, n in counts.items() if n} == {
+        ("duplicate_key", "device_events"): 1, ("orphan", "device_events"): 1, ("orphan", "devices"): 1,
+        ("column_rule", "device_events"): 1, ("column_rule", "devices"): 1}
