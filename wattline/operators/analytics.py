@@ -183,11 +183,10 @@ def month_over_month(t: Tables) -> DataFrame:
     (cid, lid, month_year, monthly_energy, previous_energy, change); a missing
     previous month gives NULL, it is not bridged.
     """
-    current = _location_monthly_idx(t).where(F.col("month_idx").isNotNull())
-    previous = current.select(
-        "cid", "lid", (F.col("month_idx") + 1).alias("month_idx"),
-        F.col("monthly_energy").alias("previous_energy"))
-    return (current.join(previous, ["cid", "lid", "month_idx"], "left")
+    months = Window.partitionBy("cid", "lid").orderBy("month_idx")
+    adjoining = F.lag("month_idx").over(months) == F.col("month_idx") - 1
+    return (_location_monthly_idx(t).where(F.col("month_idx").isNotNull())
+            .withColumn("previous_energy", F.when(adjoining, F.lag("monthly_energy").over(months)))
             .select("cid", "lid", month_label("month_idx").alias("month_year"),
                     "monthly_energy", "previous_energy",
                     (F.col("monthly_energy") - F.col("previous_energy"))
