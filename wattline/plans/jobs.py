@@ -15,8 +15,10 @@ from wattline.operators import (
     accounts,
     addresses,
     analytics,
+    battery,
     billing,
     consumption,
+    homes,
     inventory,
     learning,
     patterns,
@@ -39,6 +41,8 @@ PERIOD_END = dt.datetime(2024, 7, 1)
 FORECAST_START = dt.datetime(2024, 6, 24)
 # First and last day on which homes' daily use is examined for shifts.
 USAGE_DAYS = (dt.date(2023, 7, 1), dt.date(2024, 6, 30))
+# First hour and end of the year for which a home battery is judged.
+BATTERY_YEAR = (dt.datetime(2023, 7, 1), dt.datetime(2024, 7, 1))
 # Billing start given to locations added by the nightly load.
 LOAD_DATE = dt.date(2024, 7, 1)
 
@@ -332,3 +336,12 @@ def appliances_used_together(spark: SparkSession, root: str) -> DataFrame:
 
 def similar_addresses(spark: SparkSession, root: str) -> DataFrame:
     return addresses.similar_addresses(load_tables(spark, root))
+
+
+def similar_homes(spark: SparkSession, root: str) -> DataFrame:
+    return homes.similar_homes(load_tables(spark, root))
+
+
+def battery_savings(spark: SparkSession, root: str,
+                    year: tuple[dt.datetime, dt.datetime] = BATTERY_YEAR) -> DataFrame:
+    return battery.battery_savings(load_tables(spark, root), *year)
