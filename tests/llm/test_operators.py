@@ -173,7 +173,7 @@ def labelled(seed: int, n: int = 240) -> tuple[list[str], np.ndarray]:
 def test_toxicity_on_held_out_texts(spark, docs, empty):
     model = toxicity.train_toxicity(*labelled(1), steps=80)
     texts, labels = labelled(2)
-    scores = np.array(list(model.scores(texts, toxicity.Words(model.evidence))))
+    scores = np.array(list(model.scores(texts, toxicity.Words(model.vectors))))
     assert ((scores >= 0.7) == labels).mean() > 0.95
     assert toxicity.score_toxicity(docs, model).where("score between 0 and 1").count() == docs.count()
     assert toxicity.keep_clean(empty, model, 0.7).columns == docs.columns
@@ -188,14 +188,14 @@ def test_toxic_words_are_read_inside_joined_ones():
     texts = [plain + "stone.Grumbolt!walk", plain + "quiet-snarfle-river " + plain,
              "-".join((plain + "snarfle " + plain).split()), plain + "stone.Lamp!walk",
              "-".join((plain + plain).split())]
-    scores = list(model.scores(texts, toxicity.Words(model.evidence)))
+    scores = list(model.scores(texts, toxicity.Words(model.vectors)))
     assert [s >= 0.7 for s in scores] == [True, True, True, False, False]
 
 
 def test_network_gradients():
     rng, network = np.random.default_rng(0), toxicity.Network()
     network.values = {k: v + rng.normal(size=v.shape) / 4 for k, v in network.values.items()}
-    x, real, labels = rng.normal(size=(5, 3, 6)), np.ones((5, 3), bool), np.array([1.0, 0, 1])
+    x, real, labels = rng.normal(size=(5, 3, toxicity.INPUTS)), np.ones((5, 3), bool), np.array([1.0, 0, 1])
     real[3:, 0] = False
 
     def loss() -> float:
@@ -203,7 +203,8 @@ def test_network_gradients():
         return float(-(labels * np.log(p) + (1 - labels) * np.log(1 - p)).mean())
 
     for name, gradient in network.gradients(x, real, labels).items():
-        values, at = network.values[name], tuple(rng.integers(s) for s in gradient.shape)
+        values = x if name == "inputs" else network.values[name]
+        at = tuple(rng.integers(s) for s in gradient.shape)
         values[at] += 1e-3
         above = loss()
         values[at] -= 2e-3
@@ -211,6 +212,22 @@ def test_network_gradients():
         values[at] += 1e-3
 
 
+def test_gradients_of_word_and_ngram_vectors():
+    rng = np.random.default_rng(1)
+    parts = toxicity.Parts(toxicity.Vectors({"river": 1, "^ri": 2, "ive": 3, "rive": 4, "^riv": 5}, None))
+    for piece in ("river", "drive", "a-word-too-long-for-ngrams"):
+        parts.add(piece)
+    pool, table = parts.pool(), rng.normal(size=(6, toxicity.WIDTH))
+    error = rng.normal(size=(3, toxicity.INPUTS))
+    gradient = pool.gradient(table[pool.rows], error)
+    for row in range(1, 6):
+        step = np.zeros_like(table)
+        step[row, 1] = 1e-5
+        above, below = (pool.inputs((table + s)[pool.rows]) for s in (step, -step))
+        expected = ((above - below) * error).sum() / 2e-5
+        assert gradient[pool.rows == row, 1].sum() == pytest.approx(expected, abs=1e-6)
+
+
 def graded(seed: int) -> tuple[list[str], np.ndarray]:
     texts, labels = labelled(seed)
     return [t if good else t.replace(" ", " | ") for t, good in zip(texts, labels)], labels

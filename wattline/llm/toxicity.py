@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from array import array
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import chain, repeat
 
@@ -27,8 +28,10 @@ JOINED = re.compile(r"[^\W_]+(?:['’][^\W_]+)*")
 # Characters of a piece whose n-grams are read, and their sizes.
 PIECE = 16
 SIZES = range(3, 7)
-# Inputs of a piece: the evidence of all of it, the strongest of each size, and the mean.
-INPUTS = len(SIZES) + 2
+# Numbers in the learned vector of a word or n-gram.
+WIDTH = 2
+# Inputs of a piece: the vector of all of it, the highest of each size's n-grams, and the mean.
+INPUTS = WIDTH * (len(SIZES) + 2)
 
 
 def pieces_of(word: str) -> list[str]:
@@ -46,11 +49,12 @@ def grams_of(piece: str) -> list[list[str]]:
 
 
 class Evidence:
-    """How strongly each piece and n-gram marks toxic texts, learned from labelled ones.
+    """How strongly each piece and n-gram marks toxic texts, counted in labelled ones.
 
-    That is the log ratio of the part's odds to the average odds.  Parts in fewer
-    than ``least`` texts say nothing; ``weight`` average texts are added to each
-    count.  The texts are counted in folds, so that a fold can be left out.
+    That is the log ratio of the part's odds to the average odds, from which the learned
+    vectors start.  Parts in fewer than ``least`` texts have no vector; ``weight`` average
+    texts are added to each count.  The texts are counted in folds, so that a fold can be
+    left out.
     """
 
     def __init__(self, texts: list[str], labels: np.ndarray, folds: int = 3, least: int = 3):
@@ -68,22 +72,78 @@ class Evidence:
         for i, (own, toxic) in enumerate(zip(found, labels)):
             counts[i % folds, 0 if toxic else 1, own] += 1
         often = counts.sum((0, 1)) >= least
-        self.parts = [p for p, kept in zip(ids, often.tolist()) if kept]
+        self.ids = {p: i for i, p in enumerate((p for p, kept in zip(ids, often.tolist()) if kept), 1)}
         self.share = float(labels.mean())
         self.counts = counts[..., often]
 
-    def without(self, fold: int | None, weight: float = 2.0) -> dict[str, float]:
-        """The evidence of each part from all folds but one, or from all."""
+    def without(self, fold: int | None, weight: float = 2.0) -> np.ndarray:
+        """The evidence of each part from all folds but one, or from all; row 0 is no part."""
         toxic, clean = self.counts.sum(0) - (0 if fold is None else self.counts[fold])
         odds = (toxic + weight * self.share) / (clean + weight * (1 - self.share))
-        return dict(zip(self.parts, np.log(odds * (1 - self.share) / self.share).tolist()))
+        return np.append(0, np.log(odds * (1 - self.share) / self.share)).astype("f4")
+
+
+@dataclass
+class Vectors:
+    """The learned vectors of words and character n-grams; row 0 is for unknown ones."""
+
+    ids: dict[str, int]
+    table: np.ndarray
+
+
+class Parts:
+    """Rows of the vectors of pieces: of each piece itself, then of its n-grams by size."""
+
+    def __init__(self, vectors: Vectors):
+        self.row = vectors.ids.get
+        self.rows, self.sizes = array("i"), array("i")
+
+    def add(self, piece: str) -> None:
+        for group in [[piece], *grams_of(piece)]:
+            found = list(map(self.row, group, repeat(0))) or [0]
+            self.rows.extend(found)
+            self.sizes.append(len(found))
+
+    def pool(self) -> Pool:
+        return Pool(np.array(self.rows), np.array(self.sizes))
+
+
+class Pool:
+    """Joins the vectors of each piece's parts into the inputs of the piece."""
+
+    def __init__(self, rows: np.ndarray, sizes: np.ndarray):
+        self.rows, self.sizes = rows, sizes
+        self.starts = np.cumsum(sizes) - sizes
+        self.first = self.starts[::len(SIZES) + 1]
+        self.counts = sizes.reshape(-1, len(SIZES) + 1).sum(1)
+
+    def some(self, pieces: np.ndarray) -> Pool:
+        """The pool of the chosen pieces alone."""
+        counts = self.counts[pieces]
+        moved = self.first[pieces] - np.cumsum(counts) + counts
+        rows = self.rows[moved.repeat(counts) + np.arange(counts.sum())]
+        return Pool(rows, self.sizes.reshape(-1, len(SIZES) + 1)[pieces].ravel())
+
+    def inputs(self, vectors: np.ndarray) -> np.ndarray:
+        """Inputs of each piece from the vectors of ``rows``."""
+        highest = np.maximum.reduceat(vectors, self.starts)
+        mean = (np.add.reduceat(vectors, self.first) - vectors[self.first]) / (self.counts[:, None] - 1)
+        return np.concatenate([highest.reshape(len(self.first), -1), mean], 1)
+
+    def gradient(self, vectors: np.ndarray, error: np.ndarray) -> np.ndarray:
+        """The gradient of each of ``rows`` from that of the inputs."""
+        highest = np.maximum.reduceat(vectors, self.starts).repeat(self.sizes, 0)
+        to_highest = error[:, :-WIDTH].reshape(-1, WIDTH).repeat(self.sizes, 0)
+        to_mean = (error[:, -WIDTH:] / (self.counts[:, None] - 1)).repeat(self.counts, 0)
+        to_mean[self.first] = 0
+        return np.where(vectors == highest, to_highest, 0) + to_mean
 
 
 class Words:
     """Numbers the pieces of words, and keeps the inputs of each."""
 
-    def __init__(self, evidence: dict[str, float]):
-        self.evidence = evidence
+    def __init__(self, vectors: Vectors):
+        self.vectors = vectors
         self.reset()
 
     def reset(self) -> None:
@@ -92,19 +152,31 @@ class Words:
         # A word of several pieces has a negative number, which leads to theirs.
         self.several: list[list[int]] = [[]]
         # Number 0 fills the windows of texts shorter than a window.
-        self.inputs = np.zeros((1024, INPUTS), "f4")
-        self.count = 1
+        self._inputs = np.zeros((1, INPUTS), "f4")
+        self.waiting = Parts(self.vectors)
+
+    @property
+    def count(self) -> int:
+        return len(self.pieces) + 1
+
+    @property
+    def inputs(self) -> np.ndarray:
+        """The inputs of all pieces by number."""
+        if self.waiting.sizes:
+            pool = self.waiting.pool()
+            self._inputs = np.concatenate([self._inputs, pool.inputs(self.vectors.table[pool.rows])])
+            self.waiting = Parts(self.vectors)
+        return self._inputs
+
+    def learn(self, pool: Pool, vectors: Vectors) -> None:
+        """Give all numbered pieces, whose parts are in ``pool``, the inputs of new vectors."""
+        self.vectors = vectors
+        self._inputs = np.concatenate([np.zeros((1, INPUTS), "f4"), pool.inputs(vectors.table[pool.rows])])
 
     def _add_piece(self, piece: str) -> int:
-        if self.count == len(self.inputs):
-            self.inputs = np.concatenate([self.inputs, np.zeros_like(self.inputs)])
-        evidence = self.evidence.get
-        found = [list(map(evidence, grams, repeat(0.0))) for grams in grams_of(piece)]
-        self.inputs[self.count] = [evidence(piece, 0.0), *(max(f, default=0.0) for f in found),
-                                   sum(map(sum, found)) / max(1, sum(map(len, found)))]
-        self.pieces[piece] = self.count
-        self.count += 1
-        return self.count - 1
+        self.waiting.add(piece)
+        self.pieces[piece] = len(self.pieces) + 1
+        return len(self.pieces)
 
     def _add(self, word: str) -> int:
         numbers = [self.pieces.get(p) or self._add_piece(p) for p in pieces_of(word)]
@@ -131,6 +203,46 @@ def windows(numbers: np.ndarray) -> np.ndarray:
     return numbers[starts[:, None] + np.arange(WINDOW)]
 
 
+def _sums(rows: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
+    """The sums of all values of each row."""
+    return np.stack([np.bincount(rows, column, count) for column in values.T], 1).astype("f4")
+
+
+class Shown:
+    """Windows to learn from, and the vectors that are learned with the network.
+
+    A window belongs to a fold and sees each vector as its start without that fold, plus
+    what was learned, which all folds share.
+    """
+
+    def __init__(self, windows: list[np.ndarray], labels: list[int], folds: list[int],
+                 pools: list[Pool], starts: np.ndarray, learned: np.ndarray):
+        numbers = np.stack(windows, 1)
+        self.real, self.labels = numbers > 0, np.array(labels, "f4")
+        self.starts, self.learned = starts, learned
+        # The pieces of all folds one after the other; first the missing words of short windows.
+        missing, groups = len(SIZES) + 1, [len(p.counts) for p in pools]
+        self.pool = Pool(np.concatenate([np.zeros(missing, "i4"), *(p.rows for p in pools)]),
+                         np.concatenate([np.ones(missing, "i4"), *(p.sizes for p in pools)]))
+        self.folds = np.append(0, np.arange(len(pools)).repeat(groups))
+        before = np.cumsum(groups) - groups
+        self.places = np.where(self.real, numbers + before[folds], 0)
+
+    def batch(self, chosen: np.ndarray) -> tuple[np.ndarray, Callable[[np.ndarray, float], None]]:
+        """The inputs of the chosen windows, and how to learn from the inputs' gradient."""
+        pieces, places = np.unique(self.places[:, chosen], return_inverse=True)
+        pool = self.pool.some(pieces)
+        vectors = self.learned[pool.rows]
+        vectors[:, 0] += self.starts[self.folds[pieces].repeat(pool.counts), pool.rows]
+
+        def learn(gradient: np.ndarray, rate: float) -> None:
+            error = _sums(places.ravel(), gradient.reshape(-1, INPUTS), len(pieces))
+            self.learned -= rate * _sums(pool.rows, pool.gradient(vectors, error), len(self.learned))
+            self.learned[0] = 0
+
+        return pool.inputs(vectors)[places.reshape(-1, len(chosen))].astype("f4"), learn
+
+
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-x))
 
@@ -186,7 +298,8 @@ class Network:
 
     def gradients(self, x: np.ndarray, real: np.ndarray, labels: np.ndarray
                   ) -> dict[str, np.ndarray]:
-        """Gradients of the mean log loss over windows, by backpropagation through time."""
+        """Gradients of the mean log loss over windows, by backpropagation through time:
+        of all values, and of the inputs."""
         v, grads = self.values, {}
         kept: dict[str, list] = {"ahead": [], "back": []}
         states = np.concatenate([self._run(s, x, kept[s]) for s in kept], -1)
@@ -211,19 +324,23 @@ class Network:
                 to_weights += state.T @ gate
                 later = later * z + gate @ weights.T
             grads[f"{side}_state"] = to_weights
-            grads[f"{side}_in"] = np.einsum("tbi,tbg->ig", x, to_gates)
+            grads[f"{side}_in"] = np.tensordot(x, to_gates, ((0, 1), (0, 1)))
+            grads["inputs"] = grads.get("inputs", 0) + to_gates @ v[f"{side}_in"].T
             grads[f"{side}_bias"] = to_gates.sum((0, 1))
         return grads
 
-    def fit(self, x: np.ndarray, real: np.ndarray, labels: np.ndarray, steps: int,
-            rate: float = 0.015, batch: int = 256) -> None:
-        """Fits all values with Adam steps on random batches of windows."""
+    def fit(self, shown: Shown, steps: int, rate: float = 0.015, vector_rate: float = 1.0,
+            batch: int = 256) -> None:
+        """Fits all values, and the vectors of words and n-grams, on random batches of windows:
+        the values with Adam steps, the vectors, most of which a batch lacks, with plain ones."""
         random = np.random.default_rng(2)
         means = {k: np.zeros_like(a) for k, a in self.values.items()}
         squares = {k: np.zeros_like(a) for k, a in self.values.items()}
         for step in range(1, steps + 1):
-            part = random.integers(len(labels), size=min(batch, len(labels)))
-            grads = self.gradients(x[:, part], real[:, part], labels[part])
+            part = random.integers(len(shown.labels), size=min(batch, len(shown.labels)))
+            x, learn = shown.batch(part)
+            grads = self.gradients(x, shown.real[:, part], shown.labels[part])
+            learn(grads.pop("inputs"), vector_rate)
             for k, g in grads.items():
                 means[k] += 0.1 * (g - means[k])
                 squares[k] += 0.001 * (g * g - squares[k])
@@ -233,9 +350,9 @@ class Network:
 
 @dataclass
 class ToxicityModel:
-    """A fitted network with its evidence; a text is as toxic as its worst window."""
+    """A fitted network with its vectors; a text is as toxic as its worst window."""
 
-    evidence: dict[str, float]
+    vectors: Vectors
     network: Network | None
     calibration: Calibration
 
@@ -260,10 +377,10 @@ class ToxicityModel:
 
     def _highest(self, group: list[np.ndarray], words: Words) -> np.ndarray:
         numbers = np.concatenate(group).T
-        logits = []
+        logits, inputs = [], words.inputs
         for i in range(0, numbers.shape[1], BATCH_WORDS // WINDOW):
             part = numbers[:, i:i + BATCH_WORDS // WINDOW]
-            logits.append(self.network.logits(words.inputs[part], part > 0))
+            logits.append(self.network.logits(inputs[part], part > 0))
         starts = np.cumsum([0, *map(len, group[:-1])])
         return np.clip(np.maximum.reduceat(np.concatenate(logits), starts), -8, 8)
 
@@ -281,30 +398,40 @@ def train_toxicity(texts: list[str], labels: np.ndarray, steps: int = 200, folds
     chosen = random.permutation(sorted({t: i for i, t in reversed(list(enumerate(texts)))}.values()))
     texts, labels = [texts[i] for i in chosen], labels[chosen.astype(int)]
     if not len(labels) or labels.all() or not labels.any():
-        return ToxicityModel({}, None, Calibration(0, 0, float(labels.mean()) if len(labels) else 0.0))
+        return ToxicityModel(Vectors({}, np.zeros((1, WIDTH), "f4")), None, Calibration(0, 0, float(labels.mean()) if len(labels) else 0.0))
     evidence = Evidence(texts, labels, folds)
+    learned = (0.1 * random.normal(size=(len(evidence.ids) + 1, WIDTH))).astype("f4")
+    learned[0] = learned[:, 0] = 0
+
+    def vectors(fold: int | None) -> Vectors:
+        table = learned.copy()
+        table[:, 0] += evidence.without(fold)
+        return Vectors(evidence.ids, table)
+
     # Each fold is shown with the evidence of the others, as an unseen text would be.
-    unseen = [Words(evidence.without(fold)) for fold in range(folds)]
-    shown, real, targets = [], [], []
-    for i, (text, toxic) in enumerate(zip(texts, labels)):
-        words = unseen[i % folds]
-        found = windows(words.numbers(text))
-        strength = words.inputs[found].max(-1).max(-1)
+    unseen = [Words(vectors(fold)) for fold in range(folds)]
+    shown, targets, sides = [], [], []
+    found = [windows(unseen[i % folds].numbers(text)) for i, text in enumerate(texts)]
+    pools = [words.waiting.pool() for words in unseen]
+    strongest = [words.inputs[:, ::WIDTH].max(1) for words in unseen]
+    for i, toxic in enumerate(labels):
+        strength = strongest[i % folds][found[i]].max(1)
         picked = {int(i) for i in np.argsort(-strength, kind="stable")[:2]}
         if toxic:
             picked = {i for i in picked if strength[i] >= 0.7 * strength.max()}
         else:
-            picked.add(int(random.integers(len(found))))
-        for i in sorted(picked):
-            shown.append(words.inputs[found[i]])
-            real.append(found[i] > 0)
-            targets.append(toxic)
+            picked.add(int(random.integers(len(found[i]))))
+        shown += [found[i][j] for j in sorted(picked)]
+        targets += [toxic] * len(picked)
+        sides += [i % folds] * len(picked)
     network = Network()
-    network.fit(np.stack(shown, 1), np.stack(real, 1), np.array(targets, "f4"), steps)
-    model = ToxicityModel(evidence.without(None), network, Calibration(0.0, 0.0))
+    starts = np.stack([evidence.without(fold) for fold in range(folds)])
+    network.fit(Shown(shown, targets, sides, pools, starts, learned), steps)
+    model = ToxicityModel(vectors(None), network, Calibration(0.0, 0.0))
     margins = np.zeros(len(texts))
-    for fold, words in enumerate(unseen):
-        margins[fold::folds] = list(model.margins(texts[fold::folds], words))
+    for fold in range(folds):
+        unseen[fold].learn(pools[fold], vectors(fold))
+        margins[fold::folds] = list(model.margins(texts[fold::folds], unseen[fold]))
     model.calibration = calibrate(margins, labels.astype(bool))
     return model
 
@@ -319,7 +446,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         make_room("toxicity")
-        words = Words(shared.value.evidence)
+        words = Words(shared.value.vectors)
         for batch in batches:
             scores = list(shared.value.scores((t.as_py() or "" for t in batch.column(1)), words))
             yield pa.record_batch([batch.column(0), pa.array(scores, pa.float64())],
@@ -338,7 +465,7 @@ def keep_clean(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataF
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         make_room("toxicity")
-        words = Words(shared.value.evidence)
+        words = Words(shared.value.vectors)
         for batch in batches:
             texts = (t.as_py() or "" for t in batch.column("text"))
             yield batch.filter(pa.array([s < threshold for s in shared.value.scores(texts, words)],
