@@ -173,7 +173,7 @@ def labelled(seed: int, n: int = 240) -> tuple[list[str], np.ndarray]:
 def test_toxicity_on_held_out_texts(spark, docs, empty):
     model = toxicity.train_toxicity(*labelled(1), steps=80)
     texts, labels = labelled(2)
-    scores = np.array(list(model.scores(texts, toxicity.Words(model.vectors))))
+    scores = np.array(list(toxicity.Scorer(model).scores(texts)))
     assert ((scores >= 0.7) == labels).mean() > 0.95
     assert toxicity.score_toxicity(docs, model).where("score between 0 and 1").count() == docs.count()
     assert toxicity.keep_clean(empty, model, 0.7).columns == docs.columns
@@ -188,14 +188,14 @@ def test_toxic_words_are_read_inside_joined_ones():
     texts = [plain + "stone.Grumbolt!walk", plain + "quiet-snarfle-river " + plain,
              "-".join((plain + "snarfle " + plain).split()), plain + "stone.Lamp!walk",
              "-".join((plain + plain).split())]
-    scores = list(model.scores(texts, toxicity.Words(model.vectors)))
+    scores = list(toxicity.Scorer(model).scores(texts))
     assert [s >= 0.7 for s in scores] == [True, True, True, False, False]
 
 
 def test_network_gradients():
     rng, network = np.random.default_rng(0), toxicity.Network()
     network.values = {k: v + rng.normal(size=v.shape) / 4 for k, v in network.values.items()}
-    x, real, labels = rng.normal(size=(5, 3, toxicity.INPUTS)), np.ones((5, 3), bool), np.array([1.0, 0, 1])
+    x, real, labels = rng.normal(size=(5, toxicity.INPUTS, 3)), np.ones((5, 3), bool), np.array([1.0, 0, 1])
     real[3:, 0] = False
 
     def loss() -> float:
@@ -214,13 +214,14 @@ def test_network_gradients():
 
 def test_gradients_of_word_and_ngram_vectors():
     rng = np.random.default_rng(1)
-    parts = toxicity.Parts(toxicity.Vectors({"river": 1, "^ri": 2, "ive": 3, "rive": 4, "^riv": 5}, None))
-    for piece in ("river", "drive", "a-word-too-long-for-ngrams"):
-        parts.add(piece)
-    pool, table = parts.pool(), rng.normal(size=(6, toxicity.WIDTH))
+    hashes, sizes = toxicity.hash_parts(["river", "drive", "a-word-too-long-for-ngrams"])
+    known = np.unique(np.append(hashes[[0, 1, 3, 7, 11]], 0).astype("u8"))
+    vectors = toxicity.Vectors(known, rng.normal(size=(len(known), toxicity.WIDTH)))
+    pool, table = toxicity.Pool(vectors.rows(hashes), sizes), vectors.table
+    assert set(pool.rows) == set(range(len(known)))
     error = rng.normal(size=(3, toxicity.INPUTS))
     gradient = pool.gradient(table[pool.rows], error)
-    for row in range(1, 6):
+    for row in range(1, len(known)):
         step = np.zeros_like(table)
         step[row, 1] = 1e-5
         above, below = (pool.inputs((table + s)[pool.rows]) for s in (step, -step))
@@ -228,6 +229,20 @@ def test_gradients_of_word_and_ngram_vectors():
         assert gradient[pool.rows == row, 1].sum() == pytest.approx(expected, abs=1e-6)
 
 
+def test_parts_are_words_and_their_ngrams():
+    pieces = ["river", "drive", "", "ab", "Größe", "sixteen-letters!", "seventeen-letters"]
+    names = []
+    for piece in pieces:
+        marked = f"^{piece}$" if len(piece) <= toxicity.PIECE else ""
+        grams = [[marked[i:i + n] for i in range(len(marked) - n + 1)] for n in toxicity.SIZES]
+        names += [[("word", piece) if piece else None], *(g or [None] for g in grams)]
+    hashes, sizes = toxicity.hash_parts(pieces)
+    assert sizes.tolist() == [len(group) for group in names]
+    flat = [name for group in names for name in group]
+    assert len(set(zip(flat, hashes.tolist()))) == len(set(flat)) == len(set(hashes.tolist()))
+    assert all((name is None) == (value == 0) for name, value in zip(flat, hashes))
+
+
 def graded(seed: int) -> tuple[list[str], np.ndarray]:
     texts, labels = labelled(seed)
     return [t if good else t.replace(" ", " | ") for t, good in zip(texts, labels)], labels

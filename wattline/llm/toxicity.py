@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 import re
-from array import array
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 
 from wattline.llm.labelled import Calibration, calibrate
@@ -28,6 +27,9 @@ JOINED = re.compile(r"[^\W_]+(?:['’][^\W_]+)*")
 # Characters of a piece whose n-grams are read, and their sizes.
 PIECE = 16
 SIZES = range(3, 7)
+# Multiplier of the n-gram hashes, and pieces hashed at once.
+FACTOR = np.uint64(0x9E3779B97F4A7C15)
+BATCH_PIECES = 10_000
 # Numbers in the learned vector of a word or n-gram.
 WIDTH = 2
 # Inputs of a piece: the vector of all of it, the highest of each size's n-grams, and the mean.
@@ -37,75 +39,49 @@ INPUTS = WIDTH * (len(SIZES) + 2)
 def pieces_of(word: str) -> list[str]:
     """A word without the punctuation around it, then the words joined in it and its
     overlapping cuts, so that the n-grams of a word of any length are all read."""
-    word = EDGES.sub("", word.lower())
+    word = word.lower()
+    if len(word) <= PIECE and word.isalnum():
+        return [word]
+    word = EDGES.sub("", word)
     cuts = [word[i:i + PIECE] for i in range(0, len(word) - PIECE // 2, PIECE // 2)]
     return list(dict.fromkeys([word, *JOINED.findall(word), *cuts]))
 
 
-def grams_of(piece: str) -> list[list[str]]:
-    """The character n-grams of a piece by size, its ends marked; none if it is cut further."""
-    marked = f"^{piece}$" if len(piece) <= PIECE else ""
-    return [[marked[i:i + n] for i in range(len(marked) - n + 1)] for n in SIZES]
+def hash_parts(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of each piece's parts, and how many there are of each kind.
 
-
-class Evidence:
-    """How strongly each piece and n-gram marks toxic texts, counted in labelled ones.
-
-    That is the log ratio of the part's odds to the average odds, from which the learned
-    vectors start.  Parts in fewer than ``least`` texts have no vector; ``weight`` average
-    texts are added to each count.  The texts are counted in folds, so that a fold can be
-    left out.
+    The parts are the piece itself, then its character n-grams by size, its ends marked.
+    A piece that is cut further has no n-grams of its own.  The hash 0 stands for a size
+    without n-grams, and for the empty piece.
     """
-
-    def __init__(self, texts: list[str], labels: np.ndarray, folds: int = 3, least: int = 3):
-        ids: dict[str, int] = {}
-        parts: dict[str, np.ndarray] = {}
-        found = []
-        for text in texts:
-            pieces = {p for w in set(text.split()) for p in pieces_of(w)}
-            for piece in [p for p in pieces if p not in parts]:
-                own = {piece, *chain.from_iterable(grams_of(piece))}
-                parts[piece] = np.array([ids.setdefault(p, len(ids)) for p in own], "i4")
-            found.append(np.unique(np.concatenate([parts[p] for p in pieces]))
-                         if pieces else np.zeros(0, "i4"))
-        counts = np.zeros((folds, 2, len(ids)))
-        for i, (own, toxic) in enumerate(zip(found, labels)):
-            counts[i % folds, 0 if toxic else 1, own] += 1
-        often = counts.sum((0, 1)) >= least
-        self.ids = {p: i for i, p in enumerate((p for p, kept in zip(ids, often.tolist()) if kept), 1)}
-        self.share = float(labels.mean())
-        self.counts = counts[..., often]
-
-    def without(self, fold: int | None, weight: float = 2.0) -> np.ndarray:
-        """The evidence of each part from all folds but one, or from all; row 0 is no part."""
-        toxic, clean = self.counts.sum(0) - (0 if fold is None else self.counts[fold])
-        odds = (toxic + weight * self.share) / (clean + weight * (1 - self.share))
-        return np.append(0, np.log(odds * (1 - self.share) / self.share)).astype("f4")
+    marked = [f"^{p}$" if len(p) <= PIECE else "" for p in pieces]
+    signs = np.array(marked, f"U{PIECE + 2}").view("u4").reshape(len(marked), -1).astype("u8")
+    lengths = np.array([len(m) for m in marked])[:, None]
+    hashes = [np.array([[xxhash.xxh64_intdigest(p) if p else 0] for p in pieces], "u8")]
+    present = [np.ones((len(pieces), 1), bool)]
+    rolled = signs
+    for size in range(2, SIZES.stop):
+        rolled = rolled[:, :-1] * FACTOR + signs[:, size - 1:]
+        if size in SIZES:
+            inside = np.arange(rolled.shape[1]) <= lengths - size
+            hashes.append(np.where(inside, rolled, np.uint64(0)))
+            inside[:, 0] = True
+            present.append(inside)
+    sizes = np.stack([p.sum(1) for p in present], 1).ravel()
+    return np.concatenate(hashes, 1)[np.concatenate(present, 1)], sizes
 
 
 @dataclass
 class Vectors:
-    """The learned vectors of words and character n-grams; row 0 is for unknown ones."""
+    """The learned vectors of words and character n-grams by ascending hash; row 0, whose
+    hash is 0, is for unknown ones."""
 
-    ids: dict[str, int]
+    hashes: np.ndarray
     table: np.ndarray
 
-
-class Parts:
-    """Rows of the vectors of pieces: of each piece itself, then of its n-grams by size."""
-
-    def __init__(self, vectors: Vectors):
-        self.row = vectors.ids.get
-        self.rows, self.sizes = array("i"), array("i")
-
-    def add(self, piece: str) -> None:
-        for group in [[piece], *grams_of(piece)]:
-            found = list(map(self.row, group, repeat(0))) or [0]
-            self.rows.extend(found)
-            self.sizes.append(len(found))
-
-    def pool(self) -> Pool:
-        return Pool(np.array(self.rows), np.array(self.sizes))
+    def rows(self, hashes: np.ndarray) -> np.ndarray:
+        found = np.searchsorted(self.hashes, hashes, "right") - 1
+        return np.where(self.hashes[found] == hashes, found, 0)
 
 
 class Pool:
@@ -117,18 +93,21 @@ class Pool:
         self.first = self.starts[::len(SIZES) + 1]
         self.counts = sizes.reshape(-1, len(SIZES) + 1).sum(1)
 
-    def some(self, pieces: np.ndarray) -> Pool:
-        """The pool of the chosen pieces alone."""
+    def rows_of(self, pieces: np.ndarray) -> np.ndarray:
+        """The rows of the chosen pieces, one piece after the other."""
         counts = self.counts[pieces]
         moved = self.first[pieces] - np.cumsum(counts) + counts
-        rows = self.rows[moved.repeat(counts) + np.arange(counts.sum())]
-        return Pool(rows, self.sizes.reshape(-1, len(SIZES) + 1)[pieces].ravel())
+        return self.rows[moved.repeat(counts) + np.arange(counts.sum())]
+
+    def some(self, pieces: np.ndarray) -> Pool:
+        """The pool of the chosen pieces alone."""
+        return Pool(self.rows_of(pieces), self.sizes.reshape(-1, len(SIZES) + 1)[pieces].ravel())
 
     def inputs(self, vectors: np.ndarray) -> np.ndarray:
         """Inputs of each piece from the vectors of ``rows``."""
         highest = np.maximum.reduceat(vectors, self.starts)
         mean = (np.add.reduceat(vectors, self.first) - vectors[self.first]) / (self.counts[:, None] - 1)
-        return np.concatenate([highest.reshape(len(self.first), -1), mean], 1)
+        return np.concatenate([highest.reshape(len(self.first), -1), mean], 1).astype(vectors.dtype)
 
     def gradient(self, vectors: np.ndarray, error: np.ndarray) -> np.ndarray:
         """The gradient of each of ``rows`` from that of the inputs."""
@@ -140,48 +119,27 @@ class Pool:
 
 
 class Words:
-    """Numbers the pieces of words, and keeps the inputs of each."""
-
-    def __init__(self, vectors: Vectors):
-        self.vectors = vectors
-        self.reset()
+    """Numbers the pieces of words.  Number 0 fills the windows of texts shorter than one."""
 
-    def reset(self) -> None:
+    def __init__(self) -> None:
         self.known: dict[str, int] = {}
-        self.pieces: dict[str, int] = {}
-        # A word of several pieces has a negative number, which leads to theirs.
+        self.pieces: dict[str, int] = {"": 0}
+        # A word of several pieces, or of none, has a negative number, which leads to theirs.
         self.several: list[list[int]] = [[]]
-        # Number 0 fills the windows of texts shorter than a window.
-        self._inputs = np.zeros((1, INPUTS), "f4")
-        self.waiting = Parts(self.vectors)
-
-    @property
-    def count(self) -> int:
-        return len(self.pieces) + 1
-
-    @property
-    def inputs(self) -> np.ndarray:
-        """The inputs of all pieces by number."""
-        if self.waiting.sizes:
-            pool = self.waiting.pool()
-            self._inputs = np.concatenate([self._inputs, pool.inputs(self.vectors.table[pool.rows])])
-            self.waiting = Parts(self.vectors)
-        return self._inputs
-
-    def learn(self, pool: Pool, vectors: Vectors) -> None:
-        """Give all numbered pieces, whose parts are in ``pool``, the inputs of new vectors."""
-        self.vectors = vectors
-        self._inputs = np.concatenate([np.zeros((1, INPUTS), "f4"), pool.inputs(vectors.table[pool.rows])])
-
-    def _add_piece(self, piece: str) -> int:
-        self.waiting.add(piece)
-        self.pieces[piece] = len(self.pieces) + 1
-        return len(self.pieces)
+        self.new = [""]
+
+    def _number(self, piece: str) -> int:
+        number = self.pieces.get(piece)
+        if number is None:
+            number = self.pieces[piece] = len(self.pieces)
+            self.new.append(piece)
+        return number
 
     def _add(self, word: str) -> int:
-        numbers = [self.pieces.get(p) or self._add_piece(p) for p in pieces_of(word)]
-        self.known[word] = numbers[0]
-        if len(numbers) > 1:
+        numbers = [self._number(p) for p in pieces_of(word) if p]
+        if len(numbers) == 1:
+            self.known[word] = numbers[0]
+        else:
             self.known[word] = -len(self.several)
             self.several.append(numbers)
         return self.known[word]
@@ -193,6 +151,12 @@ class Words:
             found = [n for f in found for n in (self.several[-f] if f < 0 else (f,))]
         return np.array(found, "i4")
 
+    def take_new(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Hashed parts of the pieces numbered since the last call, in order."""
+        new, self.new = self.new, []
+        for i in range(0, len(new), BATCH_PIECES):
+            yield hash_parts(new[i:i + BATCH_PIECES])
+
 
 def windows(numbers: np.ndarray) -> np.ndarray:
     """All overlapping windows of a text, the last one ending with it; one at least."""
@@ -203,6 +167,39 @@ def windows(numbers: np.ndarray) -> np.ndarray:
     return numbers[starts[:, None] + np.arange(WINDOW)]
 
 
+class Evidence:
+    """How strongly each piece and n-gram marks toxic texts, counted in labelled ones.
+
+    That is the log ratio of the part's odds to the average odds, from which the learned
+    vectors start.  Parts in fewer than ``least`` texts have no vector; ``weight`` average
+    texts are added to each count.  The texts are counted in folds, so that a fold can be
+    left out.
+    """
+
+    def __init__(self, texts: list[np.ndarray], words: Words, labels: np.ndarray, folds: int = 3,
+                 least: int = 3):
+        hashes, sizes = map(np.concatenate, zip(*words.take_new()))
+        hashes, rows = np.unique(hashes, return_inverse=True)
+        pool = Pool(rows, sizes)
+        counts = np.zeros((folds, 2, len(hashes)), "i4")
+        for i, (numbers, toxic) in enumerate(zip(texts, labels)):
+            # A part that is named several times here still counts once.
+            counts[i % folds, 0 if toxic else 1, pool.rows_of(np.unique(numbers))] += 1
+        often = counts.sum((0, 1)) >= least
+        often[0] = True
+        self.hashes, self.counts = hashes[often], counts[..., often]
+        self.pool = Pool(np.where(often, np.cumsum(often) - 1, 0)[rows], sizes)
+        self.share = float(labels.mean())
+
+    def without(self, fold: int | None, weight: float = 2.0) -> np.ndarray:
+        """The evidence of each part from all folds but one, or from all; row 0 is no part."""
+        toxic, clean = self.counts.sum(0) - (0 if fold is None else self.counts[fold])
+        odds = (toxic + weight * self.share) / (clean + weight * (1 - self.share))
+        found = np.log(odds * (1 - self.share) / self.share).astype("f4")
+        found[0] = 0
+        return found
+
+
 def _sums(rows: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
     """The sums of all values of each row."""
     return np.stack([np.bincount(rows, column, count) for column in values.T], 1).astype("f4")
@@ -216,31 +213,26 @@ class Shown:
     """
 
     def __init__(self, windows: list[np.ndarray], labels: list[int], folds: list[int],
-                 pools: list[Pool], starts: np.ndarray, learned: np.ndarray):
+                 pool: Pool, starts: np.ndarray, learned: np.ndarray):
         numbers = np.stack(windows, 1)
         self.real, self.labels = numbers > 0, np.array(labels, "f4")
-        self.starts, self.learned = starts, learned
-        # The pieces of all folds one after the other; first the missing words of short windows.
-        missing, groups = len(SIZES) + 1, [len(p.counts) for p in pools]
-        self.pool = Pool(np.concatenate([np.zeros(missing, "i4"), *(p.rows for p in pools)]),
-                         np.concatenate([np.ones(missing, "i4"), *(p.sizes for p in pools)]))
-        self.folds = np.append(0, np.arange(len(pools)).repeat(groups))
-        before = np.cumsum(groups) - groups
-        self.places = np.where(self.real, numbers + before[folds], 0)
+        self.pool, self.starts, self.learned = pool, starts, learned
+        self.places = numbers.astype("i8") * len(starts) + folds
 
     def batch(self, chosen: np.ndarray) -> tuple[np.ndarray, Callable[[np.ndarray, float], None]]:
         """The inputs of the chosen windows, and how to learn from the inputs' gradient."""
-        pieces, places = np.unique(self.places[:, chosen], return_inverse=True)
+        seen, places = np.unique(self.places[:, chosen], return_inverse=True)
+        pieces, folds = np.divmod(seen, len(self.starts))
         pool = self.pool.some(pieces)
         vectors = self.learned[pool.rows]
-        vectors[:, 0] += self.starts[self.folds[pieces].repeat(pool.counts), pool.rows]
+        vectors[:, 0] += self.starts[folds.repeat(pool.counts), pool.rows]
 
         def learn(gradient: np.ndarray, rate: float) -> None:
-            error = _sums(places.ravel(), gradient.reshape(-1, INPUTS), len(pieces))
+            error = _sums(places.ravel(), gradient.swapaxes(1, 2).reshape(-1, INPUTS), len(seen))
             self.learned -= rate * _sums(pool.rows, pool.gradient(vectors, error), len(self.learned))
             self.learned[0] = 0
 
-        return pool.inputs(vectors)[places.reshape(-1, len(chosen))].astype("f4"), learn
+        return pool.inputs(vectors)[places.reshape(-1, len(chosen))].swapaxes(1, 2), learn
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -253,48 +245,59 @@ class Network:
     At each word, an update gate z and a reset gate r blend the state h with a
     candidate c: h' = z h + (1 - z) c.  The states of both directions are
     averaged by a softmax attention over the words, and weighed into one logit.
+    Inputs and states have the axes (word, unit, window).
     """
 
     def __init__(self, seed: int = 1):
         random = np.random.default_rng(seed)
 
         def normal(*shape: int) -> np.ndarray:
-            return (random.normal(size=shape) / np.sqrt(shape[0])).astype("f4")
+            return (random.normal(size=shape) / np.sqrt(shape[-1])).astype("f4")
 
         self.values = {
             "attention": np.zeros(2 * HIDDEN, "f4"), "out": normal(2 * HIDDEN),
             "bias": np.zeros(1, "f4")}
         for side in ("ahead", "back"):
-            self.values |= {f"{side}_in": normal(INPUTS, 3 * HIDDEN),
-                            f"{side}_state": normal(HIDDEN, 3 * HIDDEN),
-                            f"{side}_bias": np.zeros(3 * HIDDEN, "f4")}
+            self.values |= {f"{side}_in": normal(3 * HIDDEN, INPUTS),
+                            f"{side}_state": normal(3 * HIDDEN, HIDDEN),
+                            f"{side}_bias": np.zeros((3 * HIDDEN, 1), "f4")}
 
     def _run(self, side: str, x: np.ndarray, keep: list | None) -> np.ndarray:
-        """States after each word; x and states have the word as first axis."""
-        gates = x @ self.values[f"{side}_in"] + self.values[f"{side}_bias"]
+        """States after each word."""
+        gates = self.values[f"{side}_in"] @ x + self.values[f"{side}_bias"]
         weights = self.values[f"{side}_state"]
-        state, states = np.zeros((x.shape[1], HIDDEN), "f4"), np.empty((*x.shape[:2], HIDDEN), "f4")
+        state = np.zeros((HIDDEN, x.shape[2]), "f4")
+        states = np.empty((len(x), *state.shape), "f4")
         for t in range(len(x)) if side == "ahead" else reversed(range(len(x))):
-            before = state @ weights
-            both = _sigmoid(gates[t, :, :2 * HIDDEN] + before[:, :2 * HIDDEN])
-            z, r = both[:, :HIDDEN], both[:, HIDDEN:]
-            c = np.tanh(gates[t, :, 2 * HIDDEN:] + r * before[:, 2 * HIDDEN:])
+            before = weights @ state
+            both = _sigmoid(gates[t, :2 * HIDDEN] + before[:2 * HIDDEN])
+            z, r = both[:HIDDEN], both[HIDDEN:]
+            c = np.tanh(gates[t, 2 * HIDDEN:] + r * before[2 * HIDDEN:])
             if keep is not None:
-                keep.append((t, state, z, r, c, before[:, 2 * HIDDEN:]))
+                keep.append((t, state, z, r, c, before[2 * HIDDEN:]))
             state = c + z * (state - c)
             states[t] = state
         return states
 
     def _attend(self, states: np.ndarray, real: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        heed = np.where(real, states @ self.values["attention"], -1e9)
+        heed = np.where(real, self.values["attention"] @ states, np.float32(-1e9))
         heed = np.exp(heed - heed.max(0))
         heed /= heed.sum(0)
-        return heed, (heed[..., None] * states).sum(0)
+        return heed, (heed[:, None] * states).sum(0)
 
     def logits(self, x: np.ndarray, real: np.ndarray) -> np.ndarray:
-        """A logit for each window; x: (word, window, input), real: which words are."""
-        states = np.concatenate([self._run(s, x, None) for s in ("ahead", "back")], -1)
-        return self._attend(states, real)[1] @ self.values["out"] + self.values["bias"]
+        """A logit for each window; ``real`` (word, window) tells which words are."""
+        states = np.concatenate([self._run(s, x, None) for s in ("ahead", "back")], 1)
+        return self.values["out"] @ self._attend(states, real)[1] + self.values["bias"]
+
+    def highest(self, texts: list[np.ndarray], inputs: np.ndarray) -> np.ndarray:
+        """The highest logit of each text's windows, given the inputs of all pieces."""
+        numbers, logits = np.concatenate(texts).T, []
+        for i in range(0, numbers.shape[1], BATCH_WORDS // WINDOW):
+            part = numbers[:, i:i + BATCH_WORDS // WINDOW]
+            logits.append(self.logits(inputs[part].swapaxes(1, 2), part > 0))
+        starts = np.cumsum([0, *map(len, texts[:-1])])
+        return np.clip(np.maximum.reduceat(np.concatenate(logits), starts), -8, 8)
 
     def gradients(self, x: np.ndarray, real: np.ndarray, labels: np.ndarray
                   ) -> dict[str, np.ndarray]:
@@ -302,31 +305,31 @@ class Network:
         of all values, and of the inputs."""
         v, grads = self.values, {}
         kept: dict[str, list] = {"ahead": [], "back": []}
-        states = np.concatenate([self._run(s, x, kept[s]) for s in kept], -1)
+        states = np.concatenate([self._run(s, x, kept[s]) for s in kept], 1)
         heed, pooled = self._attend(states, real)
-        error = (_sigmoid(pooled @ v["out"] + v["bias"]) - labels) / len(labels)
-        grads["out"], grads["bias"] = error @ pooled, error.sum(keepdims=True)
-        to_pooled = error[:, None] * v["out"]
-        to_heed = heed * ((states * to_pooled).sum(-1) - (pooled * to_pooled).sum(-1))
-        grads["attention"] = np.einsum("tb,tbh->h", to_heed, states)
-        to_states = heed[..., None] * to_pooled + to_heed[..., None] * v["attention"]
+        error = (_sigmoid(v["out"] @ pooled + v["bias"]) - labels) / len(labels)
+        grads["out"], grads["bias"] = pooled @ error, error.sum(keepdims=True)
+        to_pooled = v["out"][:, None] * error
+        to_heed = heed * ((states * to_pooled).sum(1) - (pooled * to_pooled).sum(0))
+        grads["attention"] = np.einsum("tb,thb->h", to_heed, states)
+        to_states = heed[:, None] * to_pooled + to_heed[:, None] * v["attention"][:, None]
         for i, side in enumerate(kept):
             weights, to_weights = v[f"{side}_state"], np.zeros_like(v[f"{side}_state"])
-            to_gates = np.zeros((*x.shape[:2], 3 * HIDDEN), "f4")
-            later = np.zeros((x.shape[1], HIDDEN), "f4")
+            to_gates = np.zeros((len(x), 3 * HIDDEN, x.shape[2]), "f4")
+            later = np.zeros((HIDDEN, x.shape[2]), "f4")
             for t, state, z, r, c, before in reversed(kept[side]):
-                later = later + to_states[t, :, i * HIDDEN:(i + 1) * HIDDEN]
+                later = later + to_states[t, i * HIDDEN:(i + 1) * HIDDEN]
                 to_c = later * (1 - z) * (1 - c * c)
                 gate = np.concatenate([later * (state - c) * z * (1 - z),
-                                       to_c * before * r * (1 - r), to_c], -1)
+                                       to_c * before * r * (1 - r), to_c])
                 to_gates[t] = gate
-                gate = np.concatenate([gate[:, :2 * HIDDEN], to_c * r], -1)
-                to_weights += state.T @ gate
-                later = later * z + gate @ weights.T
+                gate = np.concatenate([gate[:2 * HIDDEN], to_c * r])
+                to_weights += gate @ state.T
+                later = later * z + weights.T @ gate
             grads[f"{side}_state"] = to_weights
-            grads[f"{side}_in"] = np.tensordot(x, to_gates, ((0, 1), (0, 1)))
-            grads["inputs"] = grads.get("inputs", 0) + to_gates @ v[f"{side}_in"].T
-            grads[f"{side}_bias"] = to_gates.sum((0, 1))
+            grads[f"{side}_in"] = np.tensordot(to_gates, x, ((0, 2), (0, 2)))
+            grads["inputs"] = grads.get("inputs", 0) + v[f"{side}_in"].T @ to_gates
+            grads[f"{side}_bias"] = to_gates.sum((0, 2))[:, None]
         return grads
 
     def fit(self, shown: Shown, steps: int, rate: float = 0.015, vector_rate: float = 1.0,
@@ -356,33 +359,41 @@ class ToxicityModel:
     network: Network | None
     calibration: Calibration
 
-    def scores(self, texts: Iterable[str], words: Words) -> Iterator[float]:
-        """The likelihood of each text being toxic."""
-        if self.network is None:
-            return (self.calibration.constant for _ in texts)
-        return map(self.calibration, self.margins(texts, words))
 
-    def margins(self, texts: Iterable[str], words: Words) -> Iterator[float]:
-        """The highest logit of each text, from all its overlapping windows."""
-        group: list[np.ndarray] = []
+class Scorer:
+    """Scores texts, and remembers the inputs of the pieces it has seen."""
+
+    def __init__(self, model: ToxicityModel):
+        self.model = model
+        self.reset()
+
+    def reset(self) -> None:
+        self.words, self.inputs = Words(), np.zeros((0, INPUTS), "f4")
+
+    def scores(self, texts: Iterable[str]) -> Iterator[float]:
+        """The likelihood of each text being toxic, from all its overlapping windows."""
+        if self.model.network is None:
+            yield from (self.model.calibration.constant for _ in texts)
+            return
+        group, size = [], 0
         for text in texts:
-            group.append(windows(words.numbers(text)))
-            if sum(map(len, group)) * WINDOW >= BATCH_WORDS or words.count > REMEMBERED_WORDS:
-                yield from self._highest(group, words)
-                group = []
-                if words.count > REMEMBERED_WORDS:
-                    words.reset()
+            group.append(windows(self.words.numbers(text)))
+            size += group[-1].size
+            if size >= BATCH_WORDS or len(self.words.pieces) > REMEMBERED_WORDS:
+                yield from self._score(group)
+                group, size = [], 0
+                if len(self.words.pieces) > REMEMBERED_WORDS:
+                    self.reset()
         if group:
-            yield from self._highest(group, words)
+            yield from self._score(group)
 
-    def _highest(self, group: list[np.ndarray], words: Words) -> np.ndarray:
-        numbers = np.concatenate(group).T
-        logits, inputs = [], words.inputs
-        for i in range(0, numbers.shape[1], BATCH_WORDS // WINDOW):
-            part = numbers[:, i:i + BATCH_WORDS // WINDOW]
-            logits.append(self.network.logits(inputs[part], part > 0))
-        starts = np.cumsum([0, *map(len, group[:-1])])
-        return np.clip(np.maximum.reduceat(np.concatenate(logits), starts), -8, 8)
+    def _score(self, group: list[np.ndarray]) -> Iterator[float]:
+        vectors, new = self.model.vectors, [self.inputs]
+        for hashes, sizes in self.words.take_new():
+            pool = Pool(vectors.rows(hashes), sizes)
+            new.append(pool.inputs(vectors.table[pool.rows]))
+        self.inputs = np.concatenate(new) if len(new) > 1 else self.inputs
+        return map(self.model.calibration, self.model.network.highest(group, self.inputs))
 
 
 def train_toxicity(texts: list[str], labels: np.ndarray, steps: int = 200, folds: int = 3
@@ -398,22 +409,22 @@ def train_toxicity(texts: list[str], labels: np.ndarray, steps: int = 200, folds
     chosen = random.permutation(sorted({t: i for i, t in reversed(list(enumerate(texts)))}.values()))
     texts, labels = [texts[i] for i in chosen], labels[chosen.astype(int)]
     if not len(labels) or labels.all() or not labels.any():
-        return ToxicityModel(Vectors({}, np.zeros((1, WIDTH), "f4")), None, Calibration(0, 0, float(labels.mean()) if len(labels) else 0.0))
-    evidence = Evidence(texts, labels, folds)
-    learned = (0.1 * random.normal(size=(len(evidence.ids) + 1, WIDTH))).astype("f4")
+        share = float(labels.mean()) if len(labels) else 0.0
+        return ToxicityModel(Vectors(np.zeros(1, "u8"), np.zeros((1, WIDTH), "f4")), None,
+                             Calibration(0, 0, share))
+    words = Words()
+    numbered = [words.numbers(text) for text in texts]
+    evidence = Evidence(numbered, words, labels, folds)
+    pool, found = evidence.pool, [windows(numbers) for numbers in numbered]
+    learned = (0.1 * random.normal(size=(len(evidence.hashes), WIDTH))).astype("f4")
     learned[0] = learned[:, 0] = 0
 
-    def vectors(fold: int | None) -> Vectors:
-        table = learned.copy()
-        table[:, 0] += evidence.without(fold)
-        return Vectors(evidence.ids, table)
+    def table(fold: int | None) -> np.ndarray:
+        return learned + np.stack([evidence.without(fold), np.zeros(len(learned), "f4")], 1)
 
     # Each fold is shown with the evidence of the others, as an unseen text would be.
-    unseen = [Words(vectors(fold)) for fold in range(folds)]
+    strongest = [pool.inputs(table(fold)[pool.rows])[:, ::WIDTH].max(1) for fold in range(folds)]
     shown, targets, sides = [], [], []
-    found = [windows(unseen[i % folds].numbers(text)) for i, text in enumerate(texts)]
-    pools = [words.waiting.pool() for words in unseen]
-    strongest = [words.inputs[:, ::WIDTH].max(1) for words in unseen]
     for i, toxic in enumerate(labels):
         strength = strongest[i % folds][found[i]].max(1)
         picked = {int(i) for i in np.argsort(-strength, kind="stable")[:2]}
@@ -426,14 +437,12 @@ def train_toxicity(texts: list[str], labels: np.ndarray, steps: int = 200, folds
         sides += [i % folds] * len(picked)
     network = Network()
     starts = np.stack([evidence.without(fold) for fold in range(folds)])
-    network.fit(Shown(shown, targets, sides, pools, starts, learned), steps)
-    model = ToxicityModel(vectors(None), network, Calibration(0.0, 0.0))
+    network.fit(Shown(shown, targets, sides, pool, starts, learned), steps)
     margins = np.zeros(len(texts))
-    for fold in range(folds):
-        unseen[fold].learn(pools[fold], vectors(fold))
-        margins[fold::folds] = list(model.margins(texts[fold::folds], unseen[fold]))
-    model.calibration = calibrate(margins, labels.astype(bool))
-    return model
+    for fold in range(min(folds, len(texts))):
+        margins[fold::folds] = network.highest(found[fold::folds], pool.inputs(table(fold)[pool.rows]))
+    return ToxicityModel(Vectors(evidence.hashes, table(None)), network,
+                         calibrate(margins, labels.astype(bool)))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -446,9 +455,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         make_room("toxicity")
-        words = Words(shared.value.vectors)
+        scorer = Scorer(shared.value)
         for batch in batches:
-            scores = list(shared.value.scores((t.as_py() or "" for t in batch.column(1)), words))
+            scores = list(scorer.scores(t.as_py() or "" for t in batch.column(1)))
             yield pa.record_batch([batch.column(0), pa.array(scores, pa.float64())],
                                   ["doc_id", "score"])
 
@@ -465,10 +474,10 @@ def keep_clean(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataF
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         make_room("toxicity")
-        words = Words(shared.value.vectors)
+        scorer = Scorer(shared.value)
         for batch in batches:
             texts = (t.as_py() or "" for t in batch.column("text"))
-            yield batch.filter(pa.array([s < threshold for s in shared.value.scores(texts, words)],
+            yield batch.filter(pa.array([s < threshold for s in scorer.scores(texts)],
                                         pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)
