@@ -215,7 +215,7 @@ def test_network_gradients():
 def test_gradients_of_word_and_ngram_vectors():
     rng = np.random.default_rng(1)
     hashes, sizes = toxicity.hash_parts(["river", "drive", "a-word-too-long-for-ngrams"])
-    known = np.unique(np.append(hashes[[0, 1, 3, 7, 11]], 0).astype("u8"))
+    known = np.unique(np.append(hashes[[0, 1, 3, 7, 11]], np.uint64(0)))
     vectors = toxicity.Vectors(known, rng.normal(size=(len(known), toxicity.WIDTH)))
     pool, table = toxicity.Pool(vectors.rows(hashes), sizes), vectors.table
     assert set(pool.rows) == set(range(len(known)))
