@@ -19,7 +19,7 @@ from wattline.session import checkpointed, new_run_dir, shared_dir
 from wattline.sources.parquet import Tables, input_digest, load_tables
 from wattline.sources.schemas import BATCH_TABLES, STORED_TABLES
 from wattline.sources.sinks import write_parquet, write_tables
-from wattline.sources.versions import (Changes, Step, Version, apply_changes, by_month, latest_number,
+from wattline.sources.versions import (Changes, Step, Version, apply_changes, begin_store, latest_number,
                                        open_files, publish, read_files, read_version,
                                        tables_as_given)
 
@@ -191,8 +191,7 @@ def maintain(spark: SparkSession, store: str, root: str) -> Version:
     again goes on after its last finished step, and a night that is published already
     is returned as it is.
     """
-    if latest_number(spark, store) is None:
-        publish(spark, store, 0, by_month(spark, tables_as_given(spark, root), f"{store}/import"))
+    begin_store(spark, store, root)
     number = latest_number(spark, store)
     before = read_version(spark, store, number)
     batch = input_digest(spark, root, (*BATCH_TABLES, "household_changes"))

@@ -123,6 +123,13 @@ class Tables:
     def root(self) -> str | None:
         return self._root
 
+    @property
+    def used_eids(self) -> DataFrame:
+        """The ids of all events, those combined into others included: (eid)."""
+        eids = self["device_events"].select("eid")
+        archived = self._frames.get("archived_eids")
+        return eids if archived is None else eids.unionByName(archived)
+
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
             if name not in SCHEMAS:

@@ -27,7 +27,7 @@ REJECTED_SCHEMA = "upload_id bigint, reasons array<string>"
 
 def check_batch(t: Tables, uploads: DataFrame, accepted_before: DataFrame) -> DataFrame:
     """Uploads of one micro-batch with ``reasons`` (empty when accepted)."""
-    taken = (existing_eids(t.device_events, uploads)
+    taken = (existing_eids(t.used_eids, uploads)
              .unionByName(existing_eids(accepted_before, uploads))
              .distinct().withColumn("_taken", F.lit(True)))
     batch_devices = uploads.select("dev_id").where(F.col("dev_id").isNotNull()).distinct()
