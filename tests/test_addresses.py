@@ -33,3 +33,12 @@ def test_planted_misspellings(spark):
     sets = [(r[0], grams(r)) for r in rows[:300]]
     expected = {(a, b) for a, x in sets for b, y in sets if a < b and 10 * len(x & y) >= 7 * len(x | y)}
     assert {(r.lid, r.similar_lid) for r in got.where("similar_lid < 1000").collect()} == expected
+
+
+def test_no_text_with_its_trigrams_is_broadcast(spark, tmp_path):
+    """Stored places are far smaller than their trigrams, which must not all reach one process."""
+    rows = [place(i, f"Unit {i % 7}", f"{100 + i} Mill Lane", 10000 + i % 3) for i in range(60)]
+    seed_tables(spark, service_locations=rows).service_locations.write.parquet(f"{tmp_path}/places")
+    stored = seed_tables(spark).replace(service_locations=spark.read.parquet(f"{tmp_path}/places"))
+    plan = similar_addresses(stored)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
