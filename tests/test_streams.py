@@ -4,6 +4,8 @@ micro-batches land once, and repeated event ids are settled by upload order."""
 from __future__ import annotations
 
 import datetime as dt
+import os
+import random
 import tempfile
 from decimal import Decimal as D
 
@@ -128,6 +130,24 @@ def test_trailing_alerts_raised_once(spark):
                                 hourly_dir, f"{base}/cp-hourly").awaitTermination()
     hourly = rows_of(streams.read_device_hourly(spark, hourly_dir), "window_start", "energy", "n_events")
     assert hourly == [(T(2024, 1, 1, 10), D(30), 1), (T(2024, 1, 2, 9), D(10), 2)]
+    # Totals held per hour or window would make every batch cost more than its own readings.
+    assert not os.path.exists(f"{base}/cp/state") and not os.path.exists(f"{base}/cp-hourly/state")
+
+
+def test_changed_windows_match_brute_force(spark):
+    """Windows over the threshold around a batch's hours, at both ends of a day."""
+    rng = random.Random(5)
+    hours = [(1, T(2024, 1, 1) + dt.timedelta(hours=h), D(rng.randint(-5, 12)), rng.randint(0, 1))
+             for h in rng.sample(range(96), 50)]
+    df = spark.createDataFrame(hours, f"{streams.WINDOW_SCHEMA}, batch_id bigint")
+    got = {r.window_start: r.energy for r in streams._changed_windows(df, 1, 50).collect()}
+    for start in (T(2023, 12, 31) + dt.timedelta(hours=h) for h in range(120)):
+        inside = [(e, b) for _, at, e, b in hours if start <= at < start + dt.timedelta(hours=24)]
+        total = sum(e for e, _ in inside)
+        if total > 50 and any(b == 1 for _, b in inside):
+            assert got[start] == total
+        elif start in got:
+            assert got[start] == total
 
 
 def test_open_doors_are_reported_once_and_withdrawn(spark):
