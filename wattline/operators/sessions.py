@@ -24,7 +24,7 @@ from wattline.functions.labels import (
     is_label,
 )
 from wattline.functions.time import exact_seconds, month_year, ntz, whole_seconds_between
-from wattline.operators.sequences import next_row, running_sum, with_bucket
+from wattline.operators.sequences import by_bucket, next_row, running_sum, with_bucket
 from wattline.sources.parquet import Tables
 
 
@@ -170,7 +170,7 @@ def standby_energy(t: Tables) -> DataFrame:
                        & F.col("created_at").isNotNull())
                 .select("dev_id", "created_at", F.lit(None).cast("boolean").alias("is_on"),
                         F.lit(1).alias("_kind"), "value"))
-    rows = with_bucket(states.unionByName(readings), "dev_id", "created_at")
+    rows = by_bucket(with_bucket(states.unionByName(readings), "dev_id", "created_at"), "dev_id")
     upto = (Window.partitionBy("dev_id", "_bucket").orderBy("created_at", "_kind")
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     rows = rows.withColumn("_inner", F.last("is_on", ignorenulls=True).over(upto))
