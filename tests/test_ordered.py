@@ -5,6 +5,12 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
+from tests.seed import seed_tables
+from wattline.operators import sequences
+from wattline.operators.analytics import rolling_7day_device
+from wattline.operators.ownership import owned_events
 from wattline.operators.sequences import next_row, running_max_before, running_sum, with_bucket
 
 
@@ -86,3 +92,28 @@ def test_rank_within_matches_brute_force(spark):
             peers = [w for gg, w, _ in rows if gg == g]
             beaten = sum(1 for w in peers if (w > v if descending else w < v))
             assert got[i] == (1 + beaten, len(peers))
+
+
+def test_many_rows_are_ordered_by_more_tasks(spark, monkeypatch):
+    """The session's number of partitions does not bound how finely a large table is dealt out."""
+    monkeypatch.setattr(sequences, "TASK_ROWS", 50)
+    df = spark.range(1000).select((F.col("id") % 3).alias("k"), F.col("id").alias("pos"))
+    bucketed = with_bucket(df, "k", "pos")
+    assert bucketed.select("_bucket").distinct().count() == 20
+    got = next_row(bucketed, "k", ["pos"], ["pos"])
+    assert "hashpartitioning(k" in (plan := got._jdf.queryExecution().executedPlan().toString())
+    assert ", 20), REPARTITION_BY_NUM" in plan
+    assert got.where("next_pos = pos + 3").count() == 997
+
+
+def test_events_are_not_sorted_to_find_their_owners(spark):
+    plan = owned_events(seed_tables(spark))._jdf.queryExecution().executedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join" in line]
+    assert "ShuffledHashJoin" in joins[0]
+
+
+def test_daily_sums_are_dealt_out_by_readings(spark, monkeypatch):
+    monkeypatch.setattr(sequences, "TASK_ROWS", 1)
+    plan = rolling_7day_device(seed_tables(spark))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count(", 18), REPARTITION_BY_NUM") == 2
+    assert "Exchange hashpartitioning(dev_id" in plan and plan.count("HashAggregate") == 2
