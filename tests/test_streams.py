@@ -11,6 +11,7 @@ from decimal import Decimal as D
 
 
 from tests.seed import EVENTS, frame, rows_of, seed_tables
+from wattline.operators import sequences
 from wattline.operators.consumption import location_monthly
 from wattline.sources.schemas import SCHEMAS
 from wattline.streaming import consumption as streams
@@ -43,6 +44,21 @@ def test_location_monthly_across_restarts(spark):
     assert rows_of(got) == rows_of(expected)
 
 
+def test_hourly_sums_are_dealt_out_by_readings(spark, monkeypatch, tmp_path):
+    """No task first sums rows whose device and hour hardly repeat, and tasks follow the rows."""
+    monkeypatch.setattr(sequences, "TASK_ROWS", 10)
+    hour = dt.datetime(2024, 1, 1)
+    rows = [(i % 20, hour + dt.timedelta(hours=i % 3), D(i), 1) for i in range(100)]
+    for batch in range(2):
+        commit_batch(spark.createDataFrame(rows, streams.DEVICE_HOURLY_SCHEMA), f"{tmp_path}/out", batch)
+    got = streams.read_device_hourly(spark, f"{tmp_path}/out")
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and ", 20), REPARTITION_BY_NUM" in plan
+    assert {(r.dev_id, r.window_start): (r.energy, r.n_events) for r in got.collect()} == {
+        (d, w): (2 * sum(e for dd, ww, e, _ in rows if (dd, ww) == (d, w)),
+                 2 * sum(n for dd, ww, _, n in rows if (dd, ww) == (d, w))) for d, w, _, _ in rows}
+
+
 def test_replayed_batch_is_written_once(spark):
     folder = tempfile.mkdtemp(prefix="wattline-sink-")
     df = spark.createDataFrame([(1, "a")], "k int, v string")
